@@ -143,3 +143,15 @@ def product_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_sold_flag_query(spark: SparkSession, folder: str) -> DataFrame:
     return build_product_sold_flag(SourceTables.from_folder(spark, folder))
+
+
+def unsold_active_products(catalog: DataFrame) -> DataFrame:
+    """Active catalogue products not flagged as sold, one row per distinct
+    product description."""
+    return (catalog.where((F.col("Status") == "Ativo") & (F.col("Vendeu") == "Nao"))
+            .select("tenant", "Cod_Prod", "Desc_Produto", "Grande_Grupo", "Data_Inclusao")
+            .distinct())
+
+
+def unsold_active_products_query(spark: SparkSession, folder: str) -> DataFrame:
+    return unsold_active_products(build_product_catalog(SourceTables.from_folder(spark, folder)))

@@ -72,3 +72,63 @@ def build_stock_valuation(src: SourceTables) -> DataFrame:
 
 def stock_valuation_query(spark: SparkSession, folder: str) -> DataFrame:
     return build_stock_valuation(SourceTables.from_folder(spark, folder))
+
+
+def stock_value_by_store(valuation: DataFrame) -> DataFrame:
+    """Stock quantity and value per tenant, store and inventory type."""
+    return valuation.groupBy("tenant", "Empresa", "Tipo_inventario").agg(
+        F.sum("Qtd").cast("bigint").alias("qty"),
+        F.sum("Custo_Real").cast("decimal(38,9)").alias("cost"),
+        F.sum("Pr_Venda_Real").cast("decimal(38,9)").alias("sale"),
+        F.count_distinct("Cod_Prod").alias("products"))
+
+
+def on_hand_by_product(src: SourceTables) -> DataFrame:
+    """tenant, ``_kp`` (product key), ``on_hand``: stock of valued groups.
+
+    Each stock row counts once (a semi-join on the stock group), NULL
+    quantities are skipped; the sum aggregates partially before the shuffle.
+    """
+    groups = valued_stock_groups(src).select("tenant", key("code").alias("_kg")).where(
+        F.col("_kg").isNotNull())
+    sb = (src["stock_balances"].withColumn("_kg", key("grupos"))
+          .join(groups, ["tenant", "_kg"], "left_semi"))
+    return sb.groupBy("tenant", key("cpros").alias("_kp")).agg(
+        F.sum("sqtds").alias("on_hand"))
+
+
+def stock_replenishment_needs(src: SourceTables) -> DataFrame:
+    """Products with a stock policy whose stock is below the ideal level."""
+    pol = (src["stock_policies"].groupBy("tenant", key("cpros").alias("_kp"))
+           .agg(F.min(F.coalesce("qmins", F.lit(0).cast("decimal(12,3)"))).alias("minimum"),
+                F.max("qideal").alias("ideal")))
+    j = pol.join(on_hand_by_product(src), ["tenant", "_kp"], "left")
+    on_hand = F.coalesce("on_hand", F.lit(0).cast("decimal(22,3)"))
+    d = "decimal(22,3)"
+    return (j.where(F.col("ideal").isNotNull() & (on_hand < F.col("ideal")))
+             .select("tenant", F.col("_kp").alias("Cod_Prod"), on_hand.cast(d).alias("on_hand"),
+                     F.col("minimum").cast(d).alias("minimum"), F.col("ideal").cast(d).alias("ideal"),
+                     (F.col("ideal") - on_hand).cast(d).alias("shortfall")))
+
+
+def inactive_products_with_stock(src: SourceTables) -> DataFrame:
+    """Product rows that are not active (``situas`` not 1) with positive stock."""
+    p = (src["products"].where(~F.coalesce(F.col("situas") == 1, F.lit(False)))
+         .withColumn("_kp", key("cpros")))
+    j = p.join(on_hand_by_product(src), ["tenant", "_kp"], "inner")
+    return (j.where(F.col("on_hand") > 0)
+             .select("tenant", trim_text("cpros").alias("Cod_Prod"),
+                     trim_text("dpros").alias("Desc_Produto"), "situas",
+                     F.col("on_hand").cast("decimal(22,3)").alias("on_hand")))
+
+
+def stock_value_by_store_query(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_value_by_store(build_stock_valuation(SourceTables.from_folder(spark, folder)))
+
+
+def stock_replenishment_needs_query(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_replenishment_needs(SourceTables.from_folder(spark, folder))
+
+
+def inactive_products_with_stock_query(spark: SparkSession, folder: str) -> DataFrame:
+    return inactive_products_with_stock(SourceTables.from_folder(spark, folder))
