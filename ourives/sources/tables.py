@@ -48,15 +48,34 @@ class SourceTables:
     the declared schema here.
     """
 
-    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame],
+                 missing: Mapping[str, set[str]] | None = None):
         self.spark = spark
         self._loader = loader
         self._cache: dict[str, DataFrame] = {}
+        # tenant -> tables that tenant's source lacks (e.g. from a catalog check
+        # of per-tenant databases); tables that cannot be read at all are
+        # missing for every tenant
+        self.missing: dict[str, set[str]] = {k: set(v) for k, v in (missing or {}).items()}
+
+    def readable(self, name: str) -> bool:
+        """Whether the table can be resolved (its files or database table exist)."""
+        try:
+            self.table(name).schema
+            return True
+        except Exception:
+            return False
+
+    def missing_for(self, tenant: str, tables) -> list[str]:
+        """Tables among ``tables`` that the tenant's source lacks."""
+        return [t for t in tables if t in self.missing.get(tenant, set()) or not self.readable(t)]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> SourceTables:
         base = folder.rstrip("/")
-        return cls(spark, lambda t: spark.read.parquet(f"{base}/{t}.parquet"))
+        out = cls(spark, lambda t: spark.read.parquet(f"{base}/{t}.parquet"))
+        out.folder = base
+        return out
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> SourceTables:
@@ -71,14 +90,14 @@ class SourceTables:
 
     def with_override(self, name: str, df: DataFrame) -> SourceTables:
         """A copy where one table is replaced, e.g. by a stream or a batch."""
-        other = SourceTables(self.spark, self._loader)
+        other = SourceTables(self.spark, self._loader, self.missing)
         other._cache = dict(self._cache)
         other._cache[name] = conform(df, name)
         return other
 
     def for_tenants(self, tenants: list[str]) -> SourceTables:
         """A view restricted to some tenants (pushed down to the scans)."""
-        other = SourceTables(self.spark, self._loader)
+        other = SourceTables(self.spark, self._loader, self.missing)
         other._cache = {}
         parent = self
 
