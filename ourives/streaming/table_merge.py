@@ -1,0 +1,134 @@
+"""Partition-level merges into a Parquet table folder.
+
+A table is ``{table}/{col1}={v1}/{col2}={v2}/part-*.parquet``. A merge
+computes the new content of every partition a change touches from the old
+content and the change, writes all of them to a hidden staging folder, then
+swaps each partition folder in (atomic folder renames). A partition carries
+an ``_applied`` file listing the batch tags merged into it (tags applied
+when the table was created are listed once in the table's own ``_applied``);
+a partition that already lists the tag is left alone, which makes every
+merge idempotent even if a previous attempt stopped halfway through its
+swaps. The first merge creates the whole table with one folder rename.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Callable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ourives.jobs.stage import partition_dir
+from ourives.sources.fs import FileSystem
+from ourives.sources.snapshots import swap_in, write_empty
+
+APPLIED = "_applied"
+
+
+def _value_text(v) -> str:
+    if isinstance(v, (dt.date, dt.datetime)):
+        return v.isoformat()
+    return str(v)
+
+
+def partition_path(table: str, cols: list[str], values) -> str:
+    parts = [f"{c}={partition_dir(_value_text(v))}" for c, v in zip(cols, values)]
+    return "/".join([table.rstrip("/")] + parts)
+
+
+def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The table's rows (empty with ``schema`` when it does not exist yet)."""
+    fs = FileSystem(spark)
+    if not fs.exists(table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
+def merge_partitions(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    partition_cols: list[str],
+    changes: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    tag: str | None = None,
+    files_per_partition: int = 1,
+) -> list[tuple]:
+    """Merge ``changes`` into ``table``; returns the partitions rewritten.
+
+    ``combine(old_rows, change_rows)`` gives the new rows of the touched
+    partitions (both inputs restricted to them, columns as ``schema``).
+    Rows are shuffled on the partition columns before the write so each
+    partition gets ``files_per_partition`` files instead of one per task;
+    raise it when single partitions grow large.
+    """
+    fs = FileSystem(spark)
+    if not fs.exists(table):
+        return _create(spark, fs, table, schema, partition_cols, changes, combine, tag,
+                       files_per_partition)
+    root_tags = _tags(fs, f"{table.rstrip('/')}/{APPLIED}")
+    if tag is not None and tag in root_tags:
+        return []
+    touched = [tuple(r) for r in changes.select(*partition_cols).distinct().collect()]
+    todo = [v for v in touched
+            if tag is None or tag not in _tags(fs, f"{partition_path(table, partition_cols, v)}/{APPLIED}")]
+    if not todo:
+        return []
+    keys = spark.createDataFrame(todo, StructType([schema[c] for c in partition_cols]))
+    old = read_table(spark, table, schema).join(F.broadcast(keys), partition_cols, "left_semi")
+    change = changes.join(F.broadcast(keys), partition_cols, "left_semi")
+    new = _spread(_conform(combine(old, change), schema), partition_cols, files_per_partition)
+    staging = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in schema.fields if f.name not in partition_cols]
+    try:
+        new.write.partitionBy(*partition_cols).parquet(staging)
+        for vals in todo:
+            staged = partition_path(staging, partition_cols, vals)
+            if not fs.exists(staged):
+                write_empty(spark, StructType(data_cols), staged)
+            target = partition_path(table, partition_cols, vals)
+            marker = f"{target}/{APPLIED}"
+            tags = _tags(fs, marker)
+            if tag is not None:
+                tags.append(tag)
+            fs.write_text(f"{staged}/{APPLIED}", "\n".join(tags))
+            swap_in(fs, staged, target, uuid.uuid4().hex[:8])
+    finally:
+        if fs.exists(staging):
+            fs.delete_tree(staging)
+    return todo
+
+
+def _tags(fs: FileSystem, marker: str) -> list[str]:
+    return fs.read_text(marker).splitlines() if fs.exists(marker) else []
+
+
+def _create(spark, fs, table, schema, partition_cols, changes, combine, tag, files_per_partition):
+    empty = spark.createDataFrame([], schema)
+    new = _spread(_conform(combine(empty, changes), schema), partition_cols, files_per_partition)
+    parent, name = table.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_{name}-creating-{uuid.uuid4().hex[:12]}"
+    fs.mkdirs(parent)
+    try:
+        new.write.partitionBy(*partition_cols).parquet(staging)
+        fs.write_text(f"{staging}/{APPLIED}", tag or "")
+        if not fs.rename(staging, table):
+            raise OSError(f"could not create {table}")
+    finally:
+        if fs.exists(staging):
+            fs.delete_tree(staging)
+    return [tuple(r) for r in spark.read.schema(schema).parquet(table)
+            .select(*partition_cols).distinct().collect()]
+
+
+def _conform(df: DataFrame, schema: StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _spread(df: DataFrame, partition_cols: list[str], files: int) -> DataFrame:
+    if files <= 1:
+        return df.repartition(*partition_cols)
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files))
+    return df.repartition(*partition_cols, salt)
