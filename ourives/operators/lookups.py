@@ -66,3 +66,19 @@ def has_match(df: DataFrame, code: Column | str, dim: DataFrame, dim_code: Colum
     left = df.withColumn(k, key(ccol))
     right = dim.select("tenant", key(dcol).alias(k)).where(F.col(k).isNotNull())
     return left.join(right, ["tenant", k], how).drop(k)
+
+
+def used_rows(dim: DataFrame, dim_code: Column | str, fact: DataFrame,
+              fact_code: Column | str) -> DataFrame:
+    """Rows of ``dim`` whose code occurs in ``fact`` (compared as keys).
+
+    Reducing a large lookup (e.g. all parties) to the codes a fact actually
+    uses (e.g. its sellers) costs one scan of a single fact column with a
+    partial distinct; the reduced side is then small enough for adaptive
+    execution to broadcast, which saves a shuffle of the whole fact.
+    """
+    k = f"_ku{next(_ids)}"
+    fcol = F.col(fact_code) if isinstance(fact_code, str) else fact_code
+    dcol = F.col(dim_code) if isinstance(dim_code, str) else dim_code
+    used = fact.select("tenant", key(fcol).alias(k)).where(F.col(k).isNotNull()).distinct()
+    return dim.withColumn(k, key(dcol)).join(used, ["tenant", k], "left_semi").drop(k)

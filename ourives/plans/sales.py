@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.functions import concat_id, to_date, to_decimal, to_integer, trim_text
-from ourives.operators import code_list, key_join, reportable_lines
+from ourives.operators import code_list, key_join, reportable_lines, used_rows
 from ourives.sources.tables import SourceTables
 
 SALES_COLUMNS = [
@@ -46,7 +46,8 @@ def enriched_sales_lines(src: SourceTables, lines: DataFrame | None = None) -> D
     ml = key_join(ml, "empdopnums", src["operations"], "empdopnums", {"codevents": "_codevents"})
     ml = key_join(ml, "_codevents", code_list(src["code_lists"], "sales_event"), "code",
                   {"descr": "_desc_event"})
-    ml = key_join(ml, "vends", src["parties"], "iclis", {"rclis": "_seller"})
+    sellers = used_rows(src["parties"], "iclis", ml, "vends")
+    ml = key_join(ml, "vends", sellers, "iclis", {"rclis": "_seller"})
     return ml
 
 

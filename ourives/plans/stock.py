@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.functions import key, number_to_text, to_integer, trim_text
-from ourives.operators import code_list, key_join
+from ourives.operators import code_list, key_join, used_rows
 from ourives.plans.fx import newest_rates
 from ourives.sources.tables import SourceTables
 
@@ -38,7 +38,8 @@ def build_stock_valuation(src: SourceTables) -> DataFrame:
     sb = key_join(sb, "cpros", src["products"], "cpros",
                   {"pcuss": "_pcuss", "pvens": "_pvens", "custofs": "_custofs",
                    "moecusfs": "_moe"})
-    sb = key_join(sb, "estos", src["parties"], "iclis", {"rclis": "_acct"})
+    accounts = used_rows(src["parties"], "iclis", src["stock_balances"], "estos")
+    sb = key_join(sb, "estos", accounts, "iclis", {"rclis": "_acct"})
     rates = newest_rates(src).select("tenant", F.col("_key").alias("_km"),
                                      F.col("valos").alias("_rate"))
     sb = sb.withColumn("_km", key("_moe")).join(rates, ["tenant", "_km"], "left")
