@@ -91,8 +91,7 @@ def _buckets(spark, folder, job):
     src, work, base, _ = _built(spark, folder, job)
     root = f"{work}/buckets"
     tenants = _tenants(src)
-    for t in tenants:
-        publish_jobs.publish_bucket(spark, base, t, root)
+    publish_jobs.publish_buckets(spark, base, tenants, root)
     return src, work, base, root, tenants
 
 

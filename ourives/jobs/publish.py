@@ -212,6 +212,36 @@ def publish_bucket(spark: SparkSession, base: str, tenant: str, root: str,
     return spark.createDataFrame(rows, BUCKET_RESULT_SCHEMA)
 
 
+def publish_buckets(spark: SparkSession, base: str, tenants: list[str], root: str,
+                    buckets: dict[str, str] | None = None) -> DataFrame:
+    """Publish every dataset of several tenants to their buckets, one Spark
+    job per dataset for all tenants (same objects as :func:`publish_bucket`)."""
+    fs = FileSystem(spark)
+    buckets = {t: (buckets or {}).get(t) or bucket_name(t) for t in tenants}
+    folders = [(t, d, p) for t, d, p in snapshot_folders(spark, base)
+               if t in buckets and fs.has_data_files(p)]
+    run_id = new_run_id()
+    staging = f"{root.rstrip('/')}/_staging-{run_id}"
+    rows = []
+    try:
+        for name in sorted({d for _, d, _ in folders}):
+            items = [(t, p) for t, d, p in folders if d == name]
+            try:
+                df = read_snapshots_with_tenant(spark, items)
+                counts = write_tenant_snapshots(
+                    df, [t for t, _ in items],
+                    lambda t, n=name: f"{root.rstrip('/')}/{buckets[t]}/{n}.parquet",
+                    staging, run_id, keep_tenant_column=True)
+                rows += [(buckets[t], name, counts[t], "success", None) for t, _ in items]
+            except Exception as e:
+                msg = str(e).strip().splitlines()[0][:500]
+                rows += [(buckets[t], name, None, "failed", msg) for t, _ in items]
+    finally:
+        if fs.exists(staging):
+            fs.delete_tree(staging)
+    return spark.createDataFrame(rows, BUCKET_RESULT_SCHEMA)
+
+
 def read_snapshot(spark: SparkSession, root: str, bucket: str, dataset: str) -> DataFrame:
     """One published object, exactly as written (with its tenant column).
     A missing object raises ``FileNotFoundError``."""

@@ -46,6 +46,12 @@ class FileSystem:
         """Atomic directory rename where the file system offers one."""
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
+    def copy_tree(self, src: str, dst: str) -> None:
+        """Copy a folder (small ones: used for empty snapshots)."""
+        util = self._jvm.org.apache.hadoop.fs.FileUtil
+        util.copy(self._fs(src), self._path(src), self._fs(dst), self._path(dst), False,
+                  self._conf)
+
     def delete_tree(self, uri: str) -> None:
         """Delete a folder. Callers pass only folders they created this run."""
         self._fs(uri).delete(self._path(uri), True)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ourives.sources.fs import FileSystem
 
 ASIDE = ".replaced-"
+SWAP_THREADS = 16
 
 
 def new_run_id() -> str:
@@ -119,12 +121,16 @@ def write_tenant_snapshots(
     staged_dirs = {unquote(e.name.split("=", 1)[1]): e.path
                    for e in fs.children(staging) if e.is_dir and "=" in e.name}
     try:
-        for i, t in enumerate(tenants):
-            src = staged_dirs.get(t)
-            if src is None:
-                src = f"{staging}/_empty_{i}"
-                write_empty(spark, file_schema, src)
-            swap_in(fs, src, path_for(t), run_id)
+        empty = [t for t in tenants if t not in staged_dirs]
+        if empty:
+            template = f"{staging}/_empty"
+            write_empty(spark, file_schema, template)
+            for i, t in enumerate(empty):
+                staged_dirs[t] = f"{staging}/_empty_{i}"
+                fs.copy_tree(template, staged_dirs[t])
+        # folder swaps are metadata calls; run them side by side
+        with ThreadPoolExecutor(max_workers=SWAP_THREADS) as pool:
+            list(pool.map(lambda t: swap_in(fs, staged_dirs[t], path_for(t), run_id), tenants))
     finally:
         fs.delete_tree(staging)
     return {t: int(counts.get(t, 0)) for t in tenants}

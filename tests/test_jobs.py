@@ -169,3 +169,19 @@ def test_listing_and_manifest(spark, built):
     assert all(v.fields == {"k": "v"} and v.format == "parquet" for v in m.values())
     cols = {d.name: d.cols for d in DATASETS}
     assert all(v.cols == cols[v.dataset] for v in m.values())
+
+
+def test_multi_tenant_bucket_publish_equals_single(spark, built, tmp_path):
+    src, base, log = built
+    tenants = sorted({r.tenant for r in log.collect()})[:3]
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    for t in tenants:
+        p.publish_bucket(spark, base, t, one)
+    res = p.publish_buckets(spark, base, tenants, many).collect()
+    assert len(res) == 8 * len(tenants) and all(r.status == "success" for r in res)
+    for t in tenants:
+        bk = b.bucket_name(t)
+        for d in ("sales", "stores"):
+            a = sorted(map(repr, p.read_snapshot(spark, one, bk, d).collect()))
+            c = sorted(map(repr, p.read_snapshot(spark, many, bk, d).collect()))
+            assert a == c
