@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ourives.functions import (
     calendar_years, flag_label, normalize_email, to_date, trim_text,
 )
-from ourives.operators import key_join
+from ourives.operators import key_join, used_rows
 from ourives.sources.tables import SourceTables
 
 # Name shown for a seller code that has no party.
@@ -44,8 +44,11 @@ CUSTOMER_COLUMNS = [
 def build_customers(src: SourceTables, as_of: dt.date | str | None = None) -> DataFrame:
     """Cleaned party master. ``as_of`` (default today) fixes the ages."""
     parties = src["parties"]
-    p = key_join(parties, "contavens", parties, "iclis", {"rclis": "_seller"})
-    p = key_join(p, "contaprinc", parties, "iclis", {"rclis": "_parent"})
+    # only parties that are someone's seller or parent take part in the lookups
+    sellers = used_rows(parties, "iclis", parties, "contavens")
+    parents = used_rows(parties, "iclis", parties, "contaprinc")
+    p = key_join(parties, "contavens", sellers, "iclis", {"rclis": "_seller"})
+    p = key_join(p, "contaprinc", parents, "iclis", {"rclis": "_parent"})
     t = {out: trim_text(c).alias(out) for out, c in _TEXT.items()}
     return p.select(
         "tenant",

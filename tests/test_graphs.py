@@ -125,3 +125,20 @@ def test_pairs_block_split_changes_nothing(spark, data_dir):
     a = sorted(map(tuple, product_pair_counts(sales).collect()))
     b = sorted(map(tuple, product_pair_counts(sales, block_items=2).collect()))
     assert a == b and a
+
+
+def test_running_total_spread_over_ranges(spark):
+    from ourives.operators.cumulative import running_total
+    # made-up counts: one big group and two small ones
+    rows = [("big", v, 1 + v % 3) for v in range(200)] + [("s1", 5, 2), ("s1", 9, 1), ("s2", 1, 4)]
+    df = spark.createDataFrame(rows, "g string, v int, n int")
+    got = {(r.g, r.v): (r._upto, r._total) for r in running_total(df, ["g"], "v", "n", 7).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        items = sorted((v, n) for gg, v, n in rows if gg == g)
+        total = sum(n for _, n in items)
+        acc = 0
+        for v, n in items:
+            acc += n
+            want[(g, v)] = (acc, total)
+    assert got == want
