@@ -147,3 +147,16 @@ def test_padded_keys_match_but_leading_blanks_do_not(spark):
                  major_groups=GROUPS)
     got = {r.Cod_Prod: r.Classificacao_Emp for r in build_sales(src).collect()}
     assert got == {"X": "Shopping", "Y": None}
+
+
+def test_rfm_scores_are_exact_fifths(spark):
+    from ourives.plans.customer_analytics import customer_rfm_scores
+    # made-up purchase summaries: five customers with 1..5 operations
+    rows = [("t1", f"C{i}", dt.date(2024, 1, i), dt.date(2024, 1, i), 1, i, Decimal(i))
+            for i in range(1, 6)]
+    summary = spark.createDataFrame(rows, "tenant string, Cod_Cliente string, first_date date, "
+                                          "last_date date, sale_days bigint, operations bigint, "
+                                          "net decimal(30,3)")
+    got = {r.Cod_Cliente: (r.r_score, r.f_score, r.m_score)
+           for r in customer_rfm_scores(summary, as_of="2024-02-01").collect()}
+    assert got == {f"C{i}": (i, i, i) for i in range(1, 6)}
