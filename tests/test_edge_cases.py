@@ -1,3 +1,4 @@
+# All rows in these tests are made up for the tests.
 import datetime as dt
 from decimal import Decimal
 
