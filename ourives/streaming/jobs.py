@@ -94,8 +94,9 @@ def stream_daily_store_sales(spark: SparkSession, src: SourceTables, landing: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = conform(batch, "movement_lines")
         tag = f"daily:{batch_id}"
-        sales_table.merge_lines(spark, src, sales_state, lines, tag, period)
-        inc = sales_table.sales_increments(src, lines, period)
+        # the batch's sales increments feed both steps; keep them for the batch
+        inc = sales_table.sales_increments(src, lines, period).persist()
+        sales_table.merge_lines(spark, src, sales_state, lines, tag, period, increments=inc)
         days = inc.select("tenant", "period", "Empresa", "Data").distinct()
         schema = sales_table.table_schema(spark, src)
         state = read_table(spark, sales_state, schema).join(
@@ -107,8 +108,11 @@ def stream_daily_store_sales(spark: SparkSession, src: SourceTables, landing: st
                                        state.Data == days.Data], "left_semi")
         fresh = daily_store_sales(sales_rows.select(*sales_table.SALES_COLUMNS))
         fresh = fresh.withColumn("period", F.date_format("Data", sales_table.PERIOD_FORMATS[period]))
-        merge_partitions(spark, table, _daily_schema(spark, src), ["tenant", "period"], fresh,
-                         _replace_by_key(["tenant", "Empresa", "Data"]), tag=tag)
+        try:
+            merge_partitions(spark, table, _daily_schema(spark, src), ["tenant", "period"], fresh,
+                             _replace_by_key(["tenant", "Empresa", "Data"]), tag=tag)
+        finally:
+            inc.unpersist()
 
     return _run(landing_stream(spark, landing, "movement_lines", max_files_per_trigger),
                 handle, checkpoint, "daily_store_sales", available_now)

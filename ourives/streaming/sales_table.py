@@ -71,14 +71,15 @@ def _add(old: DataFrame, change: DataFrame) -> DataFrame:
 
 
 def merge_lines(spark: SparkSession, src: SourceTables, table: str, lines: DataFrame,
-                batch_id: str, period: str = "month") -> list[tuple]:
+                batch_id: str, period: str = "month",
+                increments: DataFrame | None = None) -> list[tuple]:
     """Fold a batch of movement lines into the stored sales table.
 
     A batch id already merged into a month is skipped for that month, so
     merging the same batch twice changes nothing. Returns the (tenant,
     period) partitions rewritten.
     """
-    inc = sales_increments(src, lines, period)
+    inc = sales_increments(src, lines, period) if increments is None else increments
     schema = table_schema(spark, src)
     return merge_partitions(spark, table, schema, PARTITIONS, inc, _add, tag=str(batch_id))
 

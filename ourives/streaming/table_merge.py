@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ from ourives.sources.fs import FileSystem
 from ourives.sources.snapshots import swap_in, write_empty
 
 APPLIED = "_applied"
+# partition folders are checked and swapped side by side (metadata calls only)
+THREADS = 16
 
 
 def _value_text(v) -> str:
@@ -72,8 +75,12 @@ def merge_partitions(
     if tag is not None and tag in root_tags:
         return []
     touched = [tuple(r) for r in changes.select(*partition_cols).distinct().collect()]
-    todo = [v for v in touched
-            if tag is None or tag not in _tags(fs, f"{partition_path(table, partition_cols, v)}/{APPLIED}")]
+
+    def pending(v) -> bool:
+        return tag is None or tag not in _tags(fs, f"{partition_path(table, partition_cols, v)}/{APPLIED}")
+
+    with ThreadPoolExecutor(max_workers=THREADS) as pool:
+        todo = [v for v, p in zip(touched, pool.map(pending, touched)) if p]
     if not todo:
         return []
     keys = spark.createDataFrame(todo, StructType([schema[c] for c in partition_cols]))
@@ -84,17 +91,24 @@ def merge_partitions(
     data_cols = [f for f in schema.fields if f.name not in partition_cols]
     try:
         new.write.partitionBy(*partition_cols).parquet(staging)
-        for vals in todo:
+        missing = [v for v in todo if not fs.exists(partition_path(staging, partition_cols, v))]
+        if missing:
+            template = f"{staging}/_empty"
+            write_empty(spark, StructType(data_cols), template)
+            for v in missing:
+                fs.copy_tree(template, partition_path(staging, partition_cols, v))
+
+        def apply(vals) -> None:
             staged = partition_path(staging, partition_cols, vals)
-            if not fs.exists(staged):
-                write_empty(spark, StructType(data_cols), staged)
             target = partition_path(table, partition_cols, vals)
-            marker = f"{target}/{APPLIED}"
-            tags = _tags(fs, marker)
+            tags = _tags(fs, f"{target}/{APPLIED}")
             if tag is not None:
                 tags.append(tag)
             fs.write_text(f"{staged}/{APPLIED}", "\n".join(tags))
             swap_in(fs, staged, target, uuid.uuid4().hex[:8])
+
+        with ThreadPoolExecutor(max_workers=THREADS) as pool:
+            list(pool.map(apply, todo))
     finally:
         if fs.exists(staging):
             fs.delete_tree(staging)
