@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,14 +78,14 @@ def build_datasets(
     as_of: dt.date | str | None = None,
     datasets: tuple[DatasetSpec, ...] = DATASETS,
     keep_tenant_column: bool = False,
+    parallel: int = 4,
 ) -> list[dict]:
     """Build and swap in each dataset for ``tenants``; return run-log rows.
 
     A tenant whose source lacks a table the dataset reads fails that dataset
     (its previous snapshot stays); the others are built together.
     """
-    rows: list[dict] = []
-    for spec in datasets:
+    def one(spec: DatasetSpec) -> list[dict]:
         start = time.time()
         missing = {t: src.missing_for(t, spec.reads) for t in tenants}
         ok = [t for t in tenants if not missing[t]]
@@ -109,12 +110,20 @@ def build_datasets(
                     except Exception as e:
                         results[t] = ("failed", None, _message(e) or _message(shared_error))
         seconds = time.time() - start
+        out = []
         for t in tenants:
             status, n, err = results[t]
-            rows.append({"tenant": t, "dataset": spec.name, "rows": n,
-                         "cols": spec.cols if status == "success" else None,
-                         "seconds": seconds, "status": status, "error": err})
-    return rows
+            out.append({"tenant": t, "dataset": spec.name, "rows": n,
+                        "cols": spec.cols if status == "success" else None,
+                        "seconds": seconds, "status": status, "error": err})
+        return out
+
+    # the datasets are independent Spark jobs: submit a few at a time so the
+    # scheduler overlaps their stages
+    for t in {t for d in datasets for t in d.reads}:
+        src.readable(t)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return [r for rows in pool.map(one, datasets) for r in rows]
 
 
 def _message(e: Exception) -> str:
