@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import fnmatch
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +61,22 @@ def publish_tree(spark: SparkSession, source: str, dest: str, type_: str,
                             "status": "skipped", "error": "no snapshots in tenant folder",
                             "seconds": 0.0})
     staging = f"{dest.rstrip('/')}/_staging/{run_id}"
+
+    def one(dataset: str) -> list[dict]:
+        start = time.time()
+        part = [(t, p) for t, d, p in folders if d == dataset]
+        outcome = _copy(spark, dataset, part, dest, type_, staging, run_id)
+        secs = time.time() - start
+        return [{"tenant": t, "dataset": dataset,
+                 "destination": tree_path(dest, t, type_, dataset), "rows": n,
+                 "status": status, "error": err, "seconds": secs}
+                for t, (n, status, err) in outcome.items()]
+
     try:
-        for dataset in sorted({d for _, d, _ in folders}):
-            start = time.time()
-            part = [(t, p) for t, d, p in folders if d == dataset]
-            outcome = _copy(spark, dataset, part, dest, type_, staging, run_id)
-            secs = time.time() - start
-            for t, (n, status, err) in outcome.items():
-                results.append({"tenant": t, "dataset": dataset,
-                                "destination": tree_path(dest, t, type_, dataset), "rows": n,
-                                "status": status, "error": err, "seconds": secs})
+        # datasets are copied by independent jobs, a few at a time
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for rows in pool.map(one, sorted({d for _, d, _ in folders})):
+                results.extend(rows)
     finally:
         if fs.exists(staging):
             fs.delete_tree(staging)
