@@ -17,12 +17,12 @@ _SPACES = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 
 
-def _measures(docs: DataFrame, host: str) -> DataFrame:
+def _measures(docs: DataFrame, host: str, row: list) -> DataFrame:
     """Per row: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, _SPACES, "") != "")
     split = docs.select(
-        "doc_id", F.col(host).alias("host"), F.length(F.translate(text, _SPACES, "")).alias("word_chars"),
+        *row, "doc_id", F.col(host).alias("host"), F.length(F.translate(text, _SPACES, "")).alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).alias("n_symbols"),
         lines.alias("lines"), F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"))
     # windows of three words; those found again stand side by side once sorted
@@ -37,14 +37,14 @@ def _measures(docs: DataFrame, host: str) -> DataFrame:
         "OR (i + 1 < size(places) AND places[least(i + 1, size(places) - 1)].h = p.h) THEN p.i ELSE -1 END), i -> i >= 0)"))
     covered = F.size(F.array_distinct(F.flatten(F.transform("starts", lambda i: F.array(i, i + 1, i + 2)))))
     return repeated.select(
-        "doc_id", "host", F.size("words").cast("long").alias("n_words"), F.col("word_chars").cast("long"),
+        *["row"] * len(row), "doc_id", "host", F.size("words").cast("long").alias("n_words"), F.col("word_chars").cast("long"),
         F.col("n_symbols").cast("long"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         covered.cast("long").alias("n_repeat_words"))
 
 
 def judge_by_host(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                   max_symbol_percent: int = 10, max_dup_lines_per_100_words: int = 5, max_word_chars: int = 20,
-                  host_limit: float = 0.5) -> DataFrame:
+                  host_limit: float = 0.5, with_row: bool = False) -> DataFrame:
     """Measure and judge every document (``doc_id``, ``text`` and the host column).
 
     A document fails on its own if it has under ``min_words`` words, or if over
@@ -52,7 +52,8 @@ def judge_by_host(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     repeated lines and overlong words count as failures of its host only.
 
     Returns ``doc_id``, the measures, ``base_failed``, ``kept``, ``host``, ``failed`` (any
-    rule) and ``host_rate`` (the host's share of failures after shrinking). A null text has no
+    rule) and ``host_rate`` (the host's share of failures after shrinking); ``with_row`` adds
+    the whole input row as ``row``. A null text has no
     words and fails. Rows without a host are judged on their own and have no
     ``host_rate``; rows without ``doc_id`` and repeated rows are judged like others.
     """
@@ -60,7 +61,8 @@ def judge_by_host(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     other = ((100 * F.col("n_symbols") > max_symbol_percent * F.col("word_chars"))
              | (100 * F.col("n_dup_lines") > max_dup_lines_per_100_words * F.col("n_words"))
              | (F.col("word_chars") > max_word_chars * F.col("n_words")))
-    judged = materialize(_measures(docs, host).withColumn("base_failed", base).withColumn("failed", base | other))
+    row = [F.struct(*docs.columns).alias("row")] * with_row
+    judged = materialize(_measures(docs, host, row).withColumn("base_failed", base).withColumn("failed", base | other))
     hosts = materialize(judged.where("host IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n"), F.count_if("failed").alias("bad")))
     # the prior's mean and strength follow from the mean and spread of the hosts' shares
@@ -75,4 +77,4 @@ def judge_by_host(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     return judged.join(rates, "host", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= host_limit)).alias("kept"),
-        "host", "failed", "host_rate")
+        "host", "failed", "host_rate", *["row"] * with_row)

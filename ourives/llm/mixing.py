@@ -84,8 +84,8 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], rep
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (the source's
     words in the mix), ``taken`` (words taken, repeats counted), ``first`` and ``extra``:
-    the document is taken ``taken // size`` times whole, and ``extra`` words from word
-    ``first`` on once more, going on from its start after its last word.
+    the document is taken ``taken // size`` times whole, and ``extra`` words, fewer than all,
+    from word ``first`` on once more, going on from its start after its last word.
 
     A null or empty text has size 0 and nothing taken. Rows without a source are a source of
     their own; rows without ``doc_id`` and repeated rows are taken like others. The
@@ -127,5 +127,26 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], rep
         .selectExpr("*", "greatest(0, least(at + size, begin + run) - greatest(at, begin)) AS ahead",
                     "greatest(0, least(at + size, begin + run - shard_size) - at) AS wrapped")
         .selectExpr("doc_id", "size", "source_size", "target", "size * rounds + ahead + wrapped AS taken",
-                    "CASE WHEN ahead > 0 THEN greatest(0, begin - at) ELSE 0 END AS first", "ahead + wrapped AS extra")
+                    "CASE WHEN ahead > 0 AND ahead + wrapped < size THEN greatest(0, begin - at) ELSE 0 END AS first",
+                    "CASE WHEN ahead + wrapped < size THEN ahead + wrapped ELSE 0 END AS extra")
     )
+
+
+def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The documents of a mix as ``mix`` planned it: each as often as it is taken, the last
+    time perhaps only in part. Columns are those of ``docs``.
+
+    Documents of which nothing is taken, as empty ones, go. Rows that share a ``doc_id``, or
+    have none, are all taken as the plan says for one of them.
+    """
+    one = plan.where("taken > 0").groupBy(F.col("doc_id").alias("of")).agg(F.first(F.struct("size", "taken", "first", "extra")).alias("mix"))
+    both = docs.join(one, docs["doc_id"].eqNullSafe(one["of"]))
+    whole = F.array_repeat(F.lit(False), (F.expr("mix.taken DIV mix.size")).cast("int"))
+    part = F.when(F.col("mix.extra") > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    both = both.withColumn("cut", F.explode(F.concat(whole, part)))
+    # words with the blanks after them
+    pieces = r"split(regexp_replace(text, '^[\\x20\\x09-\\x0D]+', ''), '(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])')"
+    wrapped = "greatest(0, mix.first + mix.extra - mix.size)"
+    text = F.expr(f"CASE WHEN cut THEN concat(array_join(slice({pieces}, int(mix.first + 1), int(mix.extra - {wrapped})), ''), "
+                  f"CASE WHEN {wrapped} > 0 THEN concat('\\n', array_join(slice({pieces}, 1, int({wrapped})), '')) ELSE '' END) ELSE text END")
+    return both.withColumn("text", text).select(docs.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ourives.llm import compression_quality, host_rules, mixing, packing
+from ourives.llm import compression_quality, host_rules, jaccard_join, mixing, packing
 from ourives.llm.tokens import default_folder
 
 
@@ -37,6 +37,11 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     return host_rules.judge_by_host(_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: runs of 4 words, 85 percent in common."""
+    return jaccard_join.link(_table(spark, folder, "documents"), words=4, percent=85)
+
+
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 GOOD_FROM = 0.3  # least score of a good document
 

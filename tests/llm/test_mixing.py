@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from ourives.llm.mixing import apportion, capped_targets, mix
+from ourives.llm.mixing import apportion, capped_targets, mix, take
 
 SCHEMA = "doc_id long, source string, text string, size int"
 
@@ -54,3 +54,19 @@ def test_mix_meets_targets_and_is_repeatable(spark):
 def test_odd_rows(spark, rows):
     out = mix(spark.createDataFrame(rows, SCHEMA), lambda names: [1.0] * len(names)).collect()
     assert len(out) == len(rows) and all(r.taken <= 3 * r["size"] for r in out)
+
+
+def test_taken_documents_hold_the_planned_words(spark):
+    rows = [(i, f"s{i % 3}", " " * (i % 2) + "".join(f"w{i}x{k}{' ' if k % 5 else chr(10)}" for k in range(5 + i % 90)), 1) for i in range(200)]
+    rows += [(None, "s1", "gold ring", 1), (900, "s1", None, 1)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    plan = mix(df, lambda names: [1.0, 2.0, 5.0][: len(names)])
+    taken = {r.doc_id: r.taken for r in plan.collect()}
+    out, words = take(df, plan), {}
+    assert out.columns == df.columns
+    for r in out.collect():
+        words.setdefault(r.doc_id, []).extend(r.text.split())
+        assert r.doc_id is None or set(r.text.split()) <= set(rows[r.doc_id][2].split())
+    assert {d: len(w) for d, w in words.items()} == {d: n for d, n in taken.items() if n}
+    for w in words.values():  # no word twice more often than another
+        assert max(map(w.count, w)) - min(map(w.count, w)) <= 1
