@@ -24,6 +24,7 @@ from ourives.llm.words import mix, shingles, word_hashes
 
 CELLS = 1 << 22  # counters of shingles; several shingles share one
 _PART = 1 << 16
+BROADCAST_ROWS = 1_000_000  # most ids sent to all executors; more are joined by a shuffle
 _ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 
 
@@ -71,9 +72,9 @@ def _ordered(own: np.ndarray, ranks: np.ndarray, order: int = 1) -> np.ndarray:
         return own[np.lexsort((own * np.uint64(order), ranks[own & np.uint64(CELLS - 1)]))]
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
+def _lists(values: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    flat = np.concatenate(values).astype(np.uint64).view(np.int64) if values else np.zeros(0, np.int64)
+    flat = np.concatenate(values).astype(kind) if values else np.zeros(0, kind)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
@@ -96,23 +97,26 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, firsts = [], [], []
+            ids, sizes, firsts, further = [], [], [], ([], [])
             for _, own in _sets(batch, words):
+                first = len(own) * (100 - percent) // 100 + 1
                 ids.append(_set_id(own) if len(own) else None)
                 sizes.append(len(own))
-                firsts.append(_ordered(own, ranks.value)[: len(own) * (100 - percent) // 100 + 1])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "set_id": pa.array(ids, pa.int64()),
-                                   "n": pa.array(sizes, pa.int64()), "prefix": _lists(firsts)})
+                firsts.append(_ordered(own, ranks.value)[:first])
+                for found, order in zip(further, _ORDERS):
+                    found.append(_ordered(own, ranks.value, order)[:first] >> np.uint64(32))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "set_id": pa.array(ids, pa.int64()), "n": pa.array(sizes, pa.int64()),
+                                   "prefix": _lists(firsts), "second": _lists(further[0], np.int32), "third": _lists(further[1], np.int32)})
 
-    rows = materialize(docs.mapInArrow(prefixes, f"doc_id {kind}, set_id long, n long, prefix array<bigint>"))
+    rows = materialize(docs.mapInArrow(prefixes, f"doc_id {kind}, set_id long, n long, prefix array<bigint>, second array<int>, third array<int>"))
     linkable = rows.where("doc_id IS NOT NULL AND set_id IS NOT NULL")
     members = materialize(linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    one_each = linkable.join(members, ["set_id", "doc_id"], "left_semi").select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-
+    firsts = linkable.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
+    shared = firsts.groupBy("shingle").count().where("count > 1").select("shingle")
+    entries = materialize(firsts.join(shared, "shingle").distinct())
     # a shingle's pivot is the set that has the fewest rarer ones
-    shared = one_each.groupBy("shingle").agg(F.min(F.struct("at", "n", "set_id")).alias("pivot"), F.max("set_id").alias("last"), F.min("set_id").alias("first"))
-    shared = shared.where("first <> last").select("shingle", "pivot")
-    entries = materialize(one_each.join(shared, "shingle"))
+    pivots = entries.groupBy("shingle").agg(F.min(F.struct("at", "n", "set_id")).alias("pivot"))
+    entries = materialize(entries.join(pivots, "shingle"))
 
     def may_match(a: str, b: str) -> str:
         """Whether two sets that share this shingle, but none before it, can overlap enough."""
@@ -122,24 +126,27 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct()
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Whole sets, and their prefixes under the further orders."""
         for batch in batches:
             expected = batch["set_id"].to_pylist()
             found = [(i, own) for i, own in _sets(batch, words) if len(own) and _set_id(own) == expected[i]]
-            further = [[_ordered(own, ranks.value, o)[: len(own) * (100 - percent) // 100 + 1] for _, own in found] for o in _ORDERS]
             yield pa.record_batch({"set_id": batch["set_id"].take(pa.array([i for i, _ in found], pa.int64())),
-                                   "second": _lists(further[0]), "third": _lists(further[1]), "shingles": _lists([own for _, own in found])})
+                                   "shingles": _lists([own for _, own in found])})
 
-    wanted = members.join(entries.select("set_id").distinct(), "set_id")
-    sets = docs.join(wanted, "doc_id").select("set_id", "text").mapInArrow(
-        whole, "set_id long, second array<bigint>, third array<bigint>, shingles array<bigint>")
-    sets = materialize(sets)
+    def only(table: DataFrame, pairs: DataFrame, on: list[str]) -> DataFrame:
+        """The rows of ``table`` for one document of each set in ``pairs``."""
+        ids = materialize(members.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id"))
+        return table.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, on)
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """Pairs that meet under the further orders too, and whose whole sets overlap enough."""
+        pairs = materialize(pairs)
+        met = only(rows.select("doc_id", "set_id", "second", "third"), pairs, ["set_id", "doc_id"]).dropDuplicates(["set_id"])
+        pairs = materialize(pairs.join(met.alias("x"), F.col("a") == F.col("x.set_id")).join(met.alias("y"), F.col("b") == F.col("y.set_id")).where(
+            "arrays_overlap(x.second, y.second) AND arrays_overlap(x.third, y.third)").select("a", "b"))
+        sets = only(docs, pairs, ["doc_id"]).select("set_id", "text").mapInArrow(whole, "set_id long, shingles array<bigint>")
+        sets = materialize(sets.dropDuplicates(["set_id"]))
         both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.set_id")).join(sets.alias("y"), F.col("b") == F.col("y.set_id"))
-        met = both.where("arrays_overlap(x.second, y.second) AND arrays_overlap(x.third, y.third)")
-        common = "size(array_intersect(x.shingles, y.shingles))"
-        return met.where(f"{100 + percent} * {common} >= {percent} * (size(x.shingles) + size(y.shingles))").select("a", "b")
+        return both.where(f"{100 + percent} * size(array_intersect(x.shingles, y.shingles)) >= {percent} * (size(x.shingles) + size(y.shingles))").select("a", "b")
 
     stars = materialize(verified(to_pivot))
     groups = components(stars)
@@ -152,7 +159,7 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     rest = apart.alias("e").join(others.alias("o"), F.expr(
         "e.shingle = o.shingle AND e.label <> o.label AND (NOT o.apart OR e.set_id < o.set_id) AND " + may_match("e", "o")))
     rest = rest.select(F.least("e.set_id", "o.set_id").alias("a"), F.greatest("e.set_id", "o.set_id").alias("b")).distinct()
-    links = verified(rest).unionByName(stars)
+    links = materialize(verified(rest)).unionByName(stars)
     found = components(links).join(members.withColumnRenamed("set_id", "node"), "node")
     smallest = found.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     of_set = members.select(F.col("set_id").alias("node"), F.col("doc_id").alias("own")).join(found.select("node", "label"), "node", "left").join(

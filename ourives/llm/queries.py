@@ -1,7 +1,8 @@
 """The operators applied to a folder of tables.
 
 ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``, ``quality``)
-and ``embeddings`` (``vec_id``, ``embedding``) are Parquet tables of that folder.
+``embeddings`` (``vec_id``, ``embedding``) and ``conversations`` (``conv_id``, ``turn``, ``role``,
+``text``) are Parquet tables of that folder.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ourives.llm import compression_quality, host_rules, jaccard_join, mixing, packing
+from ourives.llm import backoff_scores, compression_quality, host_rules, jaccard_join, license_scan
+from ourives.llm import maxscore, mixing, packing, perspectives
 from ourives.llm.tokens import default_folder
 
 
@@ -57,3 +59,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = compression_quality.score(docs, quality_model(spark, folder, docs))
     return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
                          (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every fiftieth one, in 1/256 steps."""
+    sound = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
+    vectors = _table(spark, folder, "embeddings").where(sound).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return maxscore.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How expected every document's words are, judged by all other documents."""
+    return backoff_scores.score(_table(spark, folder, "documents"))
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered for each of its speakers."""
+    return perspectives.render_perspectives(_table(spark, folder, "conversations"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document."""
+    return license_scan.scan(_table(spark, folder, "documents"))
