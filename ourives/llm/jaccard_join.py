@@ -28,6 +28,13 @@ BROADCAST_ROWS = 1_000_000  # most ids sent to all executors; more are joined by
 _ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few sets at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
     for row, hashes, bounds in word_hashes(batch["text"], lower=True):
         for i in range(len(bounds) - 1):
@@ -47,12 +54,12 @@ def shingle_ranks(docs: DataFrame, size: int) -> np.ndarray:
     place. The result has the same size for any corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
+        counts = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for _, own in _sets(batch, size):
                 np.add.at(counts, own & np.uint64(CELLS - 1), 1)
         if counts.any():
-            parts = [zlib.compress(np.minimum(p, 2**32 - 1).astype("<u4").tobytes(), 1) for p in counts.reshape(-1, _PART)]
+            parts = [zlib.compress(p.astype("<u4").tobytes(), 1) for p in counts.reshape(-1, _PART)]
             yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()), "counts": pa.array(parts, pa.binary())})
 
     def add(a: bytes, b: bytes) -> bytes:
@@ -96,7 +103,7 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     ranks = spark.sparkContext.broadcast(shingle_ranks(docs, words))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             ids, sizes, firsts, further = [], [], [], ([], [])
             for _, own in _sets(batch, words):
                 first = len(own) * (100 - percent) // 100 + 1
@@ -126,7 +133,7 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct()
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             expected = batch["set_id"].to_pylist()
             found = [(i, own) for i, own in _sets(batch, words) if len(own) and _set_id(own) == expected[i]]
             yield pa.record_batch({"set_id": batch["set_id"].take(pa.array([i for i, _ in found], pa.int64())),
