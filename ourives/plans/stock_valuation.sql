@@ -1,26 +1,25 @@
--- Stock on hand valued at the newest rate of the product's cost currency (DuckDB).
-WITH rates AS (
-    SELECT DISTINCT tenant, k, valos FROM (
-        SELECT tenant, upper(rtrim(cmoes)) AS k, valos,
-               rank() OVER (PARTITION BY tenant, upper(rtrim(cmoes)) ORDER BY datas DESC) AS rk
-        FROM fx_quotes WHERE datas IS NOT NULL AND cmoes IS NOT NULL) WHERE rk = 1
-), j AS (
-    SELECT a.*, d.descr AS d_descr, d.flag AS d_flag, b.pcuss AS b_pcuss, b.pvens AS b_pvens,
-           b.custofs AS b_custofs, c.rclis AS c_rclis, t.valos AS t_valos
-    FROM stock_balances a
-    JOIN code_lists d ON d.list_name = 'stock_group' AND d.tenant = a.tenant
-         AND upper(rtrim(d.code)) = upper(rtrim(a.grupos)) AND d.flag IN (1, 2)
-    LEFT JOIN products b ON b.tenant = a.tenant AND upper(rtrim(b.cpros)) = upper(rtrim(a.cpros))
-    LEFT JOIN parties c ON c.tenant = a.tenant AND upper(rtrim(c.iclis)) = upper(rtrim(a.estos))
-    LEFT JOIN rates t ON t.tenant = a.tenant AND t.k = upper(rtrim(b.moecusfs))
+-- Stock on hand per account and product, at cost and at sale price (DuckDB).
+WITH newest AS (
+    SELECT tenant, upper(rtrim(cmoes)) AS currency, max(datas) AS quoted FROM fx_quotes GROUP BY ALL
+), product_value AS (
+    -- a product appears once for each rate that ties for its currency's newest day
+    SELECT p.tenant, upper(rtrim(p.cpros)) AS product, p.pcuss, p.pvens,
+           p.custofs * coalesce(q.valos, 1) AS unit_cost, p.pvens * coalesce(q.valos, 1) AS unit_price
+    FROM products p LEFT JOIN (
+        SELECT DISTINCT tenant, currency, valos
+        FROM newest JOIN fx_quotes USING (tenant) WHERE upper(rtrim(cmoes)) = currency AND datas = quoted
+    ) q ON q.tenant = p.tenant AND q.currency = upper(rtrim(p.moecusfs))
+), counted AS (
+    SELECT s.tenant, rtrim(s.emps) AS store, rtrim(s.grupos) AS stock_group, rtrim(s.estos) AS account, rtrim(s.cunis) AS unit,
+           rtrim(s.cpros) AS product, s.sqtds, l.flag, rtrim(l.descr) AS group_name
+    FROM stock_balances s, code_lists l
+    WHERE l.list_name = 'stock_group' AND l.flag BETWEEN 1 AND 2 AND l.tenant = s.tenant AND upper(rtrim(l.code)) = upper(rtrim(s.grupos))
 )
-SELECT tenant, rtrim(emps) AS Empresa, rtrim(grupos) AS Cod_Gr_Est, max(rtrim(d_descr)) AS Desc_Gr_Est,
-       rtrim(estos) AS Cod_Cta_Est, max(rtrim(c_rclis)) AS Desc_Cta_Est,
-       CAST(d_flag AS VARCHAR) AS Tipo_inventario, rtrim(cunis) AS Unidade, rtrim(cpros) AS Cod_Prod,
-       CAST(b_pcuss AS VARCHAR) AS Custo_Produto, CAST(b_pvens AS VARCHAR) AS Preco_Venda,
-       CAST(trunc(sum(sqtds)) AS INTEGER) AS Qtd,
-       CAST(sum(sqtds * b_custofs * coalesce(t_valos, 1)) AS DECIMAL(38,9)) AS Custo_Real,
-       CAST(sum(sqtds * b_pvens * coalesce(t_valos, 1)) AS DECIMAL(38,9)) AS Pr_Venda_Real
-FROM j
-GROUP BY tenant, rtrim(emps), rtrim(grupos), rtrim(estos), d_flag, rtrim(cunis), rtrim(cpros),
-         b_pcuss, b_pvens
+SELECT c.tenant, store AS Empresa, stock_group AS Cod_Gr_Est, max(group_name) AS Desc_Gr_Est, account AS Cod_Cta_Est,
+       max(rtrim(o.rclis)) AS Desc_Cta_Est, flag::VARCHAR AS Tipo_inventario, unit AS Unidade, c.product AS Cod_Prod,
+       v.pcuss::VARCHAR AS Custo_Produto, v.pvens::VARCHAR AS Preco_Venda, trunc(sum(sqtds))::INTEGER AS Qtd,
+       sum(sqtds * unit_cost)::DECIMAL(38,9) AS Custo_Real, sum(sqtds * unit_price)::DECIMAL(38,9) AS Pr_Venda_Real
+FROM counted c
+LEFT JOIN product_value v ON v.tenant = c.tenant AND v.product = upper(c.product)
+LEFT JOIN parties o ON o.tenant = c.tenant AND upper(rtrim(o.iclis)) = upper(account)
+GROUP BY c.tenant, store, stock_group, account, flag, unit, c.product, v.pcuss, v.pvens

@@ -47,8 +47,10 @@ def build_store_targets(src: SourceTables) -> DataFrame:
 
 
 def seller_targets_query(spark: SparkSession, folder: str) -> DataFrame:
-    return build_seller_targets(SourceTables.from_folder(spark, folder))
+    return build_seller_targets(SourceTables.from_folder(spark, folder)).orderBy(
+        "tenant", "Empresa", "Usuario", "Data_Inicio")
 
 
 def store_targets_query(spark: SparkSession, folder: str) -> DataFrame:
-    return build_store_targets(SourceTables.from_folder(spark, folder))
+    return build_store_targets(SourceTables.from_folder(spark, folder)).orderBy(
+        "tenant", "Empresa", "Data_Inicio")
