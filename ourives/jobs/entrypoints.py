@@ -44,7 +44,7 @@ def _built(spark, folder, job):
 
 
 def build_all_tenants_query(spark: SparkSession, folder: str) -> DataFrame:
-    return _built(spark, folder, "build-all")[3]
+    return _built(spark, folder, "build-all")[3].drop("phase")
 
 
 def build_one_tenant_query(spark: SparkSession, folder: str) -> DataFrame:
