@@ -14,11 +14,12 @@ import datetime as dt
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.jobs.registry import DATASETS, DatasetSpec
-from ourives.jobs.runlog import append_run_log, log_frame
+from ourives.jobs.runlog import append_run_log, error_text, log_frame
 from ourives.sources.fs import FileSystem
 from ourives.sources.snapshots import new_run_id, write_tenant_snapshots
 from ourives.sources.tables import SourceTables
@@ -42,7 +43,7 @@ def tenants_by_table(src: SourceTables, tables) -> dict[str, set[str]]:
     tables = sorted(t for t in set(tables) if src.readable(t))
     if not tables:
         return {}
-    parts = [src[t].select(F.lit(t).alias("t"), "tenant").where(F.col("tenant").isNotNull())
+    parts = [src.raw(t).select(F.lit(t).alias("t"), "tenant").where(F.col("tenant").isNotNull())
              .distinct() for t in tables]
     u = parts[0]
     for p in parts[1:]:
@@ -100,7 +101,7 @@ def build_datasets(
                                        lambda t, n=spec.name: path_for(t, n),
                                        staging_root, run_id, as_of, keep_tenant_column)
                 results.update({t: ("success", n, None) for t, n in counts.items()})
-            except Exception as shared_error:  # isolate the failing tenant(s)
+            except Exception:  # isolate the failing tenant(s)
                 for t in ok:
                     try:
                         counts = write_dataset(spec, src.for_tenants([t]), [t],
@@ -108,7 +109,7 @@ def build_datasets(
                                                staging_root, run_id, as_of, keep_tenant_column)
                         results[t] = ("success", counts[t], None)
                     except Exception as e:
-                        results[t] = ("failed", None, _message(e) or _message(shared_error))
+                        results[t] = ("failed", None, error_text(e))
         seconds = time.time() - start
         out = []
         for t in tenants:
@@ -123,12 +124,9 @@ def build_datasets(
     for t in {t for d in datasets for t in d.reads}:
         src.readable(t)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return [r for rows in pool.map(one, datasets) for r in rows]
-
-
-def _message(e: Exception) -> str:
-    text = str(e).strip().splitlines()
-    return text[0][:500] if text else type(e).__name__
+        # each job keeps the caller's job group, so that cancelling the group stops the build
+        running = [pool.submit(inheritable_thread_target(spark)(one), d) for d in datasets]
+        return [r for job in running for r in job.result()]
 
 
 def build_all_tenants(
@@ -241,25 +239,6 @@ def build_and_publish_bucket(
         BUCKET_RESULT_SCHEMA)
 
 
-def recover_snapshots(spark: SparkSession, base: str) -> int:
-    """Restore every snapshot a stopped run left renamed aside; returns how
-    many were restored."""
-    from ourives.sources.snapshots import ASIDE, recover
-    fs = FileSystem(spark)
-    n = 0
-    for t in fs.children(base):
-        if not t.is_dir or t.name.startswith(("_", ".")):
-            continue
-        for e in fs.children(t.path):
-            if e.is_dir and e.name.startswith("_") and ASIDE in e.name:
-                name = e.name[1:].split(ASIDE)[0]
-                target = f"{t.path}/{name}"
-                if not fs.exists(target):
-                    recover(fs, target)
-                    n += 1
-    return n
-
-
 def rerun_after_stop(
     spark: SparkSession,
     src: SourceTables,
@@ -270,9 +249,7 @@ def rerun_after_stop(
 ) -> DataFrame:
     """Restart a stopped all-tenant build with the same parameters.
 
-    Snapshots a stop left renamed aside are restored first; the rebuild then
-    replaces every snapshot whole, so the result equals one uninterrupted
-    run, and running it again changes no snapshot's rows.
+    A stop leaves every snapshot whole, old or new. The rebuild replaces them all, so the
+    result equals one uninterrupted run, and running it again changes no snapshot's rows.
     """
-    recover_snapshots(spark, base)
     return build_all_tenants(spark, src, base, tenants, as_of, run_log)

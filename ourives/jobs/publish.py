@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.jobs.build import BUCKET_RESULT_SCHEMA, bucket_name, default_run_log
-from ourives.jobs.runlog import append_run_log, log_frame
+from ourives.jobs.runlog import append_run_log, error_text, log_frame
 from ourives.sources.fs import FileSystem
-from ourives.sources.snapshots import new_run_id, read_tenant_snapshot, write_tenant_snapshots
-from ourives.sources.storage import content_summary, read_snapshots_with_tenant, snapshot_folders
+from ourives.sources.snapshots import (
+    current_version, new_run_id, read_tenant_snapshot, read_tenant_snapshots,
+    write_tenant_snapshots,
+)
+from ourives.sources.storage import content_summary, snapshot_folders
 
 PUBLISH_SCHEMA = ("tenant string, dataset string, destination string, rows bigint, "
                   "status string, error string")
@@ -43,22 +46,21 @@ def publish_tree(spark: SparkSession, source: str, dest: str, type_: str,
     """Copy each listed tenant's dataset snapshots under ``ai/{tenant}/{type}/``.
 
     One Spark job per dataset copies all listed tenants together; a failed
-    copy is retried per tenant and reported, the rest continue. A tenant
-    folder without snapshots is reported as skipped. Every copy is compared
+    copy is retried per tenant and reported, the rest continue. A listed tenant
+    without snapshots is reported as skipped. Every copy is compared
     with its source by content before it counts as a success.
     """
     fs = FileSystem(spark)
     run_id = run_id or new_run_id()
     built = _built_tenants(fs, source)
-    listed = built if tenants is None else [t for t in tenants if t in built]
-    folders = [(t, d, p) for t, d, p in snapshot_folders(spark, source)
-               if t in listed and fs.has_data_files(p)]
+    listed = built if tenants is None else list(tenants)
+    folders = [(t, d, p) for t, d, p in snapshot_folders(spark, source) if t in listed]
     results: list[dict] = []
     have = {t for t, _, _ in folders}
     for t in listed:
         if t not in have:
             results.append({"tenant": t, "dataset": None, "destination": None, "rows": None,
-                            "status": "skipped", "error": "no snapshots in tenant folder",
+                            "status": "skipped", "error": "tenant has no snapshots",
                             "seconds": 0.0})
     staging = f"{dest.rstrip('/')}/_staging/{run_id}"
 
@@ -92,15 +94,18 @@ def publish_tree(spark: SparkSession, source: str, dest: str, type_: str,
 
 
 def _copy(spark, dataset, part, dest, type_, staging, run_id):
+    fs = FileSystem(spark)
+
     def run(items):
-        df = read_snapshots_with_tenant(spark, items)
+        df = read_tenant_snapshots(spark, items)
         counts = write_tenant_snapshots(df, [t for t, _ in items],
                                         lambda t: tree_path(dest, t, type_, dataset),
                                         staging, run_id)
-        checks = verify_pairs(spark, dataset, [(t, p, tree_path(dest, t, type_, dataset))
-                                               for t, p in items])
-        return {t: (counts[t], "success", None) if checks[t] == "ok"
-                else (counts[t], "failed", f"copy differs from source ({checks[t]})")
+        copies = _summaries(spark, [
+            (t, current_version(fs, tree_path(dest, t, type_, dataset))) for t, _ in items])
+        sources = _summaries(spark, items)
+        return {t: (counts[t], "success", None) if copies[t] == sources[t]
+                else (counts[t], "failed", "copy differs from source")
                 for t, _ in items}
     try:
         return run(part)
@@ -110,37 +115,21 @@ def _copy(spark, dataset, part, dest, type_, staging, run_id):
             try:
                 out.update(run([item]))
             except Exception as e:
-                out[item[0]] = (None, "failed", str(e).strip().splitlines()[0][:500])
+                out[item[0]] = (None, "failed", error_text(e))
         return out
 
 
-def verify_pairs(spark: SparkSession, dataset: str,
-                 pairs: list[tuple[str, str, str]]) -> dict[str, str]:
-    """Compare (tenant, source path, copy path) triples of one dataset by
-    row count and content checksums; returns tenant -> 'ok' or 'mismatch'."""
-    src = read_snapshots_with_tenant(spark, [(t, s) for t, s, _ in pairs])
-    dst = read_snapshots_with_tenant(spark, [(t, d) for t, _, d in pairs])
-    cols = [c for c in src.columns if c != "tenant"]
-    if sorted(cols) != sorted(c for c in dst.columns if c != "tenant"):
-        return {t: "mismatch" for t, _, _ in pairs}
-    a = content_summary(src, cols, ["tenant"]).alias("a")
-    b = content_summary(dst, cols, ["tenant"]).alias("b")
-    res = {r["tenant"]: r for r in a.join(b, "tenant", "full").select(
-        "tenant", F.col("a.rows").alias("ra"), F.col("b.rows").alias("rb"),
-        ((F.col("a._h1") == F.col("b._h1")) & (F.col("a._h2") == F.col("b._h2"))).alias("same")
-    ).collect()}
-    out = {}
-    for t, _, _ in pairs:
-        r = res.get(t)
-        if r is None:  # both empty
-            out[t] = "ok"
-        elif r["ra"] == r["rb"] and r["same"]:
-            out[t] = "ok"
-        elif r["ra"] is None and r["rb"] is None:
-            out[t] = "ok"
-        else:
-            out[t] = "mismatch"
-    return out
+def _summaries(spark: SparkSession, versions: list[tuple[str, str]]) -> dict[str, tuple]:
+    """Tenant -> row count, checksums and columns of its version of a dataset."""
+    if not versions:
+        return {}
+    df = read_tenant_snapshots(spark, versions)
+    cols = sorted(c for c in df.columns if c != "tenant")
+    found = {r["tenant"]: (r["rows"], r["_h1"], r["_h2"], tuple(cols))
+             for r in content_summary(df, cols, ["tenant"]).collect()}
+    if set(found) - {t for t, _ in versions}:
+        raise ValueError("rows of an unknown tenant")
+    return {t: found.get(t, (0, None, None, tuple(cols))) for t, _ in versions}
 
 
 VERIFY_SCHEMA = "tenant string, dataset string, rows_source bigint, rows_dest bigint, status string"
@@ -154,29 +143,17 @@ def verify_publish(spark: SparkSession, source: str, dest: str, type_: str) -> D
     the copy has it). Byte sizes are ignored since rewriting changes them.
     """
     fs = FileSystem(spark)
-    src = {(t, d): p for t, d, p in snapshot_folders(spark, source) if fs.has_data_files(p)}
+    src = {(t, d): p for t, d, p in snapshot_folders(spark, source)}
     dst = {}
     for t in fs.children(f"{dest.rstrip('/')}/ai"):
-        if not t.is_dir or t.name.startswith(("_", ".")):
-            continue
-        for d in fs.children(f"{t.path}/{type_}"):
-            if d.is_dir and not d.name.startswith(("_", ".")) and fs.has_data_files(d.path):
-                dst[(t.name, d.name)] = d.path
+        for d in fs.children(f"{t.path}/{type_}") if t.is_dir else []:
+            version = current_version(fs, d.path) if d.is_dir else None
+            if version:
+                dst[(t.name, d.name)] = version
     rows = []
     for dataset in sorted({d for _, d in set(src) | set(dst)}):
-        s_items = [(t, p) for (t, d), p in src.items() if d == dataset]
-        d_items = [(t, p) for (t, d), p in dst.items() if d == dataset]
-        summaries = {}
-        for side, items in (("s", s_items), ("d", d_items)):
-            if items:
-                df = read_snapshots_with_tenant(spark, items)
-                cols = sorted(c for c in df.columns if c != "tenant")
-                summaries[side] = {r["tenant"]: (r["rows"], r["_h1"], r["_h2"], tuple(cols))
-                                   for r in content_summary(df, cols, ["tenant"]).collect()}
-                for t, _ in items:
-                    summaries[side].setdefault(t, (0, None, None, tuple(cols)))
-            else:
-                summaries[side] = {}
+        summaries = {side: _summaries(spark, [(t, p) for (t, d), p in found.items() if d == dataset])
+                     for side, found in (("s", src), ("d", dst))}
         for t in sorted(set(summaries["s"]) | set(summaries["d"])):
             a, b = summaries["s"].get(t), summaries["d"].get(t)
             if a is None:
@@ -212,7 +189,7 @@ def publish_bucket(spark: SparkSession, base: str, tenant: str, root: str,
                                                 staging, run_id, keep_tenant_column=True)
                 rows.append((bucket, name, counts[tenant], "success", None))
             except Exception as e:
-                rows.append((bucket, name, None, "failed", str(e).strip().splitlines()[0][:500]))
+                rows.append((bucket, name, None, "failed", error_text(e)))
     finally:
         if fs.exists(staging):
             fs.delete_tree(staging)
@@ -225,8 +202,7 @@ def publish_buckets(spark: SparkSession, base: str, tenants: list[str], root: st
     job per dataset for all tenants (same objects as :func:`publish_bucket`)."""
     fs = FileSystem(spark)
     buckets = {t: (buckets or {}).get(t) or bucket_name(t) for t in tenants}
-    folders = [(t, d, p) for t, d, p in snapshot_folders(spark, base)
-               if t in buckets and fs.has_data_files(p)]
+    folders = [(t, d, p) for t, d, p in snapshot_folders(spark, base) if t in buckets]
     run_id = new_run_id()
     staging = f"{root.rstrip('/')}/_staging-{run_id}"
     rows = []
@@ -234,14 +210,14 @@ def publish_buckets(spark: SparkSession, base: str, tenants: list[str], root: st
         for name in sorted({d for _, d, _ in folders}):
             items = [(t, p) for t, d, p in folders if d == name]
             try:
-                df = read_snapshots_with_tenant(spark, items)
+                df = read_tenant_snapshots(spark, items)
                 counts = write_tenant_snapshots(
                     df, [t for t, _ in items],
                     lambda t, n=name: f"{root.rstrip('/')}/{buckets[t]}/{n}.parquet",
                     staging, run_id, keep_tenant_column=True)
                 rows += [(buckets[t], name, counts[t], "success", None) for t, _ in items]
             except Exception as e:
-                msg = str(e).strip().splitlines()[0][:500]
+                msg = error_text(e)
                 rows += [(buckets[t], name, None, "failed", msg) for t, _ in items]
     finally:
         if fs.exists(staging):
@@ -262,19 +238,25 @@ GLOB_SCHEMA = "bucket string, dataset string, rows bigint, status string, error
 def read_snapshots_glob(spark: SparkSession, root: str, buckets: list[str],
                         pattern: str) -> DataFrame:
     """Load every object whose dataset name matches ``pattern`` (shell-style,
-    case-sensitive) in each bucket; a damaged object fails alone."""
+    case-sensitive) in each bucket, all buckets together; a damaged object is
+    narrowed down by halves and fails alone."""
     fs = FileSystem(spark)
-    rows = []
+    found: dict[str, list[tuple[str, str]]] = {}
     for b in buckets:
         for e in fs.children(f"{root.rstrip('/')}/{b}"):
-            if e.name.startswith(("_", ".")) or not e.name.endswith(".parquet"):
-                continue
-            name = e.name[: -len(".parquet")]
-            if not fnmatch.fnmatchcase(name, pattern):
-                continue
-            try:
-                n = spark.read.parquet(e.path).count()
-                rows.append((b, name, n, "loaded", None))
-            except Exception as ex:
-                rows.append((b, name, None, "failed", str(ex).strip().splitlines()[0][:500]))
+            name = e.name.removesuffix(".parquet")
+            if e.is_dir and name != e.name and fnmatch.fnmatchcase(name, pattern):
+                found.setdefault(name, []).append((b, current_version(fs, e.path)))
+
+    def load(name: str, objects: list[tuple[str, str]]) -> list[tuple]:
+        try:  # every column is read: footers alone would hide damaged data
+            return [(b, name, s[0], "loaded", None)
+                    for b, s in _summaries(spark, objects).items()]
+        except Exception as e:
+            if len(objects) == 1:
+                return [(objects[0][0], name, None, "failed", error_text(e))]
+            half = len(objects) // 2
+            return load(name, objects[:half]) + load(name, objects[half:])
+
+    rows = [r for name, objects in sorted(found.items()) for r in load(name, objects)]
     return spark.createDataFrame(rows, GLOB_SCHEMA)

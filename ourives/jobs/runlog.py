@@ -21,6 +21,11 @@ RUN_LOG_SCHEMA = StructType([
 ])
 
 
+def error_text(e: Exception) -> str:
+    """The whole message of an error, or its kind where it has none."""
+    return str(e).strip() or type(e).__name__
+
+
 def log_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """Run-log rows (metrics only, a handful per tenant) as a DataFrame."""
     names = RUN_LOG_SCHEMA.fieldNames()

@@ -23,7 +23,9 @@ def running_total(df: DataFrame, group: list[str], order: str, weight: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group, order).withColumn("_pid", F.spark_partition_id())
+    # range limits come from a sample: keep one division for both uses below
+    ranged = (df.repartitionByRange(n, *group, order).withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
     upto = Window.unboundedPreceding, Window.currentRow
     local = ranged.withColumn(
         "_run", F.sum(weight).over(Window.partitionBy("_pid", *group).orderBy(order)

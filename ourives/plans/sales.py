@@ -63,11 +63,11 @@ def sales_measures():
     """Per-group sums. Four amounts round each line to 3 places first."""
     return [
         F.sum("qtds").alias("_qtd_raw"),
-        F.sum(to_decimal("totas", 10, 3)).alias("Total_Liq"),
-        F.sum(to_decimal("valrats", 10, 3)).alias("Desconto"),
+        F.sum(F.round("totas", 3)).cast("decimal(20,3)").alias("Total_Liq"),
+        F.sum(F.round("valrats", 3)).cast("decimal(20,3)").alias("Desconto"),
         F.sum(F.col("valdescs") - F.col("valrats")).alias("Desconto_validado"),
-        F.sum(to_decimal("custos", 10, 3)).alias("Custo"),
-        F.sum(to_decimal("totbrts", 10, 3)).alias("Total_Bruto"),
+        F.sum(F.round("custos", 3)).cast("decimal(20,3)").alias("Custo"),
+        F.sum(F.round("totbrts", 3)).cast("decimal(20,3)").alias("Total_Bruto"),
     ]
 
 

@@ -40,16 +40,13 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """Folder for job state shared by all executors.
-
-    Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory); falls back to the SQL warehouse directory, which is a shared
-    location on a cluster as well.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """Folder for job state shared by all executors: the cluster's ``spark.checkpoint.dir``, or
+    the context's checkpoint directory. Only a local session, whose tasks all run on this
+    machine, may do without and then uses the SQL warehouse directory."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir")
         spark.sparkContext.setCheckpointDir(d.rstrip("/") + "/_checkpoints")
     return d.rstrip("/")

@@ -66,11 +66,6 @@ class FileSystem:
                              int(st.getLen())))
         return out
 
-    def has_data_files(self, uri: str) -> bool:
-        """True when the folder holds a visible file (not ``_`` or ``.``)."""
-        return any(not e.is_dir and not e.name.startswith(("_", "."))
-                   for e in self.children(uri))
-
     def write_text(self, uri: str, text: str) -> None:
         out = self._fs(uri).create(self._path(uri), True)
         try:

@@ -1,20 +1,14 @@
-"""Per-tenant dataset snapshots that are replaced atomically.
-
-A snapshot is a Parquet folder holding one tenant's rows of one dataset,
-without the ``tenant`` column (the folder names it). All tenants of a
-dataset are written by one Spark job, partitioned by tenant, into a hidden
-staging folder (``_staging``: names starting with ``_`` are invisible to
-Spark readers). Each tenant's folder is then swapped into place:
-
-1. the current snapshot, if any, is renamed aside;
-2. the staged folder is renamed to the snapshot path;
-3. the folder renamed aside is deleted.
-
-Renames of folders are atomic on HDFS and local file systems, so a reader
-sees either the whole previous or the whole new snapshot, never a partial
-write. If a run stops between steps 1 and 2, :func:`recover` (called at the
-start of every write) renames the previous snapshot back. A failed build
-never reaches the swap, so the previous snapshot stays.
+"""Per-tenant dataset snapshots that are replaced in one step.
+
+A snapshot is a folder of versions, ``{path}/v000000001-{id}/part-*.parquet``; the version with
+the greatest name is the snapshot. All tenants of a dataset are written by one Spark job,
+partitioned by tenant, into a hidden staging folder. Each tenant's part then becomes a new version
+by one folder rename. A reader therefore finds the whole previous or the whole new
+version at any moment, also after a stop, and reading changes nothing in storage.
+
+Earlier versions stay, so running readers finish on what they began with. Versions this
+application made are deleted once two newer ones exist; leave older ones to the storage's expiry
+rules. Object stores without atomic folder renames need a committer that provides them.
 """
 
 from __future__ import annotations
@@ -30,50 +24,37 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ourives.sources.fs import FileSystem
 
-ASIDE = ".replaced-"
+VERSION = r"/(v\d{9}-[0-9a-f]{32})/[^/]+$"  # a data file's version, within its path
 SWAP_THREADS = 16
+_made: dict[str, list[str]] = {}  # versions this application added, by snapshot, oldest first
 
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def _aside(path: str, run_id: str) -> str:
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    return f"{parent}/_{name}{ASIDE}{run_id}"
-
-
-def recover(fs: FileSystem, path: str) -> None:
-    """Restore a snapshot left renamed aside by a stopped swap."""
-    if fs.exists(path):
-        return
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    for e in fs.children(parent):
-        if e.is_dir and e.name.startswith(f"_{name}{ASIDE}"):
-            fs.rename(e.path, path)
-            return
-
-
-def swap_in(fs: FileSystem, staged: str, path: str, run_id: str) -> None:
-    """Replace ``path`` by the folder ``staged`` (see the module notes)."""
-    recover(fs, path)
-    parent = path.rstrip("/").rsplit("/", 1)[0]
-    fs.mkdirs(parent)
-    aside = None
-    if fs.exists(path):
-        aside = _aside(path, run_id)
-        if not fs.rename(path, aside):
-            raise OSError(f"could not move {path} aside")
-    if not fs.rename(staged, path):
-        if aside:
-            fs.rename(aside, path)
-        raise OSError(f"could not move {staged} to {path}")
-    if aside:
-        fs.delete_tree(aside)
+def current_version(fs: FileSystem, path: str) -> str | None:
+    """The folder of the snapshot's newest version, or None without one."""
+    versions = [e.name for e in fs.children(path) if e.is_dir and e.name.startswith("v")]
+    return f"{path.rstrip('/')}/{max(versions)}" if versions else None
+
+
+def add_version(fs: FileSystem, staged: str, path: str) -> None:
+    """Make the folder ``staged`` the newest version of the snapshot ``path``."""
+    newest = current_version(fs, path)
+    number = int(newest.rsplit("/v", 1)[1][:9]) + 1 if newest else 1
+    fs.mkdirs(path)
+    version = f"{path.rstrip('/')}/v{number:09d}-{uuid.uuid4().hex}"
+    if not fs.rename(staged, version):
+        raise OSError(f"could not move {staged} to {version}")
+    made = _made.setdefault(path, [])
+    made.append(version)
+    while len(made) > 2:
+        fs.delete_tree(made.pop(0))
 
 
 def write_empty(spark: SparkSession, schema: StructType, path: str) -> None:
-    """A snapshot with no rows but the full schema."""
+    """A folder with no rows but the full schema."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
@@ -87,7 +68,7 @@ def write_tenant_snapshots(
     drop: list[str] | None = None,
     keep_tenant_column: bool = False,
 ) -> dict[str, int]:
-    """Write one snapshot per listed tenant and swap each into place.
+    """Write a new snapshot version for each listed tenant.
 
     ``df`` carries ``tenant``; rows of unlisted tenants are ignored. With
     ``sort`` (column names, ``-name`` for descending) the rows are
@@ -104,6 +85,8 @@ def write_tenant_snapshots(
     if sort:
         data = data.orderBy("tenant", *[F.col(c[1:]).desc() if c.startswith("-") else F.col(c)
                                         for c in sort])
+    else:  # few files for small tenants, several tasks for large ones
+        data = data.hint("rebalance", "tenant")
     out_cols = [c for c in data.columns if c not in (drop or [])]
     written = data.select(*out_cols)
     if keep_tenant_column:
@@ -111,16 +94,15 @@ def write_tenant_snapshots(
         part_col = "_tenant"
     else:
         part_col = "tenant"
-    written.write.mode("errorifexists").partitionBy(part_col).parquet(staging)
-
-    file_schema = StructType([f for f in written.schema.fields if f.name != part_col])
-    read_schema = StructType(list(file_schema.fields) + [StructField(part_col, StringType())])
-    counts = {r[0]: r[1] for r in
-              spark.read.schema(read_schema).parquet(staging)
-              .groupBy(part_col).count().collect()}
-    staged_dirs = {unquote(e.name.split("=", 1)[1]): e.path
-                   for e in fs.children(staging) if e.is_dir and "=" in e.name}
     try:
+        written.write.mode("errorifexists").partitionBy(part_col).parquet(staging)
+        file_schema = StructType([f for f in written.schema.fields if f.name != part_col])
+        read_schema = StructType(list(file_schema.fields) + [StructField(part_col, StringType())])
+        counts = {r[0]: r[1] for r in
+                  spark.read.schema(read_schema).parquet(staging)
+                  .groupBy(part_col).count().collect()}
+        staged_dirs = {unquote(e.name.split("=", 1)[1]): e.path
+                       for e in fs.children(staging) if e.is_dir and "=" in e.name}
         empty = [t for t in tenants if t not in staged_dirs]
         if empty:
             template = f"{staging}/_empty"
@@ -128,9 +110,9 @@ def write_tenant_snapshots(
             for i, t in enumerate(empty):
                 staged_dirs[t] = f"{staging}/_empty_{i}"
                 fs.copy_tree(template, staged_dirs[t])
-        # folder swaps are metadata calls; run them side by side
+        # renames are metadata calls; run them side by side
         with ThreadPoolExecutor(max_workers=SWAP_THREADS) as pool:
-            list(pool.map(lambda t: swap_in(fs, staged_dirs[t], path_for(t), run_id), tenants))
+            list(pool.map(lambda t: add_version(fs, staged_dirs[t], path_for(t)), tenants))
     finally:
         fs.delete_tree(staging)
     return {t: int(counts.get(t, 0)) for t in tenants}
@@ -138,11 +120,19 @@ def write_tenant_snapshots(
 
 def read_tenant_snapshot(spark: SparkSession, path: str, tenant: str | None = None) -> DataFrame:
     """Read one snapshot, optionally adding its tenant as a string column."""
-    fs = FileSystem(spark)
-    recover(fs, path)
-    if not fs.exists(path):
+    version = current_version(FileSystem(spark), path)
+    if version is None:
         raise FileNotFoundError(path)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(version)
     if tenant is not None and "tenant" not in df.columns:
         df = df.select(F.lit(tenant).cast("string").alias("tenant"), *df.columns)
     return df
+
+
+def read_tenant_snapshots(spark: SparkSession, versions: list[tuple[str, str]]) -> DataFrame:
+    """Read snapshot versions (tenant, version folder) of one dataset as one table with a
+    ``tenant`` column. Version names are unique, so they tell whose file a row is from."""
+    df = spark.read.parquet(*[v for _, v in versions])
+    owner = F.create_map(*[F.lit(x) for t, v in versions for x in (v.rsplit("/", 1)[1], t)])
+    version = F.regexp_extract(F.col("_metadata.file_path"), VERSION, 1)
+    return df.select(owner[version].alias("tenant"), *[c for c in df.columns if c != "tenant"])

@@ -8,13 +8,11 @@ reading data columns.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ourives.sources.fs import FileSystem
+from ourives.sources.snapshots import VERSION, current_version
 
 LISTING_SCHEMA = "path string, bytes bigint"
 
@@ -48,9 +46,9 @@ def _has_any_file(fs: FileSystem, folder: str) -> bool:
 
 
 def snapshot_folders(spark: SparkSession, base: str) -> list[tuple[str, str, str]]:
-    """(tenant, dataset, path) of every ``{base}/{tenant}/{dataset}`` folder.
+    """(tenant, dataset, newest version's folder) of every ``{base}/{tenant}/{dataset}``.
 
-    Lists two directory levels only (tenants x datasets entries)."""
+    Lists folders only (tenants x datasets entries)."""
     fs = FileSystem(spark)
     out = []
     for t in fs.children(base):
@@ -58,53 +56,41 @@ def snapshot_folders(spark: SparkSession, base: str) -> list[tuple[str, str, str
             continue
         for d in fs.children(t.path):
             if d.is_dir and not d.name.startswith(("_", ".")):
-                out.append((t.name, d.name, d.path))
+                version = current_version(fs, d.path)
+                if version:
+                    out.append((t.name, d.name, version))
     return out
 
 
-def _tenant_dataset_of(path_col: Column, base_uri: str) -> tuple[Column, Column]:
-    rel = F.substring(path_col, len(base_uri) + 2, 1 << 20)
-    return (F.url_decode(F.split(rel, "/").getItem(0)),
-            F.url_decode(F.split(rel, "/").getItem(1)))
-
-
 def dataset_manifest(spark: SparkSession, base: str,
                      fields: dict[str, str] | None = None) -> DataFrame:
     """One row per tenant and dataset folder: data files, bytes, rows, columns
     of the written schema, format and the caller's fields."""
-    fs = FileSystem(spark)
-    base_uri = fs.qualify(base).rstrip("/")
     folders = snapshot_folders(spark, base)
     if not folders:
         return spark.createDataFrame(
             [], "tenant string, dataset string, files bigint, bytes bigint, rows bigint, "
                 "cols int, format string, fields map<string,string>")
-    listing = file_listing(spark, base, "*.parquet")
-    tenant, dataset = _tenant_dataset_of(F.col("path"), base_uri)
-    files = (listing.select(tenant.alias("tenant"), dataset.alias("dataset"), "path", "bytes")
-             .groupBy("tenant", "dataset")
+    one_of = {d: p for _, d, p in folders}
+    width = {d: len(spark.read.parquet(p).columns) for d, p in one_of.items()}
+    known = spark.createDataFrame(
+        [(p.rsplit("/", 1)[1], t, d, width[d]) for t, d, p in folders],
+        "version string, tenant string, dataset string, cols int")
+    files = (file_listing(spark, base, "*.parquet")
+             .groupBy(F.regexp_extract("path", VERSION, 1).alias("version"))
              .agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes")))
-    # row counts per file from the footers; no data column is read
-    paths = [p for _, _, p in folders if fs.has_data_files(p)]
-    counts = (spark.read.option("mergeSchema", "false").parquet(*paths)
-              .select(F.col("_metadata.file_path").alias("_fp"))
-              .select(*[c.alias(n) for c, n in zip(_tenant_dataset_of(F.col("_fp"), base_uri),
-                                                   ("tenant", "dataset"))])
-              .groupBy("tenant", "dataset").agg(F.count(F.lit(1)).alias("rows")))
-    cols_by_dataset = {}
-    for _, d, p in folders:
-        if d not in cols_by_dataset and fs.has_data_files(p):
-            cols_by_dataset[d] = len(spark.read.parquet(p).columns)
-    cols = spark.createDataFrame(list(cols_by_dataset.items()), "dataset string, cols int")
+    # row counts come from the footers; no data column is read
+    counts = (spark.read.option("mergeSchema", "false").parquet(*[p for _, _, p in folders])
+              .groupBy(F.regexp_extract("_metadata.file_path", VERSION, 1).alias("version"))
+              .agg(F.count(F.lit(1)).alias("rows")))
     field_map = F.create_map(*[x for k, v in sorted((fields or {}).items())
                                for x in (F.lit(k), F.lit(v))]) if fields else \
         F.create_map().cast("map<string,string>")
-    out = (files.join(counts, ["tenant", "dataset"], "left").join(cols, "dataset", "left"))
-    return out.select("tenant", "dataset", F.col("files").cast("bigint"),
-                      F.col("bytes").cast("bigint"),
-                      F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-                      F.col("cols").cast("int"), F.lit("parquet").alias("format"),
-                      field_map.alias("fields"))
+    out = known.join(files, "version", "left").join(counts, "version", "left")
+    return out.select("tenant", "dataset",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                        for c in ("files", "bytes", "rows")],
+                      "cols", F.lit("parquet").alias("format"), field_map.alias("fields"))
 
 
 def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
@@ -127,14 +113,3 @@ def content_summary(df: DataFrame, columns: list[str], keys: list[str]) -> DataF
                                         for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(38,0)")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
                                  F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
-
-
-def read_snapshots_with_tenant(spark: SparkSession, folders: list[tuple[str, str]]) -> DataFrame:
-    """Read several tenant snapshots of one dataset as one DataFrame with a
-    ``tenant`` column taken from each file's folder."""
-    fs = FileSystem(spark)
-    by_path = {fs.qualify(p).rstrip("/"): t for t, p in folders}
-    df = spark.read.parquet(*by_path.keys())
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1)
-    mapping = F.create_map(*[x for p, t in by_path.items() for x in (F.lit(p), F.lit(t))])
-    return df.select(mapping[folder].alias("tenant"), *df.columns)

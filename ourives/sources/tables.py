@@ -19,17 +19,18 @@ from ourives.sources.schemas import SOURCE_SCHEMAS
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Project a raw table onto its declared schema (names and types).
 
-    Missing columns become NULL of the declared type; casts follow ANSI rules,
+    A missing column is an error; casts follow ANSI rules,
     so a value that doesn't fit fails the read instead of silently changing.
     """
     schema = SOURCE_SCHEMAS[table]
     have = {c.lower(): c for c in df.columns}
+    lacking = [n for n in schema.fieldNames() if n.lower() not in have]
+    if lacking:
+        raise ValueError(f"source table {table} lacks column(s) {', '.join(lacking)}")
     cols = []
     for f in schema.fields:
-        src = have.get(f.name.lower())
-        if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif df.schema[src].dataType == f.dataType:
+        src = have[f.name.lower()]
+        if df.schema[src].dataType == f.dataType:
             cols.append(F.col(src).alias(f.name))
         else:
             cols.append(F.col(src).cast(f.dataType).alias(f.name))
@@ -52,7 +53,7 @@ class SourceTables:
                  missing: Mapping[str, set[str]] | None = None):
         self.spark = spark
         self._loader = loader
-        self._cache: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = {}
         # tenant -> tables that tenant's source lacks (e.g. from a catalog check
         # of per-tenant databases); tables that cannot be read at all are
         # missing for every tenant
@@ -61,14 +62,14 @@ class SourceTables:
     def readable(self, name: str) -> bool:
         """Whether the table can be resolved (its files or database table exist)."""
         try:
-            self.table(name).schema
+            self.raw(name).schema
             return True
         except Exception:
             return False
 
     def missing_for(self, tenant: str, tables) -> list[str]:
         """Tables among ``tables`` that the tenant's source lacks."""
-        return [t for t in tables if t in self.missing.get(tenant, set()) or not self.readable(t)]
+        return [t for t in tables if not self.readable(t) or t in self.missing.get(tenant, set())]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> SourceTables:
@@ -81,28 +82,26 @@ class SourceTables:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> SourceTables:
         return cls(spark, lambda t: frames[t])
 
+    def raw(self, name: str) -> DataFrame:
+        """The table as its source has it."""
+        if name not in self._raw:
+            self._raw[name] = self._loader(name)
+        return self._raw[name]
+
     def table(self, name: str) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = conform(self._loader(name), name)
-        return self._cache[name]
+        return conform(self.raw(name), name)
 
     __getitem__ = table
 
+    def _derived(self, loader: Callable[[str], DataFrame]) -> SourceTables:
+        other = SourceTables(self.spark, loader)
+        other.missing = self.missing  # one record: loading a table may add to it
+        return other
+
     def with_override(self, name: str, df: DataFrame) -> SourceTables:
         """A copy where one table is replaced, e.g. by a stream or a batch."""
-        other = SourceTables(self.spark, self._loader, self.missing)
-        other._cache = dict(self._cache)
-        other._cache[name] = conform(df, name)
-        return other
+        return self._derived(lambda t: df if t == name else self.raw(t))
 
     def for_tenants(self, tenants: list[str]) -> SourceTables:
         """A view restricted to some tenants (pushed down to the scans)."""
-        other = SourceTables(self.spark, self._loader, self.missing)
-        other._cache = {}
-        parent = self
-
-        def load(t: str) -> DataFrame:
-            return parent.table(t).where(F.col("tenant").isin(list(tenants)))
-
-        other._loader = load
-        return other
+        return self._derived(lambda t: self.raw(t).where(F.col("tenant").isin(list(tenants))))

@@ -4,18 +4,20 @@ Sources are folders where new Parquet files land (any order, any batch
 split); other tables are static. Each micro-batch is handled in
 ``foreachBatch`` and merged into stored tables with
 :mod:`ourives.streaming.table_merge`: the streaming checkpoint records which
-files were consumed and every partition records the batch ids merged into
-it, so a restart after a stop neither loses nor double counts rows.
+files were consumed and every table the newest batch merged into it, so a restart after a stop neither loses nor double counts rows.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ourives.operators import latest_per_key
 from ourives.plans.sales_analytics import daily_store_sales
+from ourives.sources.fs import FileSystem
 from ourives.sources.schemas import SOURCE_SCHEMAS
 from ourives.sources.tables import SourceTables, conform
 from ourives.streaming import sales_table
@@ -36,6 +38,12 @@ def landing_stream(spark: SparkSession, landing: str, table: str,
     return reader.parquet(landing)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave the stream when its checkpoint began. Batch numbers start anew with
+    every checkpoint, so they only count together with it."""
+    return json.loads(FileSystem(spark).read_text(f"{checkpoint}/metadata"))["id"]
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool):
     writer = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
               .foreachBatch(handler))
@@ -57,7 +65,7 @@ def stream_sales_snapshot(spark: SparkSession, src: SourceTables, landing: str,
     """Merge streamed movement lines into the stored sales table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         sales_table.merge_lines(spark, src, table, conform(batch, "movement_lines"),
-                                f"sales:{batch_id}", period)
+                                _stream_id(spark, checkpoint), batch_id, period)
 
     return _run(landing_stream(spark, landing, "movement_lines", max_files_per_trigger),
                 handle, checkpoint, "sales_snapshot", available_now)
@@ -93,10 +101,11 @@ def stream_daily_store_sales(spark: SparkSession, src: SourceTables, landing: st
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = conform(batch, "movement_lines")
-        tag = f"daily:{batch_id}"
+        stream = _stream_id(spark, checkpoint)
         # the batch's sales increments feed both steps; keep them for the batch
         inc = sales_table.sales_increments(src, lines, period).persist()
-        sales_table.merge_lines(spark, src, sales_state, lines, tag, period, increments=inc)
+        sales_table.merge_lines(spark, src, sales_state, lines, stream, batch_id, period,
+                                increments=inc)
         days = inc.select("tenant", "period", "Empresa", "Data").distinct()
         schema = sales_table.table_schema(spark, src)
         state = read_table(spark, sales_state, schema).join(
@@ -110,7 +119,7 @@ def stream_daily_store_sales(spark: SparkSession, src: SourceTables, landing: st
         fresh = fresh.withColumn("period", F.date_format("Data", sales_table.PERIOD_FORMATS[period]))
         try:
             merge_partitions(spark, table, _daily_schema(spark, src), ["tenant", "period"], fresh,
-                             _replace_by_key(["tenant", "Empresa", "Data"]), tag=tag)
+                             _replace_by_key(["tenant", "Empresa", "Data"]), stream, batch_id)
         finally:
             inc.unpersist()
 
@@ -151,7 +160,7 @@ def stream_latest_fx_rates(spark: SparkSession, landing: str, table: str, checkp
         quotes = conform(batch, "fx_quotes")
         change = latest_per_key(quotes, "cmoes", "datas", "valos")
         merge_partitions(spark, table, FX_SCHEMA, ["tenant"], change, _newest_by_tenant,
-                         tag=f"fx:{batch_id}")
+                         _stream_id(spark, checkpoint), batch_id)
 
     return _run(landing_stream(spark, landing, "fx_quotes", max_files_per_trigger),
                 handle, checkpoint, "latest_fx_rates", available_now)

@@ -71,17 +71,16 @@ def _add(old: DataFrame, change: DataFrame) -> DataFrame:
 
 
 def merge_lines(spark: SparkSession, src: SourceTables, table: str, lines: DataFrame,
-                batch_id: str, period: str = "month",
+                stream: str, batch: int = 0, period: str = "month",
                 increments: DataFrame | None = None) -> list[tuple]:
     """Fold a batch of movement lines into the stored sales table.
 
-    A batch id already merged into a month is skipped for that month, so
-    merging the same batch twice changes nothing. Returns the (tenant,
+    Merging the same batch of a stream twice changes nothing. Returns the (tenant,
     period) partitions rewritten.
     """
     inc = sales_increments(src, lines, period) if increments is None else increments
     schema = table_schema(spark, src)
-    return merge_partitions(spark, table, schema, PARTITIONS, inc, _add, tag=str(batch_id))
+    return merge_partitions(spark, table, schema, PARTITIONS, inc, _add, stream, batch)
 
 
 def read_sales_table(spark: SparkSession, table: str, src: SourceTables | None = None,
@@ -96,7 +95,7 @@ def write_full(spark: SparkSession, src: SourceTables, table: str, lines: DataFr
                batch_id: str = "initial", period: str = "month") -> list[tuple]:
     """Load a table from scratch (a merge into an empty table)."""
     return merge_lines(spark, src, table, src["movement_lines"] if lines is None else lines,
-                       batch_id, period)
+                       batch_id, period=period)
 
 
 def sales_incremental_merge(spark: SparkSession, src: SourceTables, table: str,
@@ -104,5 +103,5 @@ def sales_incremental_merge(spark: SparkSession, src: SourceTables, table: str,
                             period: str = "month") -> DataFrame:
     """Merge a later batch of movement lines into a stored sales table and
     return the table's rows. A batch id merged before is skipped."""
-    merge_lines(spark, src, table, batch_lines, batch_id, period)
+    merge_lines(spark, src, table, batch_lines, batch_id, period=period)
     return read_sales_table(spark, table, src)

@@ -1,52 +1,66 @@
-"""Partition-level merges into a Parquet table folder.
-
-A table is ``{table}/{col1}={v1}/{col2}={v2}/part-*.parquet``. A merge
-computes the new content of every partition a change touches from the old
-content and the change, writes all of them to a hidden staging folder, then
-swaps each partition folder in (atomic folder renames). A partition carries
-an ``_applied`` file listing the batch tags merged into it (tags applied
-when the table was created are listed once in the table's own ``_applied``);
-a partition that already lists the tag is left alone, which makes every
-merge idempotent even if a previous attempt stopped halfway through its
-swaps. The first merge creates the whole table with one folder rename.
+"""Merges of arriving batches into a stored, partitioned Parquet table.
+
+A merge writes the new content of every partition the batch touches as a new version,
+``{table}/{col1}={v1}/{col2}={v2}/_version={id}/part-*.parquet``, and then commits with one small
+file, ``{table}/_commits/{number}.json``. It names the valid version of every partition and the
+highest batch number of every stream merged so far. Readers go by the newest commit, so
+a merge shows as a whole or not at all, and a batch that is already in changes nothing. A
+table has one writer at a time.
+
+Versions that no longer count are deleted one commit later if this application made them; leave
+others to the storage's expiry rules.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ourives.jobs.stage import partition_dir
 from ourives.sources.fs import FileSystem
-from ourives.sources.snapshots import swap_in, write_empty
 
-APPLIED = "_applied"
-# partition folders are checked and swapped side by side (metadata calls only)
-THREADS = 16
+# characters Spark escapes in partition folder names (as %XX)
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+THREADS = 16  # folders looked up side by side
+_made: dict[str, set[str]] = {}  # partition versions this application wrote, by table
+
 
+def _folder(cols: list[str], values) -> str:
+    def text(v) -> str:
+        v = v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else str(v)
+        return "".join(f"%{ord(c):02X}" if c in _ESCAPED or ord(c) < 0x20 else c for c in v)
 
-def _value_text(v) -> str:
-    if isinstance(v, (dt.date, dt.datetime)):
-        return v.isoformat()
-    return str(v)
+    return "/".join(f"{c}={text(v)}" for c, v in zip(cols, values))
 
 
-def partition_path(table: str, cols: list[str], values) -> str:
-    parts = [f"{c}={partition_dir(_value_text(v))}" for c, v in zip(cols, values)]
-    return "/".join([table.rstrip("/")] + parts)
+def _last_commit(fs: FileSystem, table: str) -> tuple[int, dict]:
+    """Number and content of the newest commit: ``partitions`` (folder -> version) and
+    ``streams`` (name -> highest batch number)."""
+    names = [e.name for e in fs.children(f"{table}/_commits") if e.name.endswith(".json")]
+    if not names:
+        return 0, {"partitions": {}, "streams": {}}
+    return int(max(names)[:12]), json.loads(fs.read_text(f"{table}/_commits/{max(names)}"))
 
 
-def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The table's rows (empty with ``schema`` when it does not exist yet)."""
-    fs = FileSystem(spark)
-    if not fs.exists(table):
+def read_table(spark: SparkSession, table: str, schema: StructType,
+               folders: list[str] | None = None) -> DataFrame:
+    """The table's rows (empty with ``schema`` when it does not exist yet), or those of
+    some partition folders."""
+    table = table.rstrip("/")
+    partitions = _last_commit(FileSystem(spark), table)[1]["partitions"]
+    paths = [f"{table}/{p}/_version={v}" for p, v in partitions.items()
+             if folders is None or p in folders]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table)
+    stored = StructType([*schema.fields, StructField("_version", StringType())])
+    return (spark.read.schema(stored).option("basePath", table).parquet(*paths)
+            .select(*schema.fieldNames()))
 
 
 def merge_partitions(
@@ -56,93 +70,42 @@ def merge_partitions(
     partition_cols: list[str],
     changes: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    tag: str | None = None,
-    files_per_partition: int = 1,
+    stream: str,
+    batch: int = 0,
 ) -> list[tuple]:
     """Merge ``changes`` into ``table``; returns the partitions rewritten.
 
-    ``combine(old_rows, change_rows)`` gives the new rows of the touched
-    partitions (both inputs restricted to them, columns as ``schema``).
-    Rows are shuffled on the partition columns before the write so each
-    partition gets ``files_per_partition`` files instead of one per task;
-    raise it when single partitions grow large.
+    ``combine(old_rows, change_rows)`` gives the new rows of the touched partitions
+    (columns as ``schema``). ``stream`` names where batches come from and ``batch`` counts
+    them; a batch up to the highest merged one is skipped. Large partitions are written by
+    several tasks.
     """
-    fs = FileSystem(spark)
-    if not fs.exists(table):
-        return _create(spark, fs, table, schema, partition_cols, changes, combine, tag,
-                       files_per_partition)
-    root_tags = _tags(fs, f"{table.rstrip('/')}/{APPLIED}")
-    if tag is not None and tag in root_tags:
+    fs, table = FileSystem(spark), table.rstrip("/")
+    number, last = _last_commit(fs, table)
+    if batch <= last["streams"].get(stream, -1):
         return []
-    touched = [tuple(r) for r in changes.select(*partition_cols).distinct().collect()]
-
-    def pending(v) -> bool:
-        return tag is None or tag not in _tags(fs, f"{partition_path(table, partition_cols, v)}/{APPLIED}")
-
+    touched = {_folder(partition_cols, r): tuple(r)
+               for r in changes.select(*partition_cols).distinct().collect()}
+    new = combine(read_table(spark, table, schema, list(touched)), changes)
+    version = uuid.uuid4().hex
+    if touched:
+        (new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+         .hint("rebalance", *partition_cols).withColumn("_version", F.lit(version))
+         .write.mode("append").partitionBy(*partition_cols, "_version").parquet(table))
     with ThreadPoolExecutor(max_workers=THREADS) as pool:
-        todo = [v for v, p in zip(touched, pool.map(pending, touched)) if p]
-    if not todo:
-        return []
-    keys = spark.createDataFrame(todo, StructType([schema[c] for c in partition_cols]))
-    old = read_table(spark, table, schema).join(F.broadcast(keys), partition_cols, "left_semi")
-    change = changes.join(F.broadcast(keys), partition_cols, "left_semi")
-    new = _spread(_conform(combine(old, change), schema), partition_cols, files_per_partition)
-    staging = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    data_cols = [f for f in schema.fields if f.name not in partition_cols]
-    try:
-        new.write.partitionBy(*partition_cols).parquet(staging)
-        missing = [v for v in todo if not fs.exists(partition_path(staging, partition_cols, v))]
-        if missing:
-            template = f"{staging}/_empty"
-            write_empty(spark, StructType(data_cols), template)
-            for v in missing:
-                fs.copy_tree(template, partition_path(staging, partition_cols, v))
-
-        def apply(vals) -> None:
-            staged = partition_path(staging, partition_cols, vals)
-            target = partition_path(table, partition_cols, vals)
-            tags = _tags(fs, f"{target}/{APPLIED}")
-            if tag is not None:
-                tags.append(tag)
-            fs.write_text(f"{staged}/{APPLIED}", "\n".join(tags))
-            swap_in(fs, staged, target, uuid.uuid4().hex[:8])
-
-        with ThreadPoolExecutor(max_workers=THREADS) as pool:
-            list(pool.map(apply, todo))
-    finally:
-        if fs.exists(staging):
-            fs.delete_tree(staging)
-    return todo
-
-
-def _tags(fs: FileSystem, marker: str) -> list[str]:
-    return fs.read_text(marker).splitlines() if fs.exists(marker) else []
-
-
-def _create(spark, fs, table, schema, partition_cols, changes, combine, tag, files_per_partition):
-    empty = spark.createDataFrame([], schema)
-    new = _spread(_conform(combine(empty, changes), schema), partition_cols, files_per_partition)
-    parent, name = table.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/_{name}-creating-{uuid.uuid4().hex[:12]}"
-    fs.mkdirs(parent)
-    try:
-        new.write.partitionBy(*partition_cols).parquet(staging)
-        fs.write_text(f"{staging}/{APPLIED}", tag or "")
-        if not fs.rename(staging, table):
-            raise OSError(f"could not create {table}")
-    finally:
-        if fs.exists(staging):
-            fs.delete_tree(staging)
-    return [tuple(r) for r in spark.read.schema(schema).parquet(table)
-            .select(*partition_cols).distinct().collect()]
-
-
-def _conform(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _spread(df: DataFrame, partition_cols: list[str], files: int) -> DataFrame:
-    if files <= 1:
-        return df.repartition(*partition_cols)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files))
-    return df.repartition(*partition_cols, salt)
+        filled = pool.map(lambda p: fs.exists(f"{table}/{p}/_version={version}"), touched)
+        partitions = last["partitions"] | {p: version if f else None for p, f in zip(touched, filled)}
+    partitions = {p: v for p, v in partitions.items() if v}
+    text = json.dumps({"partitions": partitions, "streams": last["streams"] | {stream: batch}})
+    fs.mkdirs(f"{table}/_commits")
+    written = f"{table}/_commits/.{version}"
+    fs.write_text(written, text)
+    if not fs.rename(written, f"{table}/_commits/{number + 1:012d}.json"):
+        raise OSError(f"could not commit to {table}")
+    made = _made.setdefault(table, set())
+    valid = {f"{table}/{p}/_version={v}" for c in (last["partitions"], partitions) for p, v in c.items()}
+    for old in made - valid:
+        fs.delete_tree(old)
+    made &= valid
+    made |= {f"{table}/{p}/_version={version}" for p in touched if partitions.get(p) == version}
+    return list(touched.values())

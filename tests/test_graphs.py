@@ -142,3 +142,15 @@ def test_running_total_spread_over_ranges(spark):
             acc += n
             want[(g, v)] = (acc, total)
     assert got == want
+
+
+def test_running_total_with_a_further_column_and_no_shared_shuffles(spark):
+    from ourives.operators.cumulative import running_total
+    n = 300_000
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(n).selectExpr("id % 3 AS g", "id AS v", "1L AS n", "repeat('x', 20) AS more")
+        got = running_total(df, ["g"], "v", "n", 16)
+        assert got.where("_upto = floor(v / 3) + 1 AND _total = 100000").count() == n
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

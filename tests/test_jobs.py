@@ -2,6 +2,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from rows import tables
 
 from ourives.jobs import build as b
 from ourives.jobs import publish as p
@@ -9,6 +10,7 @@ from ourives.jobs.registry import DATASETS
 from ourives.jobs.runlog import read_run_log, run_summary
 from ourives.plans.sales import build_sales
 from ourives.sources.fs import FileSystem
+from ourives.sources.snapshots import current_version, read_tenant_snapshot
 from ourives.sources.storage import dataset_manifest, file_listing
 from ourives.sources.tables import SourceTables
 
@@ -45,7 +47,7 @@ def test_snapshots_equal_the_plan_per_tenant(spark, built):
     assert {r.tenant: r["count"] for r in plan if r["count"]} == {
         t: n for t, n in expected.items() if n}
     t = sorted(expected)[0]
-    snap = spark.read.parquet(f"{base}/{t}/sales")
+    snap = read_tenant_snapshot(spark, f"{base}/{t}/sales")
     assert "tenant" not in snap.columns
     assert snap.count() == expected[t]
     # rows are stored newest first
@@ -65,7 +67,7 @@ def test_empty_result_replaces_old_snapshot(spark, built, tmp_path):
     by = {r.dataset: r for r in log}
     # the stores dataset reads only the stores table, which the tenant now lacks
     assert by["stores"].status == "failed"
-    assert spark.read.parquet(f"{work}/{t}/stores").count() > 0  # previous snapshot kept
+    assert read_tenant_snapshot(spark, f"{work}/{t}/stores").count() > 0  # previous snapshot kept
     assert by["customers"].status == "success"
 
 
@@ -79,7 +81,7 @@ def test_empty_result_is_written_with_full_schema(spark, built, tmp_path):
     log = b.build_all_tenants(spark, src.with_override("movement_lines", lines), work, [t])
     r = [x for x in log.collect() if x.dataset == "sales"][0]
     assert (r.status, r.rows) == ("success", 0)
-    snap = spark.read.parquet(f"{work}/{t}/sales")
+    snap = read_tenant_snapshot(spark, f"{work}/{t}/sales")
     assert snap.count() == 0 and len(snap.columns) == 23
 
 
@@ -95,13 +97,12 @@ def test_rerun_is_idempotent_and_recovers(spark, built, tmp_path):
     t = sorted(r.tenant for r in log.collect())[0]
     work = str(tmp_path)
     b.build_all_tenants(spark, src, work, [t])
-    before = sorted(map(repr, spark.read.parquet(f"{work}/{t}/sales").collect()))
-    # a stop between the two renames of a swap leaves the snapshot aside
-    fs = FileSystem(spark)
-    fs.rename(f"{work}/{t}/sales", f"{work}/{t}/_sales.replaced-stopped")
-    assert b.recover_snapshots(spark, work) == 1
+    before = sorted(map(repr, read_tenant_snapshot(spark, f"{work}/{t}/sales").collect()))
+    # a reader that began before the rebuild finishes on the version it began with
+    reading = read_tenant_snapshot(spark, f"{work}/{t}/sales")
     b.rerun_after_stop(spark, src, work, [t])
-    assert sorted(map(repr, spark.read.parquet(f"{work}/{t}/sales").collect())) == before
+    assert sorted(map(repr, read_tenant_snapshot(spark, f"{work}/{t}/sales").collect())) == before
+    assert sorted(map(repr, reading.collect())) == before
 
 
 def test_publish_tree_verify_and_summary(spark, built, tmp_path):
@@ -114,12 +115,13 @@ def test_publish_tree_verify_and_summary(spark, built, tmp_path):
     v = p.verify_publish(spark, base, dest, "forecast").collect()
     assert {r.status for r in v} == {"ok"}
     # alter one copy: drop a row of the sales copy of tenant t
-    copy = spark.read.parquet(f"{dest}/ai/{t}/forecast/sales")
+    stored = current_version(FileSystem(spark), f"{dest}/ai/{t}/forecast/sales")
+    copy = spark.read.parquet(stored)
     n = copy.count()
     altered = str(tmp_path / "altered")
     copy.limit(max(n - 1, 0)).write.parquet(altered)
-    FileSystem(spark).delete_tree(f"{dest}/ai/{t}/forecast/sales")
-    FileSystem(spark).rename(altered, f"{dest}/ai/{t}/forecast/sales")
+    FileSystem(spark).delete_tree(stored)
+    FileSystem(spark).rename(altered, stored)
     FileSystem(spark).delete_tree(f"{dest}/ai/{t}/forecast/stores")
     v = {(r.tenant, r.dataset): r.status for r in p.verify_publish(spark, base, dest, "forecast").collect()}
     assert v[(t, "sales")] == "mismatch"
@@ -139,13 +141,13 @@ def test_buckets_round_trip_and_glob(spark, built, tmp_path):
         assert all(x.status == "success" for x in r) and len(r) == 8
     bk = b.bucket_name(tenants[0])
     back = p.read_snapshot(spark, root, bk, "sales")
-    snap = spark.read.parquet(f"{base}/{tenants[0]}/sales")
+    snap = read_tenant_snapshot(spark, f"{base}/{tenants[0]}/sales")
     assert back.count() == snap.count()
     assert back.schema["tenant"].dataType.simpleString() == "string"
     with pytest.raises(FileNotFoundError):
         p.read_snapshot(spark, root, bk, "nothing")
     # damage one object: made-up bytes that are not Parquet
-    target = f"{root}/{bk}/stores.parquet"
+    target = current_version(FileSystem(spark), f"{root}/{bk}/stores.parquet")
     for f in os.listdir(target):
         if f.endswith(".parquet"):
             with open(os.path.join(target, f), "wb") as fh:
@@ -185,3 +187,20 @@ def test_multi_tenant_bucket_publish_equals_single(spark, built, tmp_path):
             a = sorted(map(repr, p.read_snapshot(spark, one, bk, d).collect()))
             c = sorted(map(repr, p.read_snapshot(spark, many, bk, d).collect()))
             assert a == c
+
+
+def test_unusual_tenant_names_and_missing_tables(spark, tmp_path):
+    # made-up tenants whose names look like encoded text
+    names = ["loja 1", "a+b", "x%41"]
+    src = tables(spark, stores=[dict(tenant=t, cemps="01", razas=t) for t in names])
+    base, dest = str(tmp_path / "s"), str(tmp_path / "d")
+    b.build_all_tenants(spark, src, base, names)
+    assert {(r.tenant, r.rows) for r in dataset_manifest(spark, base).where("dataset = 'stores'").collect()} == {
+        (t, 1) for t in names}
+    copied = p.publish_tree(spark, base, dest, "t", [*names, "never built"])
+    assert {(r.tenant, r.rows, r.status) for r in copied.where("dataset = 'stores' OR dataset IS NULL").collect()} == {
+        *((t, 1, "success") for t in names), ("never built", None, "skipped")}
+    src.missing["a+b"] = {"stores"}
+    result = {r.dataset: r for r in b.build_and_publish_bucket(
+        spark, src, "a+b", str(tmp_path / "b"), allow=["a+b"]).collect()}
+    assert result["stores"].status == "failed" and result["customers"].status == "success"

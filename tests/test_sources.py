@@ -5,7 +5,7 @@ from compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from ourives.jobs.sql_folder import sql_folder_datasets
-from ourives.jobs.stage import stage_source_tables
+from ourives.jobs.stage import read_quarantine, read_staged, stage_source_tables
 from ourives.plans.period import sales_for_period, sales_for_period_query
 from ourives.plans.reference_sql import reference_sql
 from ourives.plans.sales import build_sales
@@ -52,13 +52,13 @@ def test_stage_counts_and_quarantine(spark, data_dir, tmp_path):
     assert res[(None, "stores")].rows_rejected == 1
     assert sum(r.rows_rejected for k, r in res.items() if k[1] == "major_groups") > 0
     assert sum(r.rows_rejected for k, r in res.items() if k[1] == "fx_quotes") == 0
-    n_staged = spark.read.parquet(f"{out}/staged/fx_quotes").count()
+    n_staged = read_staged(spark, out, "fx_quotes").count()
     assert n_staged == spark.read.parquet(f"{folder}/fx_quotes.parquet").count()
-    q = spark.read.parquet(f"{out}/quarantine/major_groups").collect()
+    q = read_quarantine(spark, out, "major_groups").collect()
     assert q and all("relgers" in r.reason for r in q)
     # a rerun replaces, never appends
     stage_source_tables(spark, raw, out, ["fx_quotes"])
-    assert spark.read.parquet(f"{out}/staged/fx_quotes").count() == n_staged
+    assert read_staged(spark, out, "fx_quotes").count() == n_staged
 
 
 def test_jdbc_round_trip_on_embedded_derby(spark, data_dir):

@@ -1,0 +1,35 @@
+from pyspark.sql.types import StructType
+
+from ourives.streaming.table_merge import merge_partitions, read_table
+
+SCHEMA = StructType().add("k", "string").add("n", "long")
+
+
+def test_batches_count_once_for_each_stream(spark, tmp_path):
+    table = str(tmp_path / "t")
+
+    def merge(rows, stream, batch):
+        changes = spark.createDataFrame(rows, SCHEMA)
+        return merge_partitions(spark, table, SCHEMA, ["k"], changes, lambda old, new: old.unionByName(new),
+                                stream, batch)
+
+    assert merge([("a=1", 1), ("b", 2)], "first", 0)
+    assert merge([("b", 3)], "second", 0) == [("b",)]
+    assert merge([("b", 3)], "second", 0) == []
+    assert merge([("b", 4)], "first", 1)
+    assert sorted(map(tuple, read_table(spark, table, SCHEMA).select("k", "n").collect())) == [
+        ("a=1", 1), ("b", 2), ("b", 3), ("b", 4)]
+
+
+def test_a_failed_merge_leaves_the_table_as_before(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([("a", 1)], SCHEMA)
+    merge_partitions(spark, table, SCHEMA, ["k"], rows, lambda old, new: new, "s", 0)
+    try:
+        merge_partitions(spark, table, SCHEMA, ["k"], rows,
+                         lambda old, new: new.selectExpr("k", "raise_error('stopped') AS n"), "s", 1)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the merge should have failed")
+    assert read_table(spark, table, SCHEMA).count() == 1
