@@ -1,9 +1,8 @@
 """Targets next to the sales achieved in their period.
 
 Targets cover date ranges, so this is a range join. Sales are first reduced
-to one row per tenant, store, seller and day; each target then joins only the
-days of its own store (and seller) and keeps those inside its period. The
-work per target is bounded by the days in the data, not by the sales rows.
+to one row per tenant, store, seller and day. A target stands once for each month of its period
+and joins only the days of that month, so the work grows with the days inside periods.
 """
 
 from __future__ import annotations
@@ -19,10 +18,13 @@ from ourives.sources.tables import SourceTables
 
 def _attain(targets: DataFrame, daily: DataFrame, keys: list[str], amount: str,
             out_cols: list[str]) -> DataFrame:
-    j = targets.join(daily, ["tenant", *[f"_k{k}" for k in keys]], "left")
-    in_period = F.col("_day").between(F.col("Data_Inicio"), F.col("Data_Fim"))
-    g = j.groupBy(*targets.columns).agg(
-        F.sum(F.when(in_period, F.col("_net"))).alias("_sum"))
+    months = F.when(F.col("Data_Inicio") <= F.col("Data_Fim"), F.expr(
+        "sequence(trunc(Data_Inicio, 'MM'), trunc(Data_Fim, 'MM'), INTERVAL 1 MONTH)"))
+    t = targets.withColumn("_month", F.explode_outer(months)).alias("t")
+    d = daily.withColumn("_month", F.trunc("_day", "MM")).alias("d")
+    same = [F.col(f"t.{k}") == F.col(f"d.{k}") for k in ("tenant", "_month", *[f"_k{k}" for k in keys])]
+    j = t.join(d, [*same, F.col("_day").between(F.col("Data_Inicio"), F.col("Data_Fim"))], "left")
+    g = j.groupBy(*[F.col(f"t.{c}") for c in targets.columns]).agg(F.sum("_net").alias("_sum"))
     net = F.coalesce(F.col("_sum"), F.lit(0).cast("decimal(30,3)")).cast("decimal(30,3)")
     return g.select(*out_cols, net.alias("net"),
                     F.when(F.col(amount) != 0,

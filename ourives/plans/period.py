@@ -17,7 +17,8 @@ from ourives.sources.tables import SourceTables
 
 PERIOD_SQL = """
 SELECT * FROM IDENTIFIER(:view)
-WHERE array_contains(:tenants, tenant) AND Data BETWEEN :date_from AND :date_to
+WHERE tenant IN ({tenants}) AND IDENTIFIER(:day) >= :date_from
+  AND IDENTIFIER(:day) < date_add(:date_to, 1)
 """
 
 
@@ -26,17 +27,17 @@ def _date(d: dt.date | str) -> dt.date:
 
 
 def sales_for_period(spark: SparkSession, sales: DataFrame, tenants: list[str],
-                     date_from: dt.date | str, date_to: dt.date | str) -> DataFrame:
+                     date_from: dt.date | str, date_to: dt.date | str,
+                     day: str = "Data") -> DataFrame:
+    """The rows of ``sales`` whose ``day`` is in the period. Movement lines can be narrowed the
+    same way by their ``datas``, before the sales are built from them."""
     if not tenants:
         return sales.where(F.lit(False))
     view = f"sales_period_{uuid.uuid4().hex[:12]}"
     sales.createOrReplaceTempView(view)
-    return spark.sql(PERIOD_SQL, args={
-        "view": view,
-        "tenants": F.array(*[F.lit(str(t)) for t in tenants]),
-        "date_from": _date(date_from),
-        "date_to": _date(date_to),
-    })
+    values = {f"tenant{i}": str(t) for i, t in enumerate(tenants)}
+    return spark.sql(PERIOD_SQL.format(tenants=", ".join(f":{n}" for n in values)), args={
+        "view": view, "day": day, "date_from": _date(date_from), "date_to": _date(date_to), **values})
 
 
 # The ready-made run reports the 2024 calendar year for every tenant.
@@ -47,4 +48,5 @@ def sales_for_period_query(spark: SparkSession, folder: str) -> DataFrame:
     src = SourceTables.from_folder(spark, folder)
     tenants = sorted(r[0] for r in src["movement_lines"].select("tenant").distinct().collect()
                      if r[0] is not None)
-    return sales_for_period(spark, build_sales(src), tenants, *DEFAULT_PERIOD)
+    lines = sales_for_period(spark, src["movement_lines"], tenants, *DEFAULT_PERIOD, day="datas")
+    return build_sales(src, lines=lines)

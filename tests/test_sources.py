@@ -4,12 +4,13 @@ import pytest
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
-from ourives.jobs.sql_folder import sql_folder_datasets
+from ourives.jobs.sql_folder import build_sql_folder
 from ourives.jobs.stage import read_quarantine, read_staged, stage_source_tables
 from ourives.plans.period import sales_for_period, sales_for_period_query
 from ourives.plans.reference_sql import reference_sql
 from ourives.plans.sales import build_sales
 from ourives.sources import jdbc
+from ourives.sources.snapshots import read_tenant_snapshot
 from ourives.sources.tables import SourceTables
 
 
@@ -84,10 +85,22 @@ def test_jdbc_round_trip_on_embedded_derby(spark, data_dir):
     assert part.count() == src["stores"].where(F.col("tenant") == tenants[0]).count()
 
 
-def test_sql_file_becomes_a_dataset(spark, data_dir, tmp_path):
+def test_sql_files_become_snapshots_of_every_tenant(spark, data_dir, tmp_path):
     (tmp_path / "stores_per_class.sql").write_text(
-        "SELECT tenant, rtrim(class) AS class, count(*) AS n FROM stores GROUP BY tenant, rtrim(class)")
-    src = SourceTables.from_folder(spark, f"{data_dir}/sf0.001")
-    out = sql_folder_datasets(spark, src, str(tmp_path))
-    assert list(out) == ["stores_per_class"]
-    assert out["stores_per_class"].agg(F.sum("n")).first()[0] == src["stores"].count()
+        "SELECT rtrim(class) AS class, count(*) AS n FROM stores GROUP BY rtrim(class)")
+    (tmp_path / "nothing.sql").write_text("SELECT cemps FROM stores WHERE cemps = 'no such store'")
+    (tmp_path / "broken.sql").write_text("SELECT * FROM no_such_table")
+    src = SourceTables.from_frames(spark, {"stores": spark.read.parquet(f"{data_dir}/sf0.001/stores.parquet")})
+    per_tenant = {r.tenant: r["count"] for r in src["stores"].groupBy("tenant").count().collect()}
+    base = str(tmp_path / "out")
+    log = build_sql_folder(spark, src, str(tmp_path), base, sorted(per_tenant)[:3]).collect()
+    assert len(log) == 9
+    for r in log:
+        assert r.status == ("failed" if r.dataset == "broken" else "success")
+        assert (r.error is not None and "no_such_table" in r.error) == (r.dataset == "broken")
+        if r.dataset == "nothing":
+            assert (r.rows, r.cols) == (0, 1)
+            assert read_tenant_snapshot(spark, f"{base}/{r.tenant}/nothing").columns == ["cemps"]
+        if r.dataset == "stores_per_class":
+            found = read_tenant_snapshot(spark, f"{base}/{r.tenant}/stores_per_class")
+            assert found.agg(F.sum("n")).first()[0] == per_tenant[r.tenant]
