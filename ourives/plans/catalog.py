@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ourives.functions import flag_label, key, strip_marker, to_date, to_decimal, trim_text
 from ourives.operators import code_list, key_join
@@ -94,8 +95,11 @@ def build_product_catalog(src: SourceTables) -> DataFrame:
     p = p.join(policy_limits(src), ["tenant", "_kp"], "left")
     sold = sold_products(src).select("tenant", "_kp", F.lit(True).alias("_sold"))
     p = p.join(sold, ["tenant", "_kp"], "left")
+    # one row per distinct product, descriptions and rate, whatever its cost
+    texts = [f.name for f in p.schema if isinstance(f.dataType, StringType)]
+    p = p.drop("custofs").withColumns({c: trim_text(c) for c in texts}).distinct()
     one = F.lit(1).cast("decimal(10,4)")
-    out = p.select(
+    return p.select(
         "tenant",
         trim_text("colecoes").alias("Cod_Modelo"),
         strip_marker("_col", COLLECTION_MARKERS).alias("Colecao"),
@@ -133,8 +137,6 @@ def build_product_catalog(src: SourceTables) -> DataFrame:
         trim_text("cclass").alias("Classificacao"),
         trim_text("linhas").alias("Linha"),
     )
-    # identical rows (a lookup code spelled twice with one description) collapse
-    return out.distinct()
 
 
 def product_catalog_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,9 @@ WITH reported AS (
 ), stock_limit AS (
     SELECT tenant, upper(rtrim(cpros)) AS product, min(coalesce(qmins, 0)) AS least, max(qideal) AS ideal FROM stock_policies GROUP BY ALL
 )
-SELECT DISTINCT p.tenant, rtrim(p.colecoes) AS Cod_Modelo,
+-- products that differ only in columns shown as a label or a date stay apart
+SELECT * EXCLUDE (encoms, situas, dtincs, collection_label) FROM (
+SELECT DISTINCT p.encoms, p.situas, p.dtincs, collection.label AS collection_label, p.tenant, rtrim(p.colecoes) AS Cod_Modelo,
     regexp_replace(collection.label, CASE WHEN collection.label ILIKE '%COLECAO %' THEN 'COLECAO ' ELSE 'COLEÇÃO ' END, '', 'gi') AS Colecao,
     rtrim(p.cgrus) AS Cod_Gr, grp.label AS Desc_Gr, rtrim(p.sgrus) AS Cod_Subgr, subgroup.label AS Desc_Subgr,
     rtrim(p.cpros) AS Cod_Prod, rtrim(p.dpros) AS Desc_Produto, p.markupa::DECIMAL(18,4) AS Markup, rtrim(p.moecusfs) AS Moeda,
@@ -40,3 +42,4 @@ LEFT JOIN described subgroup ON (subgroup.tenant, subgroup.list_name, subgroup.c
 LEFT JOIN described color ON (color.tenant, color.list_name, color.code) = (p.tenant, 'color', p.codes.color)
 LEFT JOIN described sublevel ON (sublevel.tenant, sublevel.list_name, sublevel.code) = (p.tenant, 'sublevel', p.codes.sublevel)
 LEFT JOIN described purpose ON (purpose.tenant, purpose.list_name, purpose.code) = (p.tenant, 'purpose', p.codes.purpose)
+)
