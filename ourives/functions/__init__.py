@@ -8,13 +8,13 @@ therefore goes through :func:`key`, and every text output through
 
 from ourives.functions.text import (
     key, trim_text, number_to_text, normalize_email, strip_marker, concat_id,
-    null_default, flag_label,
+    flag_label,
 )
 from ourives.functions.dates import to_date, calendar_years, month_label
-from ourives.functions.numeric import to_integer, to_decimal, convert_currency
+from ourives.functions.numeric import to_integer, to_decimal
 
 __all__ = [
     "key", "trim_text", "number_to_text", "normalize_email", "strip_marker",
-    "concat_id", "null_default", "flag_label", "to_date", "calendar_years",
-    "month_label", "to_integer", "to_decimal", "convert_currency",
+    "concat_id", "flag_label", "to_date", "calendar_years",
+    "month_label", "to_integer", "to_decimal",
 ]

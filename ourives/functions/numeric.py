@@ -17,12 +17,3 @@ def to_integer(c: ColumnOrName, kind: str = "int") -> Column:
 def to_decimal(c: ColumnOrName, precision: int, scale: int) -> Column:
     """Round half away from zero to ``decimal(precision, scale)``."""
     return _col(c).cast(DecimalType(precision, scale))
-
-
-def convert_currency(amount: ColumnOrName, rate: ColumnOrName) -> Column:
-    """``amount * rate``, or ``amount * 1`` when there is no rate.
-
-    The 1 takes the rate's own type so the product keeps its exact scale.
-    """
-    r = _col(rate)
-    return _col(amount) * F.coalesce(r, F.lit(1).cast("decimal(10,4)"))

@@ -56,12 +56,6 @@ def concat_id(code: ColumnOrName, day: ColumnOrName) -> Column:
                        F.date_format(_col(day), "yyyy-MM-dd"))
 
 
-def null_default(c: ColumnOrName, default) -> Column:
-    """``c`` or, when NULL, the default (a constant or another column)."""
-    d = default if isinstance(default, Column) else F.lit(default)
-    return F.coalesce(_col(c), d)
-
-
 def flag_label(c: ColumnOrName, value, yes: str, no: str) -> Column:
     """``yes`` when ``c`` equals ``value``; ``no`` otherwise, NULL included."""
     return F.when(_col(c) == F.lit(value), F.lit(yes)).otherwise(F.lit(no))

@@ -64,12 +64,6 @@ def build_and_publish_bucket_query(spark: SparkSession, folder: str) -> DataFram
                                                f"{work_folder(spark, 'bucket')}/buckets")
 
 
-def rerun_after_stop_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Builds, then restarts the build as after a stop."""
-    src, work, base, _ = _built(spark, folder, "rerun")
-    return build_jobs.rerun_after_stop(spark, src, base)
-
-
 def publish_tree_query(spark: SparkSession, folder: str) -> DataFrame:
     _, work, base, _ = _built(spark, folder, "publish-tree")
     return publish_jobs.publish_tree(spark, base, f"{work}/published", PUBLISH_TYPE)

@@ -53,8 +53,3 @@ def reference_sql_plain(name: str) -> str:
 
 def _strip(text: str) -> str:
     return "\n".join(l for l in text.splitlines() if not l.lstrip().startswith("--")).strip().rstrip(";")
-
-
-def available() -> list[str]:
-    """Names of all reference statements."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))

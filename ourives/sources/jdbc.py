@@ -113,11 +113,3 @@ def tenant_databases(spark: SparkSession, urls: Mapping[str, str],
     src = SourceTables(spark, load, missing)
     src.missing = missing
     return src
-
-
-def parameterized_query(spark: SparkSession, text: str, params: Mapping[str, object] | None = None,
-                        views: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Run Spark SQL with named parameters (``:name``) bound, not spliced."""
-    for name, df in (views or {}).items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(params or {}))

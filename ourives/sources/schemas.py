@@ -70,15 +70,3 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 }
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
-
-# Names of the code lists held in code_lists, with the source column each codes.
-CODE_LISTS = {
-    "sales_event": "operations.codevents",
-    "stock_group": "stock_balances.grupos",
-    "color": "products.codcors",
-    "product_group": "products.cgrus",
-    "subgroup": "products.cgrus + products.sgrus",
-    "collection": "products.colecoes",
-    "sublevel": "products.codscols",
-    "purpose": "products.codfinp",
-}
