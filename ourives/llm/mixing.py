@@ -1,16 +1,16 @@
-"""Mix sources to target weights, in blocks of equal size.
-
-Every source's documents form a ring of words in a seeded order, cut into shards.
-The mix is a number of equal blocks; they are dealt to the sources one by one, each to
-the source with the highest quotient weight / (2 * blocks + 1) (Sainte-Lague), and each
-source's blocks to its shards in the same way. A shard then takes that many neighbouring
-blocks from its ring, starting at a seeded one: all but two of its documents are taken
-whole, the same number of times or once more.
+"""Mix sources to target weights, to the word.
+
+Every source's documents are dealt to shards, as many as the source needs, and form a ring
+of words in a seeded order in each. The words of the mix are dealt to the sources one by one,
+each to the source with the highest quotient weight / (2 * words + 1) (Sainte-Lague), and each
+source's words to its shards in the same way. A shard then takes that many neighbouring
+words from its ring, starting at a seeded one: all but two of its documents are taken
+whole, the same number of times or once more. So a small source meets its target as
+closely as a large one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -20,33 +20,32 @@ from pyspark.sql import functions as F
 
 from ourives.llm.storage import materialize
 
-BLOCKS = 1 << 20  # blocks in the mix, at most
 SHARDS = 1 << 12  # shards of a source, at most
 SHARD_DOCS = 512
 
 
-def apportion(weights: np.ndarray, blocks: int, most: np.ndarray | None = None) -> np.ndarray:
-    """Blocks per weight when each next block goes to the highest quotient
-    weight / (2 * own blocks + 1); on ties to the first. None gets over ``most``.
+def apportion(weights: np.ndarray, words: int, most: np.ndarray | None = None) -> np.ndarray:
+    """Words per weight when each next word goes to the highest quotient
+    weight / (2 * own words + 1); on ties to the first. None gets over ``most``.
 
     The result equals rounding all weights by one common divisor, so the divisor
-    is narrowed down first and only the last few blocks are dealt singly.
+    is narrowed down first and only the last few words are dealt singly.
     """
     weights = np.asarray(weights, float)
-    most = np.full(len(weights), blocks) if most is None else np.asarray(most, np.int64)
-    blocks = int(min(blocks, most[weights > 0].sum()))
+    most = np.full(len(weights), words) if most is None else np.asarray(most, np.int64)
+    words = int(min(words, most[weights > 0].sum()))
     low, high = 0.0, 1.0
 
     def given(rate: float) -> np.ndarray:
         return np.minimum(most, np.floor(weights * rate + 0.5)).astype(np.int64)
 
-    while blocks and given(high).sum() < blocks:
+    while words and given(high).sum() < words:
         high *= 2
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if given(middle).sum() <= blocks else (low, middle)
-    quotas = given(low) if blocks else np.zeros(len(weights), np.int64)
-    while quotas.sum() < blocks:
+        low, high = (middle, high) if given(middle).sum() <= words else (low, middle)
+    quotas = given(low) if words else np.zeros(len(weights), np.int64)
+    while quotas.sum() < words:
         quotas[np.argmax(np.where(quotas < most, weights / (2 * quotas + 1), -1))] += 1
     return quotas
 
@@ -69,10 +68,8 @@ def capped_targets(sizes: np.ndarray, weights: np.ndarray, repeats: int) -> np.n
 
 def _shard_quotas(cells: pd.DataFrame) -> pd.DataFrame:
     cells = cells.sort_values("shard", ignore_index=True)
-    block = int(cells["block"].iloc[0])
-    most = -(-cells["most"] // block)
-    cells["quota"] = apportion(cells["shard_size"].to_numpy(), int(cells["blocks"].iloc[0]), most.to_numpy())
-    return cells[["source", "shard", "shard_size", "source_size", "target", "quota", "block"]]
+    cells["quota"] = apportion(cells["shard_size"].to_numpy(), int(cells["words"].iloc[0]), cells["most"].to_numpy())
+    return cells[["source", "shard", "shard_size", "source_size", "target", "quota"]]
 
 
 def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], repeats: int = 3, seed: int = 0) -> DataFrame:
@@ -98,31 +95,29 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], rep
     totals.sort(key=lambda r: (r.source is None, r.source))
     sizes = np.array([r["size"] for r in totals], np.int64)
     targets = capped_targets(sizes, np.array(weights([r.source for r in totals]), float), repeats)
-    block = max(16, -(-int(sizes.sum()) // BLOCKS))
-    quotas = apportion(targets, round(targets.sum() / block), -(-repeats * sizes // block))
-    shards = min(SHARDS, 1 << math.ceil(math.log2(max(1, sum(r.docs for r in totals) / SHARD_DOCS))))
+    quotas = apportion(targets, round(targets.sum()), repeats * sizes)
 
     spark = docs.sparkSession
     kind = sized.schema["source"].dataType.simpleString()
     plan = spark.createDataFrame(
-        [(r.source, int(s), float(t), int(q), block) for r, s, t, q in zip(totals, sizes, targets, quotas)],
-        f"source {kind}, source_size long, target double, blocks long, block long")
-    sized = sized.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
+        [(r.source, int(s), float(t), int(q), min(SHARDS, -(-r.docs // SHARD_DOCS))) for r, s, t, q in zip(totals, sizes, targets, quotas)],
+        f"source {kind}, source_size long, target double, words long, shards long")
+    sized = sized.alias("d").join(F.broadcast(plan).alias("p"), F.expr("d.source <=> p.source")).selectExpr(
+        "d.*", "CAST(pmod(order, shards) AS int) AS shard")
     cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     cells = cells.alias("c").join(F.broadcast(plan).alias("p"), F.expr("c.source <=> p.source")).selectExpr(
-        "c.source", "shard", "shard_size", "source_size", "target", "blocks", "block", f"shard_size * {repeats} AS most")
+        "c.source", "shard", "shard_size", "source_size", "target", "words", f"shard_size * {repeats} AS most")
     cells = materialize(cells.groupBy("source").applyInPandas(
-        _shard_quotas, f"source {kind}, shard int, shard_size long, source_size long, target double, quota long, block long"))
+        _shard_quotas, f"source {kind}, shard int, shard_size long, source_size long, target double, quota long"))
 
     ring = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("at", F.coalesce(F.sum("size").over(ring), F.lit(0)))
-    words = f"least(quota * block, {repeats} * shard_size)"
     return (
         placed.alias("d").join(cells.alias("c"), F.expr("d.source <=> c.source AND d.shard = c.shard"))
         .selectExpr("doc_id", "size", "source_size", "target", "at", "shard_size",
-                    f"CASE WHEN shard_size > 0 THEN {words} DIV shard_size ELSE 0 END AS rounds",
-                    f"CASE WHEN shard_size > 0 THEN {words} % shard_size ELSE 0 END AS run",
-                    f"CASE WHEN shard_size > 0 THEN pmod(xxhash64({seed}, d.source, d.shard), greatest(1, shard_size DIV block)) * block ELSE 0 END AS begin")
+                    "CASE WHEN shard_size > 0 THEN quota DIV shard_size ELSE 0 END AS rounds",
+                    "CASE WHEN shard_size > 0 THEN quota % shard_size ELSE 0 END AS run",
+                    f"CASE WHEN shard_size > 0 THEN pmod(xxhash64({seed}, d.source, d.shard), shard_size) ELSE 0 END AS begin")
         # the run covers [begin, begin + run) of the ring, which may pass its end
         .selectExpr("*", "greatest(0, least(at + size, begin + run) - greatest(at, begin)) AS ahead",
                     "greatest(0, least(at + size, begin + run - shard_size) - at) AS wrapped")

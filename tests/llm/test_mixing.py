@@ -46,10 +46,20 @@ def test_mix_meets_targets_and_is_repeatable(spark):
         seen[source[r.doc_id]] = r.target, r.source_size
     for name, (target, size) in seen.items():
         assert target <= 3 * size + 1e-6
-        assert abs(taken[name] - target) <= 16, name
+        assert abs(taken[name] - target) <= 1, name
     assert abs(sum(t for t, _ in seen.values()) - sum(s for _, s in seen.values())) < 1e-6
 
 
+def test_small_sources_beside_a_very_large_one(spark):
+    large = spark.range(8_000).selectExpr("id AS doc_id", "'large' AS source", "repeat('a ', 5000) AS text", "1 AS size")
+    small = spark.range(300).selectExpr("-id - 1 AS doc_id", "'small' AS source", "repeat('b ', 10) AS text", "1 AS size")
+    tiny = spark.range(50).selectExpr("-id - 1000 AS doc_id", "concat('tiny', id) AS source", "'gold ring' AS text", "1 AS size")
+    plan = mix(large.union(small).union(tiny), lambda names: [1.0 if n == "large" else 5.0 for n in names])
+    out = plan.where("doc_id < 0").collect()
+    assert len(out) == 350 and all(r.taken == 3 * r["size"] for r in out)
+    assert plan.selectExpr("sum(taken) AS taken", "sum(size) AS size").where("taken = size").count() == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, 1)], [(1, "a", "gold ring", 1)] * 3])
 def test_odd_rows(spark, rows):
     out = mix(spark.createDataFrame(rows, SCHEMA), lambda names: [1.0] * len(names)).collect()
