@@ -1,74 +1,124 @@
-"""Find licence notices in documents, also slightly altered ones.
+"""Find licence texts and notices in documents, also slightly altered ones.
 
-Notices and overlapping windows of each text, as long as a notice, are sets of five-word
-shingles. A window whose MinHash values agree with a notice's in any band is a candidate;
-whether it holds the notice is then counted exactly. Texts that share no shingle with
-any notice can't hold one and get no windows.
+Texts of common licences, and the notices that files usually carry, are in the folder
+``licenses``. They and the documents are sets of five-word shingles; every stretch of a document
+as long as a template, with room for added words, is compared with it exactly. Texts that lack
+so many of a template's shingles that they can't hold it are left out first.
+
+Short statements such as "Released under the MIT License" are too short for that. They are found
+by the licence's name soon after the word "under", however the rest is worded.
 """
 
 from __future__ import annotations
 
-import math
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ourives.llm.storage import materialize
+
 WORDS = 5
 
-# Short notices by which a work states its licence.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-}
+
+def _names() -> dict[str, str]:
+    """How statements name each licence, as regular expressions."""
+    version = r"\W*(?:\(\w+\)\W*)?(?:licen[sc]e\W+)?(?:version\W*|v\W*)?{}(?![.]?\d)"
+    two, three = version.format(r"2(?:\.0)?"), version.format(r"3(?:\.0)?")
+    public = r"general\W+public\W+licen[sc]e"
+    lesser = rf"(?:(?:lesser|library)\W+{public}|lgpl)"
+    names = {
+        "AGPL-3.0": rf"(?:affero\W+{public}|agpl){three}",
+        "Apache-2.0": rf"apache(?:\W+software)?{two}",
+        "BSD-2-Clause": r"(?:bsd\W+2|(?:2|two)\W+clause\W+bsd|simplified\W+bsd)\b",
+        "BSD-3-Clause": r"(?:bsd\W+3|(?:3|three)\W+clause\W+bsd|(?:new|modified|revised)\W+bsd)\b",
+        "BSL-1.0": r"(?:boost\W+software\W+licen[sc]e|bsl\W+1\.0)\b",
+        "CC0-1.0": r"(?:cc0|creative\W+commons\W+zero)\b",
+        "GPL-2.0": rf"(?<!(?:lesser|library|affero)\W{{1,3}})(?:{public}|gpl){two}",
+        "GPL-3.0": rf"(?<!(?:lesser|library|affero)\W{{1,3}})(?:{public}|gpl){three}",
+        "ISC": r"isc\W+licen[sc]e\b",
+        "LGPL-2.1": lesser + version.format(r"2\.1"),
+        "LGPL-3.0": lesser + three,
+        "MIT": r"(?:(?:mit|expat)\W+licen[sc]e|(?<=:\s{0,3})mit)\b",
+        "MPL-1.1": r"(?:mozilla\W+public|mpl)" + version.format(r"1\.1"),
+        "MPL-2.0": rf"(?:mozilla\W+public|mpl){two}",
+        "Unlicense": r"unlicen[sc]e\b",
+    }
+    terms = {"NC": r"\W+(?:nc|non\W?commercial)", "SA": r"\W+(?:sa|share\W?alike)", "ND": r"\W+(?:nd|no\W?deriv\w*)"}
+    for kind in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND"):
+        more = "".join(terms[t] for t in kind.split("-")[1:])
+        for number in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            names[f"CC-BY{kind}-{number}"] = rf"(?:cc|creative\W+commons)\W+(?:by|attribution){more}" + version.format(number.replace(".", r"\."))
+    return names
+
+
+NAMES = _names()
+_ANY = "(?:" + "|".join(NAMES.values()) + ")"
+STATEMENT = (r"(?i)\b(?:under|identifier|licen[sc]e\s{0,3}:)[^\w.;]*+(?:\w++[^\w.;]++){0,6}?" + _ANY
+             + r"(?:\W+(?:and|or)\W+(?:the\W+)?" + _ANY + ")*")
 
 
-def bands_for(similarity: float, chance: float = 0.999) -> int:
-    """Bands of one value each with which sets of this similarity meet with at least this chance."""
-    return math.ceil(math.log(1 - chance) / math.log(1 - similarity))
+def templates() -> list[tuple[str, str]]:
+    """Licences with their texts and usual notices."""
+    files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    return [(f.name.removesuffix(".txt").removesuffix(".notice"), f.read_text(encoding="utf-8")) for f in files]
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingled(docs: DataFrame, *columns: str) -> DataFrame:
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    split = docs.select(*columns, words.alias("words"))
+    split = docs.select(*columns, _words(F.col("text")).alias("words"))
     following = ", ".join(f"words[i + {k}]" for k in range(1, WORDS))
     return split.select(*columns, F.expr(
         f"CASE WHEN size(words) < {WORDS} THEN CAST(array() AS array<bigint>) "
         f"ELSE transform(slice(words, 1, size(words) - {WORDS - 1}), (w, i) -> xxhash64(w, {following})) END").alias("shingles"))
 
 
-def scan(docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = 0.8) -> DataFrame:
-    """Report the notices that documents (``doc_id``, ``text``) hold.
+def scan(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = 0.8) -> DataFrame:
+    """Report the licences whose texts, notices or names documents (``doc_id``, ``text``) hold.
 
-    Returns ``doc_id``, ``license``, ``first_word`` (where the first window with the highest
-    containment begins), ``containment`` (the share of the notice's shingles in it) and ``windows`` (how
-    many windows hold at least ``containment``), one row per row and notice found. Case and
-    punctuation don't matter. Null and empty texts hold none; repeated rows and
+    With ``notices``, only these texts are looked for, by their names.
+
+    Returns ``doc_id``, ``license``, ``first_word`` (the first word in common in the first window with
+    the highest containment), ``containment`` (the share of the template's shingles in it; 1 for a
+    statement by name) and ``windows`` (how many windows hold at least ``containment``, and statements),
+    one row per row and licence found. Of licences that share most of a passage, the one that has more of
+    it is reported. Case and punctuation don't matter. Null and empty texts hold none; repeated rows and
     rows without ``doc_id`` are reported like others. Notices need at least five words.
     """
     spark = docs.sparkSession
-    known = _shingled(spark.createDataFrame(list(notices.items()), "name string, text string"), "name").collect()
-    known = {r.name: sorted(set(r.shingles)) for r in known if r.shingles}
-    longs = lambda values: "array(" + ", ".join(f"{v}L" if v > -(2**63) else "bigint('-9223372036854775808')" for v in values) + ")"
-    every = longs({s for own in known.values() for s in own}) if known else "CAST(array() AS array<bigint>)"
-    found = []
-    for name, own in known.items():
-        size = len(own)
-        step = max(1, size // 4)
-        # a notice is off a window by half a step at most, and may itself miss some shingles
-        bands = bands_for(containment * (size - step / 2) / (size + step / 2) / (2 - containment))
-        least = "array_min(transform({}, s -> xxhash64(s, {})))"
-        values = spark.range(1).selectExpr(*(f"{least.format(longs(own), band)} AS b{band}" for band in range(bands))).first()
-        meets = " OR ".join(f"{least.format(f'slice(shingles, at, {size})', band)} = {longs([v])}[0]" for band, v in enumerate(values))
-        share = f"size(array_intersect({longs(own)}, slice(shingles, at, {size + step}))) / {size}D"
-        found.append(f"struct('{name}' AS license, filter(transform(filter(sequence(1, size(shingles), {step}), at -> {meets}), "
-                     f"at -> struct({share} AS containment, -at AS at)), w -> w.containment >= {containment}D) AS hits)")
-    if not found:
-        return docs.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("first_word"), F.lit(0.0).alias("containment"), F.lit(0).alias("windows")).limit(0)
+    named = notices is None
+    texts = templates() if named else list(notices.items())
+    known = _shingled(spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "template int, license string, text string"), "template", "license").collect()
+    rows, needed = [], set()
+    for r in known:
+        own = sorted(set(r.shingles))
+        rows += [(s, r.template, r.license, len(own), len(r.shingles), max(1, len(r.shingles) // 4)) for s in own]
+        # a text without any of these lacks too many
+        needed.update(own[: int((1 - containment) * len(own) + 1e-9) + 1])
+    table = spark.createDataFrame(rows, "shingle long, template int, license string, size int, length int, step int")
+    some = f"CAST(split('{','.join(map(str, sorted(needed)))}', ',') AS array<bigint>)" if needed else "CAST(array() AS array<bigint>)"
+    states = F.col("text").rlike(STATEMENT) if named else F.lit(False)
     # a condition inside the generator: as a filter, Spark would hash the text anew for every word
-    windows = f"array({', '.join(found)})"
-    hits = _shingled(docs, "doc_id").select("doc_id", F.explode(F.expr(
-        f"CASE WHEN arrays_overlap(shingles, {every}) THEN {windows} END")).alias("f")).where("size(f.hits) > 0")
-    return hits.select("doc_id", "f.license", F.expr("-array_max(f.hits).at - 1").alias("first_word"),
-                       F.expr("array_max(f.hits).containment").alias("containment"), F.expr("size(f.hits)").alias("windows"))
+    likely = _shingled(docs, "doc_id", "text").select("doc_id", "text", F.explode(
+        F.when(F.expr(f"arrays_overlap(shingles, {some})") | states, F.array("shingles"))).alias("shingles"))
+    likely = materialize(likely.withColumn("row", F.monotonically_increasing_id()))
+
+    hits = likely.select("row", "doc_id", F.posexplode("shingles").alias("at", "shingle")).join(F.broadcast(table), "shingle")
+    windows = hits.withColumn("window", F.explode(F.expr("sequence(greatest(0, (at - length) DIV step - 1), at DIV step)"))).groupBy(
+        "row", "doc_id", "template", "license", "size", "window").agg(F.count_distinct("shingle").alias("matched"), F.collect_set("at").alias("at"))
+    windows = windows.withColumn("share", F.col("matched") / F.col("size")).where(F.col("share") >= containment)
+    better = "(d.matched > c.matched OR d.matched = c.matched AND d.share > c.share)"
+    found = windows.groupBy("row", "doc_id").agg(F.collect_list(F.struct("license", "matched", "share", "at")).alias("all")).select("row", "doc_id", F.explode(F.expr(
+        f"filter(all, c -> NOT exists(all, d -> d.license <> c.license AND {better} AND 2 * size(array_intersect(c.at, d.at)) > size(c.at)))")).alias("w"))
+    found = found.select("row", "doc_id", "w.license", F.array_min("w.at").alias("first_word"), F.col("w.share").alias("containment"))
+    if named:
+        stated = likely.select("row", "doc_id", "text", F.explode(F.regexp_extract_all("text", F.lit(STATEMENT), F.lit(0))).alias("said"))
+        which = F.filter(F.array(*(F.when(F.col("said").rlike(rf"(?i)\b{name}"), F.lit(license)) for license, name in NAMES.items())), lambda x: x.isNotNull())
+        found = found.union(stated.select("row", "doc_id", F.explode(which).alias("license"),
+                                          F.size(_words(F.expr("substring_index(text, said, 1)"))).alias("first_word"), F.lit(1.0)))
+    best = F.max(F.struct("containment", (-F.col("first_word")).alias("at"))).alias("best")
+    return found.groupBy("row", "doc_id", "license").agg(best, F.count("*").cast("int").alias("windows")).select(
+        "doc_id", "license", (-F.col("best.at")).alias("first_word"), "best.containment", "windows")

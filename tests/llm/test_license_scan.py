@@ -1,6 +1,14 @@
-from ourives.llm.license_scan import NOTICES, bands_for, scan
+import pytest
+
+from ourives.llm.license_scan import scan, templates
 
 SCHEMA = "doc_id long, text string, license int, words int"
+NOTICES = {
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "MIT": "Released under the MIT License.",
+}
 
 
 def test_notices_are_found_wherever_they_stand(spark):
@@ -23,5 +31,31 @@ def test_altered_long_notices(spark):
     rows = [(i, "start here " + " ".join(t) + " end", 1, 1) for i, t in texts.items()]
     out = {r.doc_id: r.containment for r in scan(spark.createDataFrame(rows, SCHEMA), {"own": " ".join(words)}).collect()}
     assert set(out) == {0, 1, 3} and out[0] == 1
-    assert bands_for(0.5) == 10
     assert scan(spark.createDataFrame([], SCHEMA)).count() == 0 and scan(spark.createDataFrame(rows, SCHEMA), {}).count() == 0
+
+
+@pytest.mark.parametrize("every", [0, 45])
+def test_common_licences_are_told_apart_also_altered(spark, every):
+    rows, expected = [], set()
+    for i, (name, text) in enumerate(templates()):
+        words = text.split()
+        if every:  # altered for the test
+            words = ["altered" if k % every == 20 and not any(c.isdigit() for c in w) and w.islower() else w for k, w in enumerate(words)]
+        rows.append((i, "gold ring " * 40 + " ".join(words) + " gold" * 50, 1, 1))
+        expected.add((i, name))
+    assert {(r.doc_id, r.license) for r in scan(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+
+
+def test_statements_in_other_words(spark):
+    said = {
+        "Released under a permissive MIT licence": {"MIT"},
+        "SPDX-License-Identifier: MIT": {"MIT"},
+        "available under the terms of the GNU Lesser General Public License, version 2.1": {"LGPL-2.1"},
+        "Licensed under either of Apache License, Version 2.0 or MIT license": {"Apache-2.0", "MIT"},
+        "You may use it under GPLv2": {"GPL-2.0"},
+        "shared under the Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+        "under the 3-Clause BSD License": {"BSD-3-Clause"},
+        "He sat under a tree. The MIT license came later": set(),
+    }
+    out = scan(spark.createDataFrame([(i, t, 1, 1) for i, t in enumerate(said)], SCHEMA)).collect()
+    assert {(r.doc_id, r.license) for r in out} == {(i, n) for i, names in enumerate(said.values()) for n in names}
