@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.llm import backoff_scores, compression_quality, host_rules, jaccard_join, license_scan
-from ourives.llm import maxscore, mixing, packing, perspectives
+from ourives.llm import line_dedup, maxscore, middle_fill, mixing, packing, perspectives
 from ourives.llm.tokens import default_folder
 
 
@@ -82,3 +82,16 @@ def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in every document."""
     return license_scan.scan(_table(spark, folder, "documents"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the output and of the text restored from it."""
+    found = middle_fill.rearrange(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(middle_fill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def common_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because others repeat them, and a digest of the rest."""
+    found = line_dedup.drop_common_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ourives.session import shared_work_dir
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The path of a folder that doesn't exist yet."""
+    return f"{shared_work_dir(spark)}/corpus-{uuid.uuid4().hex}"
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Let a folder that this run has made go when the application ends."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps neither recompute
     it nor depend on the executors that made it. The folder goes when the
     application ends."""
-    spark = df.sparkSession
-    path = f"{shared_work_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.parquet(path)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
+    delete_at_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
