@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ourives.llm.batches import by_bytes
 from ourives.llm.components import components
 from ourives.llm.storage import materialize
 from ourives.llm.words import mix, shingles, word_hashes
@@ -28,13 +29,6 @@ BROADCAST_ROWS = 1_000_000  # most ids sent to all executors; more are joined by
 _ORDERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that a task holds few sets at a time."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
-
-
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
     for row, hashes, bounds in word_hashes(batch["text"], lower=True):
         for i in range(len(bounds) - 1):
@@ -103,7 +97,7 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     ranks = spark.sparkContext.broadcast(shingle_ranks(docs, words))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in by_bytes(batches, 1 << 20):
             ids, sizes, firsts, further = [], [], [], ([], [])
             for _, own in _sets(batch, words):
                 first = len(own) * (100 - percent) // 100 + 1
@@ -133,7 +127,7 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct()
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in by_bytes(batches, 1 << 20):
             expected = batch["set_id"].to_pylist()
             found = [(i, own) for i, own in _sets(batch, words) if len(own) and _set_id(own) == expected[i]]
             yield pa.record_batch({"set_id": batch["set_id"].take(pa.array([i for i, _ in found], pa.int64())),

@@ -1,12 +1,14 @@
 """Find licence texts and notices in documents, also slightly altered ones.
 
-Texts of common licences, and the notices that files usually carry, are in the folder
-``licenses``. They and the documents are sets of five-word shingles; every stretch of a document
-as long as a template, with room for added words, is compared with it exactly. Texts that lack
-so many of a template's shingles that they can't hold it are left out first.
-
-Short statements such as "Released under the MIT License" are too short for that. They are found
-by the licence's name soon after the word "under", however the rest is worded.
+Templates are the texts of common licences, the notices that files usually carry (folder
+``licenses``) and short statements such as "licensed under the Apache License, Version 2.0". They and the
+documents are sequences of five-word shingles. Overlapping windows of a document are reduced to MinHash
+bands; a band that a template's window has too retrieves this template, and only retrieved ones are compared
+with the document, exactly.
+
+A window holds 16 shingles and gives 5 bands of one minimum each. Where a copy keeps four fifths of a
+template's shingles, a window shares two thirds with its counterpart and meets it with a chance of
+1 - (1/3)**5 = 0.996. Statements are shorter than a window: each of their shingles is one of its own.
 """
 
 from __future__ import annotations
@@ -19,43 +21,38 @@ from pyspark.sql import functions as F
 from ourives.llm.storage import materialize
 
 WORDS = 5
-
-
-def _names() -> dict[str, str]:
-    """How statements name each licence, as regular expressions."""
-    version = r"\W*(?:\(\w+\)\W*)?(?:licen[sc]e\W+)?(?:version\W*|v\W*)?{}(?![.]?\d)"
-    two, three = version.format(r"2(?:\.0)?"), version.format(r"3(?:\.0)?")
-    public = r"general\W+public\W+licen[sc]e"
-    lesser = rf"(?:(?:lesser|library)\W+{public}|lgpl)"
-    names = {
-        "AGPL-3.0": rf"(?:affero\W+{public}|agpl){three}",
-        "Apache-2.0": rf"apache(?:\W+software)?{two}",
-        "BSD-2-Clause": r"(?:bsd\W+2|(?:2|two)\W+clause\W+bsd|simplified\W+bsd)\b",
-        "BSD-3-Clause": r"(?:bsd\W+3|(?:3|three)\W+clause\W+bsd|(?:new|modified|revised)\W+bsd)\b",
-        "BSL-1.0": r"(?:boost\W+software\W+licen[sc]e|bsl\W+1\.0)\b",
-        "CC0-1.0": r"(?:cc0|creative\W+commons\W+zero)\b",
-        "GPL-2.0": rf"(?<!(?:lesser|library|affero)\W{{1,3}})(?:{public}|gpl){two}",
-        "GPL-3.0": rf"(?<!(?:lesser|library|affero)\W{{1,3}})(?:{public}|gpl){three}",
-        "ISC": r"isc\W+licen[sc]e\b",
-        "LGPL-2.1": lesser + version.format(r"2\.1"),
-        "LGPL-3.0": lesser + three,
-        "MIT": r"(?:(?:mit|expat)\W+licen[sc]e|(?<=:\s{0,3})mit)\b",
-        "MPL-1.1": r"(?:mozilla\W+public|mpl)" + version.format(r"1\.1"),
-        "MPL-2.0": rf"(?:mozilla\W+public|mpl){two}",
-        "Unlicense": r"unlicen[sc]e\b",
-    }
-    terms = {"NC": r"\W+(?:nc|non\W?commercial)", "SA": r"\W+(?:sa|share\W?alike)", "ND": r"\W+(?:nd|no\W?deriv\w*)"}
+BLOCK = 8  # shingles; a window is two neighbouring blocks
+# One random order of all shingles for each band: they are compared after an exclusive or with it.
+ORDERS = (0x2545F4914F6CDD1D, -0x61C8864680B583EB, 0x5851F42D4C957F2D, -0x3C6EF372FE94F82B, 0x14057B7EF767814F)
+
+_GNU = ("gnu {} version {}", "gnu {} v{}", "{} version {}")
+# What statements call the licences that have no version in their name.
+_NAMES = {
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license"],
+    "BSL-1.0": ["boost software license"],
+    "CC0-1.0": ["creative commons zero", "creative commons cc0", "cc0 1 0"],
+    "ISC": ["isc license"],
+    "MIT": ["mit license", "expat license"],
+}
+_OPENINGS = [f"{verb} under" for verb in ("licensed", "released", "distributed", "available", "published", "provided", "shared")] + ["terms of"]
+DENIALS = ("not", "never", "no", "nor", "neither", "without", "isn", "aren", "wasn", "cannot")
+
+
+def statements() -> list[tuple[str, str]]:
+    """Licences with the short statements that name them."""
+    names = {license: list(own) for license, own in _NAMES.items()}
+    for license, full, short, versions in (("GPL", "general public license", "gpl", ("2", "3")), ("LGPL", "lesser general public license", "lgpl", ("2 1", "3")),
+                                           ("AGPL", "affero general public license", "agpl", ("3",))):
+        for v in versions:
+            names[f"{license}-{v.replace(' ', '.') if ' ' in v else v + '.0'}"] = [form.format(name, v) for name in (full, short) for form in _GNU]
+    for license, name, v in (("Apache-2.0", "apache license", "2 0"), ("MPL-1.1", "mozilla public license", "1 1"), ("MPL-2.0", "mozilla public license", "2 0")):
+        names[license] = [f"{name} version {v}", f"{name} {v}", f"{name} v{v}"]
     for kind in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND"):
-        more = "".join(terms[t] for t in kind.split("-")[1:])
-        for number in ("1.0", "2.0", "2.5", "3.0", "4.0"):
-            names[f"CC-BY{kind}-{number}"] = rf"(?:cc|creative\W+commons)\W+(?:by|attribution){more}" + version.format(number.replace(".", r"\."))
-    return names
-
-
-NAMES = _names()
-_ANY = "(?:" + "|".join(NAMES.values()) + ")"
-STATEMENT = (r"(?i)\b(?:under|identifier|licen[sc]e\s{0,3}:)[^\w.;]*+(?:\w++[^\w.;]++){0,6}?" + _ANY
-             + r"(?:\W+(?:and|or)\W+(?:the\W+)?" + _ANY + ")*")
+        long = kind.replace("-NC", " noncommercial").replace("-SA", " sharealike").replace("-ND", " noderivatives")
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            names[f"CC-BY{kind}-{v}"] = [f"{start} {v}" for start in (f"cc by{kind}", f"creative commons by{kind}", f"creative commons attribution{long}")]
+    return [(license, f"{opening} {the}{name}") for license, own in names.items() for name in own for opening in _OPENINGS for the in ("", "the ", "a ")]
 
 
 def templates() -> list[tuple[str, str]]:
@@ -69,56 +66,71 @@ def _words(text: Column) -> Column:
 
 
 def _shingled(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``words`` and ``shingles``, one from each word on that four others follow."""
     split = docs.select(*columns, _words(F.col("text")).alias("words"))
     following = ", ".join(f"words[i + {k}]" for k in range(1, WORDS))
-    return split.select(*columns, F.expr(
+    return split.select("*", F.expr(
         f"CASE WHEN size(words) < {WORDS} THEN CAST(array() AS array<bigint>) "
         f"ELSE transform(slice(words, 1, size(words) - {WORDS - 1}), (w, i) -> xxhash64(w, {following})) END").alias("shingles"))
 
 
+def _least(start: str, size: int, order: int) -> str:
+    """The least of ``size`` shingles from ``start`` on, in one of the orders."""
+    return f"least({', '.join(f'get(shingles, {start} + {k}) ^ {order}L' for k in range(size))})"
+
+
+def _bands(shingled: DataFrame) -> DataFrame:
+    """All bands of each row's windows, with the single shingles for statements."""
+    blocks = f"sequence(0, greatest(size(shingles) - 1, 0) DIV {BLOCK})"
+    least = shingled.select("row", "shingles", *(
+        F.expr(f"transform({blocks}, b -> {_least(f'{BLOCK} * b', BLOCK, o)})").alias(f"least{k}") for k, o in enumerate(ORDERS)))
+    windows = [F.expr(f"zip_with(least{k}, slice(least{k}, 2, size(least{k})), (a, b) -> least(a, b))") for k in range(len(ORDERS))]
+    return least.select("row", F.explode(F.concat("shingles", *windows)).alias("band"))
+
+
+def _index(known: DataFrame) -> DataFrame:
+    """The bands of every window of every template: ``band`` and ``template``."""
+    starts = known.where("NOT stated").select("template", "shingles", F.expr(f"sequence(0, greatest(size(shingles) - {2 * BLOCK}, 0))").alias("starts"))
+    bands = F.flatten(F.array(*(F.expr(f"transform(starts, i -> {_least('i', 2 * BLOCK, o)})") for o in ORDERS)))
+    single = known.where("stated").select("template", F.explode("shingles").alias("band"))
+    return starts.select("template", F.explode(bands).alias("band")).unionByName(single).where("band IS NOT NULL").distinct()
+
+
 def scan(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = 0.8) -> DataFrame:
-    """Report the licences whose texts, notices or names documents (``doc_id``, ``text``) hold.
+    """Report the licences whose texts, notices or statements documents (``doc_id``, ``text``) hold.
 
     With ``notices``, only these texts are looked for, by their names.
 
-    Returns ``doc_id``, ``license``, ``first_word`` (the first word in common in the first window with
-    the highest containment), ``containment`` (the share of the template's shingles in it; 1 for a
-    statement by name) and ``windows`` (how many windows hold at least ``containment``, and statements),
-    one row per row and licence found. Of licences that share most of a passage, the one that has more of
-    it is reported. Case and punctuation don't matter. Null and empty texts hold none; repeated rows and
-    rows without ``doc_id`` are reported like others. Notices need at least five words.
+    Returns one row per document and licence found: ``doc_id``, ``license``, ``first_word`` (the first word in common),
+    ``containment`` (the share of the template's shingles in the best window as long as it, with room for
+    added words; at least the one asked for) and ``stated``: the licence is only named, in a short statement.
+    Statements count if whole and if none of the three words before is a denial. Of licences that share most of a
+    passage, the one that has more of it is reported.
+
+    Case and punctuation don't matter. Null and empty texts hold none. Rows with the same ``doc_id`` and text
+    are reported once; rows without ``doc_id`` are reported like others. Templates need at least five words.
     """
     spark = docs.sparkSession
-    named = notices is None
-    texts = templates() if named else list(notices.items())
-    known = _shingled(spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "template int, license string, text string"), "template", "license").collect()
-    rows, needed = [], set()
-    for r in known:
-        own = sorted(set(r.shingles))
-        rows += [(s, r.template, r.license, len(own), len(r.shingles), max(1, len(r.shingles) // 4)) for s in own]
-        # a text without any of these lacks too many
-        needed.update(own[: int((1 - containment) * len(own) + 1e-9) + 1])
-    table = spark.createDataFrame(rows, "shingle long, template int, license string, size int, length int, step int")
-    some = f"CAST(split('{','.join(map(str, sorted(needed)))}', ',') AS array<bigint>)" if needed else "CAST(array() AS array<bigint>)"
-    states = F.col("text").rlike(STATEMENT) if named else F.lit(False)
-    # a condition inside the generator: as a filter, Spark would hash the text anew for every word
-    likely = _shingled(docs, "doc_id", "text").select("doc_id", "text", F.explode(
-        F.when(F.expr(f"arrays_overlap(shingles, {some})") | states, F.array("shingles"))).alias("shingles"))
-    likely = materialize(likely.withColumn("row", F.monotonically_increasing_id()))
-
-    hits = likely.select("row", "doc_id", F.posexplode("shingles").alias("at", "shingle")).join(F.broadcast(table), "shingle")
+    texts = [(*t, False) for t in (templates() if notices is None else notices.items())] + [(*t, True) for t in statements() if notices is None]
+    known = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "template int, license string, text string, stated boolean")
+    known = materialize(_shingled(known, "template", "license", "stated").drop("words").coalesce(1))
+
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    found = materialize(_bands(_shingled(rows, "row")).join(F.broadcast(materialize(_index(known))), "band").select("row", "template").distinct())
+    likely = materialize(_shingled(rows.join(found.select("row").distinct(), "row", "left_semi").distinct(), "row", "doc_id"))
+
+    sizes = known.select("template", "license", "stated", F.size(F.array_distinct("shingles")).alias("size"), F.size("shingles").alias("length"),
+                         F.explode(F.array_distinct("shingles")).alias("shingle")).withColumn("step", F.greatest(F.lit(1), F.expr("length DIV 4")))
+    hits = likely.select("row", "doc_id", F.posexplode("shingles").alias("at", "shingle")).join(F.broadcast(sizes), "shingle").join(found, ["row", "template"])
     windows = hits.withColumn("window", F.explode(F.expr("sequence(greatest(0, (at - length) DIV step - 1), at DIV step)"))).groupBy(
-        "row", "doc_id", "template", "license", "size", "window").agg(F.count_distinct("shingle").alias("matched"), F.collect_set("at").alias("at"))
-    windows = windows.withColumn("share", F.col("matched") / F.col("size")).where(F.col("share") >= containment)
+        "row", "doc_id", "template", "license", "stated", "size", "window").agg(F.count_distinct("shingle").alias("matched"), F.collect_set("at").alias("at"))
+    enough = windows.withColumn("share", F.col("matched") / F.col("size")).where(F.col("share") >= F.when(F.col("stated"), 1.0).otherwise(containment))
+    denied = F.expr(f"exists(slice(words, greatest(first - 2, 1), least(first, 3)), w -> w IN {DENIALS})")
+    enough = enough.withColumn("first", F.array_min("at")).join(likely.select("row", "words"), "row").where(~(F.col("stated") & denied))
+    best = enough.groupBy("row", "doc_id", "license", "template").agg(
+        F.max_by(F.struct("license", "stated", "matched", "share", "first", "at"), F.struct("share", -F.col("window"))).alias("best"))
     better = "(d.matched > c.matched OR d.matched = c.matched AND d.share > c.share)"
-    found = windows.groupBy("row", "doc_id").agg(F.collect_list(F.struct("license", "matched", "share", "at")).alias("all")).select("row", "doc_id", F.explode(F.expr(
+    told = best.groupBy("row", "doc_id").agg(F.collect_list("best").alias("all")).select("doc_id", "row", F.explode(F.expr(
         f"filter(all, c -> NOT exists(all, d -> d.license <> c.license AND {better} AND 2 * size(array_intersect(c.at, d.at)) > size(c.at)))")).alias("w"))
-    found = found.select("row", "doc_id", "w.license", F.array_min("w.at").alias("first_word"), F.col("w.share").alias("containment"))
-    if named:
-        stated = likely.select("row", "doc_id", "text", F.explode(F.regexp_extract_all("text", F.lit(STATEMENT), F.lit(0))).alias("said"))
-        which = F.filter(F.array(*(F.when(F.col("said").rlike(rf"(?i)\b{name}"), F.lit(license)) for license, name in NAMES.items())), lambda x: x.isNotNull())
-        found = found.union(stated.select("row", "doc_id", F.explode(which).alias("license"),
-                                          F.size(_words(F.expr("substring_index(text, said, 1)"))).alias("first_word"), F.lit(1.0)))
-    best = F.max(F.struct("containment", (-F.col("first_word")).alias("at"))).alias("best")
-    return found.groupBy("row", "doc_id", "license").agg(best, F.count("*").cast("int").alias("windows")).select(
-        "doc_id", "license", (-F.col("best.at")).alias("first_word"), "best.containment", "windows")
+    return told.groupBy("row", "doc_id", "w.license").agg(F.max(F.struct(~F.col("w.stated"), "w.share", -F.col("w.first"), "w.stated")).alias("w")).select(
+        "doc_id", "license", (-F.col("w.col3")).alias("first_word"), F.col("w.share").alias("containment"), "w.stated")

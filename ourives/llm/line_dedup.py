@@ -105,7 +105,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
 
     lines = materialize(docs.where("doc_id IS NOT NULL").mapInArrow(keys, f"doc_id {kind}, key binary"))
     common = lines.groupBy("key").agg(F.count_distinct("doc_id").alias("docs")).where(F.col("docs") >= min_docs).select("key")
-    lines = materialize(lines.join(common, "key", "left_semi").distinct())
+    lines = materialize(lines.join(common, "key", "left_semi"))
 
     bounds = lines.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
     edges = [None, *sorted(set(bounds)), None]

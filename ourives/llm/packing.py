@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ourives.llm.batches import by_bytes
 from ourives.llm.storage import materialize
 from ourives.llm.tokens import encoder
 
@@ -58,7 +59,7 @@ def _tokenize(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, sums = TaskContext.get().partitionId(), {}
         encode = encoder(folder).encode
-        for batch in batches:
+        for batch in by_bytes(batches, 1 << 21):
             sources, starts, sizes, ids = batch["source"].to_pylist(), [], [], []
             for source, own in zip(sources, encode(batch["text"])):
                 own = np.append(own, np.uint32(END))

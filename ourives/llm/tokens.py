@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 # How the vocabulary's tokenizer cuts text before merging bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPECIAL = "<|endoftext|>"
+LONG = 1 << 20  # bytes of a text that is encoded by itself, which takes less memory
 
 # Text in which a blank stands alone between two visible characters can be cut
 # before each blank without changing its tokens.
@@ -26,20 +27,18 @@ class TextEncoder:
 
     def __init__(self, folder: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
             ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
-        self.exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
         self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.special = np.array([len(ranks)], np.uint32)  # the id after all others
         self.width = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.width[rank] = len(token)
 
     def _one(self, text: str) -> np.ndarray:
-        if SPECIAL in text:
-            return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
-        return np.asarray(self.fast.encode_to_numpy(text), np.uint32)
+        first, *others = (np.asarray(self.fast.encode_to_numpy(part), np.uint32) for part in text.split(SPECIAL))
+        return np.concatenate([first, *(x for part in others for x in (self.special, part))]) if others else first
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, each with a blank before it, and each word's bounds in them."""
@@ -51,7 +50,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text; null counts as empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        odd = pc.match_substring_regex(texts, _IRREGULAR).to_numpy(zero_copy_only=False)
+        odd = pc.or_(pc.match_substring_regex(texts, _IRREGULAR), pc.greater(pc.binary_length(texts), LONG)).to_numpy(zero_copy_only=False)
         out: list = [None] * len(texts)
         for i in np.flatnonzero(odd):
             out[i] = self._one(texts[i].as_py())

@@ -13,7 +13,9 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21  # text hashed at a time; bounds the memory of a task
+from ourives.llm.batches import text_bytes
+
+BLOCK_BYTES = 1 << 18  # text hashed at a time; bounds the memory of a task
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -34,19 +36,23 @@ def _byte_codes(lower: bool) -> np.ndarray:
     return codes
 
 
-_powers = {}
+@cache
+def _powers(base: int) -> np.ndarray:
+    """base**0 .. base**BLOCK_BYTES, modulo 2**64."""
+    steps = np.full(BLOCK_BYTES + 1, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1), modulo 2**64."""
-    if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, BLOCK_BYTES), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+def _sums(data: np.ndarray, lower: bool) -> np.ndarray:
+    """Running sums of the polynomial over a block's bytes."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_codes(lower)[data] * _powers(_BASE)[: len(data)], out=total[1:])
+    return total
 
 
 def _hash_block(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block, and where the words of each text begin in them."""
     size = len(data)
     space = _SPACE[data]
     before, after = np.ones(size + 1, bool), np.ones(size + 1, bool)
@@ -56,25 +62,48 @@ def _hash_block(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.
     after[offsets] = True
     starts = np.flatnonzero(~space & before[:size])
     ends = np.flatnonzero(~space & after[1:]) + 1
-    total = np.zeros(size + 1, np.uint64)
-    np.cumsum(_byte_codes(lower)[data] * _power(_BASE, size), out=total[1:])
-    inverse = pow(_BASE, -1, 1 << 64)
-    hashes = mix((total[ends] - total[starts]) * _power(inverse, size)[starts])
+    total = _sums(data, lower)
+    hashes = mix((total[ends] - total[starts]) * _powers(pow(_BASE, -1, 1 << 64))[starts])
     return hashes, np.searchsorted(starts, offsets)
 
 
+def _hash_long(data: np.ndarray, lower: bool) -> np.ndarray:
+    """Hashes of all words of one text of any length, block by block."""
+    found, at = [], 0
+    while at < len(data):
+        block = data[at : at + BLOCK_BYTES]
+        spaces = np.flatnonzero(_SPACE[block]) if at + len(block) < len(data) else [len(block) - 1]
+        if len(spaces):  # whole words up to the last blank
+            block = block[: spaces[-1] + 1]
+            found.append(_hash_block(block, np.array([0]), lower)[0])
+            at += len(block)
+            continue
+        total, shift = 0, 1  # a word longer than a block: its polynomial is summed up in parts
+        while at < len(data):
+            block = data[at : at + BLOCK_BYTES]
+            end = int(np.argmax(_SPACE[block])) if _SPACE[block].any() else len(block)
+            total = (total + shift * int(_sums(block[:end], lower)[-1])) % (1 << 64)
+            shift = shift * pow(_BASE, end, 1 << 64) % (1 << 64)
+            at += end
+            if end < len(block):
+                break
+        found.append(mix(np.array([total], np.uint64)))
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, hashes, bounds)`` for blocks of rows: the words of the
     block's i-th row are ``hashes[bounds[i]:bounds[i + 1]]``. Null has no words."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    data, offsets = text_bytes(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
         own = offsets[row : end + 1]
         if own[0] == own[-1]:
             yield row, np.zeros(0, np.uint64), np.zeros(len(own), np.int64)
+        elif own[-1] - own[0] > BLOCK_BYTES:
+            hashes = _hash_long(data[own[0] : own[-1]], lower)
+            yield row, hashes, np.array([0, len(hashes)])
         else:
             yield row, *_hash_block(data[own[0] : own[-1]], own - own[0], lower)
         row = end

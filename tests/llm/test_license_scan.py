@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from ourives.llm.license_scan import scan, templates
@@ -46,16 +48,37 @@ def test_common_licences_are_told_apart_also_altered(spark, every):
     assert {(r.doc_id, r.license) for r in scan(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
 
 
-def test_statements_in_other_words(spark):
+def test_statements_name_licences_unless_they_deny_them(spark):
     said = {
-        "Released under a permissive MIT licence": {"MIT"},
-        "SPDX-License-Identifier: MIT": {"MIT"},
         "available under the terms of the GNU Lesser General Public License, version 2.1": {"LGPL-2.1"},
-        "Licensed under either of Apache License, Version 2.0 or MIT license": {"Apache-2.0", "MIT"},
-        "You may use it under GPLv2": {"GPL-2.0"},
         "shared under the Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
-        "under the 3-Clause BSD License": {"BSD-3-Clause"},
+        "It is distributed under the GPL, version 2, and parts are licensed under the MIT License": {"GPL-2.0", "MIT"},
+        "released under the 3-Clause BSD License": {"BSD-3-Clause"},
+        "This is not under the GPL version 3": set(),
+        "Under no circumstances use the MIT License": set(),
+        "The code is not released under the MIT License": set(),
         "He sat under a tree. The MIT license came later": set(),
+        "under the terms of the contract": set(),
     }
     out = scan(spark.createDataFrame([(i, t, 1, 1) for i, t in enumerate(said)], SCHEMA)).collect()
     assert {(r.doc_id, r.license) for r in out} == {(i, n) for i, names in enumerate(said.values()) for n in names}
+    assert all(r.stated and r.containment == 1 for r in out)
+
+
+def test_recall_against_brute_force(spark):
+    """Every document that holds enough of a template, however it was altered, is retrieved by the bands."""
+    rng = random.Random(9)
+    notices = {f"own{n}": " ".join(f"t{n}w{rng.randrange(400)}" for _ in range(size)) for n, size in enumerate([35, 60, 120, 400, 900])}
+    shingles = lambda words: {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    rows, expected = [], set()
+    for i in range(400):
+        name = rng.choice(list(notices))
+        words = notices[name].split()
+        for _ in range(rng.randrange(1 + len(words) // 20)):
+            words[rng.randrange(len(words))] = "altered"
+        if len(shingles(words) & shingles(notices[name].split())) >= 0.8 * len(shingles(notices[name].split())):
+            expected.add((i, name))
+        rows.append((i, " ".join(["gold"] * rng.randrange(40) + words + ["ring"] * rng.randrange(40)), 1, 1))
+    found = {(r.doc_id, r.license) for r in scan(spark.createDataFrame(rows, SCHEMA), notices).collect()}
+    assert found <= expected and len(expected) > 200
+    assert len(found) >= 0.99 * len(expected)

@@ -2,17 +2,23 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from ourives.llm.packing import pack
-from ourives.llm.tokens import default_folder, encoder
+from ourives.llm.tokens import SPECIAL, default_folder, encoder
 
 SCHEMA = "doc_id long, source string, text string, offset int"
 
 
+def exact_tokenizer():
+    return Tokenizer.from_file(f"{default_folder()}/byte_bpe_50k.json")
+
+
 def check_pieces(docs, pieces, length):
     """Every id in one piece, pieces gapless in full sequences; returns tokens per (sequence, source)."""
-    exact = encoder(default_folder()).exact
+    exact = exact_tokenizer()
     ids = {d: np.array(exact.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for d, _, t in docs}
     covered, sequences, mix = defaultdict(list), defaultdict(list), Counter()
     for p in pieces:
@@ -63,3 +69,11 @@ def test_odd_rows(spark, rows):
     out = pack(spark.createDataFrame(rows, SCHEMA), default_folder()).collect()
     assert len(out) == len(rows)
     assert sorted(p.offset for p in out) == [i * (2 if rows[0][2] else 1) for i in range(len(rows))]
+
+
+def test_ids_equal_the_vocabularys_own_tokenizer():
+    long = "Gold ring, 18 k. " * 70_000
+    texts = [None, "", " ", "a  b", f"one{SPECIAL}two {SPECIAL}", SPECIAL * 2, f"x {SPECIAL} y", "<|endoftext", "tab\tand\n\nlines ", "anéis de ouro", long]
+    exact = exact_tokenizer()
+    for text, ids in zip(texts, encoder(default_folder()).encode(pa.array(texts))):
+        assert ids.tolist() == exact.encode(text or "", add_special_tokens=False).ids, (text or "")[:40]

@@ -1,3 +1,7 @@
+import random
+
+import pytest
+
 from ourives.llm.perspectives import render_perspectives
 
 SCHEMA = "conv_id long, turn long, role string, text string, speaker string, part int"
@@ -15,16 +19,40 @@ def test_each_speaker_becomes_the_assistant_once(spark):
     assert learned(out["bo"]) == ["Hello Ana<|end|>\n"]
 
 
-def test_long_and_odd_conversations(spark):
-    rows = [(7, t, "ab"[t % 2], f"m{t}", "x", 1) for t in range(1000)]
-    rows += [(8, 0, "a", f"m{t}", "x", 1) for t in range(3000)]  # one turn number, many messages
-    rows += [(None, None, None, None, "x", 1), (None, 1, "a", None, "x", 1), (9, 0, "system", "alone", "x", 1)]
-    out = render_perspectives(spark.createDataFrame(rows, SCHEMA)).collect()
-    of = lambda conv: [r for r in out if r.conv_id == conv]
-    for speaker in "ab":
-        parts = sorted((r for r in of(7) if r.speaker == speaker), key=lambda r: r.part)
-        assert [w for r in parts for w in r.text.split("\n") if w[:1] == "m"] == [f"m{t}<|end|>" for t in range(1000)]
-        assert sum(len(r.learn) for r in parts) == 500
-    assert sum(r.messages for r in of(8)) == 3000 and max(r.messages for r in of(8)) < 1500
-    assert sorted(r.text for r in of(None)) == ["<|assistant|>\n<|end|>\n", "<|user|>\n<|end|>\n"]
-    assert not of(9) and render_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
+def plain_python(rows, part_messages=None, system="system"):
+    talks, out = {}, set()
+    for conv, turn, role, text in set(rows):
+        talks.setdefault(conv, []).append((turn is not None, turn or 0, role or "", text or ""))
+    for conv, talk in talks.items():
+        talk = [m[2:] for m in sorted(set(talk))]
+        parts = [talk]
+        if part_messages:
+            rest = [m for m in talk if m[0] != system]
+            parts = [[m for m in talk if m[0] == system] + rest[k : k + part_messages] for k in range(0, len(rest), part_messages)]
+        for n, part in enumerate(parts):
+            for speaker in {r for r, _ in part} - {"", system}:
+                text, learn = "", []
+                for role, said in part:
+                    text += {speaker: "<|assistant|>\n", system: "<|system|>\n", "": "<|user|>\n"}.get(role, f"<|user:{role}|>\n")
+                    if role == speaker:
+                        learn.append((len(text), len(said) + 8))
+                    text += said + "<|end|>\n"
+                out.add((conv, speaker, n, len(part), text, tuple(learn)))
+    return out
+
+
+@pytest.mark.parametrize("part_messages", [None, 3])
+def test_random_dialogues_match_plain_python(spark, part_messages):
+    rng = random.Random(2)
+    said = lambda: rng.choice([None, "", "é? 😀", "Hi", "a\nlonger one " * rng.randrange(9)])
+    rows = [(conv, rng.choice([None, *range(-2, 40)]), rng.choice(["system", "ana", "bo", "cy", None, ""]), said())
+            for conv in [None, *range(40)] for _ in range(rng.randrange(0, 25))]
+    rows += [(100, t, "ab"[t % 2], f"m{t}") for t in range(1100)] + [(100, -1, "system", "Be kind.")]  # a long one
+    rows += [(101, 0, "a", f"m{t}") for t in range(1500)] + [(102, 0, "system", "alone")]
+    df = spark.createDataFrame([(*r, "x", 1) for r in rows + rows[:50]], SCHEMA).repartition(3)
+    out = [(r.conv_id, r.speaker, r.part, r.messages, r.text, tuple(map(tuple, r.learn))) for r in render_perspectives(df, part_messages).collect()]
+    assert len(out) == len(set(out)) and set(out) == plain_python(rows, part_messages)
+
+
+def test_no_rows(spark):
+    assert render_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
