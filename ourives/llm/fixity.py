@@ -37,8 +37,8 @@ def audit(primary: DataFrame, replica: DataFrame, span: int = 1 << 18) -> DataFr
     text). ``span`` is the bytes of an archive under one lowest node. Returns ``archive``,
     ``offset``, the digests ``expected`` and ``found``, and ``damage``: changed, missing or extra.
 
-    A null record counts as empty, a repeated row once; of different records at one
-    offset every combination that differs is reported. Rows without archive or offset take no part.
+    A null record counts as empty, a repeated row once. Where several records share an offset,
+    those that both sides hold are sound; of the others every combination is reported. Rows without archive or offset take no part.
     """
     sides = [_digests(records, span) for records in (primary, replica)]
     trees = [[materialize(_parents(side, "offset"))] for side in sides]
@@ -52,5 +52,7 @@ def audit(primary: DataFrame, replica: DataFrame, span: int = 1 << 18) -> DataFr
         lower = [tree[level].withColumn("parent", F.expr(f"node DIV {FAN_OUT}")).join(above, ["archive", "parent"], "left_semi") for tree in trees]
         damaged = materialize(_differing(*lower, ["archive", "node"]).select("archive", "node"))
     rest = [side.join(damaged, ["archive", "node"], "left_semi") for side in sides]
+    on = ["archive", "offset", "digest"]
+    lost, gained = (a.join(b, on, "left_anti") for a, b in (rest, rest[::-1]))
     damage = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
-    return _differing(*rest, ["archive", "offset"]).select("archive", "offset", "expected", "found", damage.alias("damage"))
+    return _differing(lost, gained, on[:2]).select("archive", "offset", "expected", "found", damage.alias("damage"))

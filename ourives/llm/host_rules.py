@@ -2,8 +2,8 @@
 
 Every document is measured against fixed rules. A host's share of documents that
 fail a rule is drawn towards the share usual among hosts by a beta prior fitted to all
-hosts, so that a host with few documents isn't condemned by one or two of them. Documents of a
-host whose share stays above the limit are rejected with it.
+hosts, so that a host with few documents isn't condemned by one or two of them. A host whose share
+still lies far outside what is usual among hosts is rejected with all its documents.
 """
 
 from __future__ import annotations
@@ -44,13 +44,17 @@ def _measures(docs: DataFrame, host: str, row: list) -> DataFrame:
 
 def judge_by_host(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                   max_symbol_percent: int = 10, max_dup_lines_per_100_words: int = 5, max_word_chars: int = 20,
-                  host_limit: float = 0.5, with_row: bool = False) -> DataFrame:
+                  deviations: float = 3.0, least_deviation: float = 0.1, with_row: bool = False) -> DataFrame:
     """Measure and judge every document (``doc_id``, ``text`` and the host column).
 
     A document fails on its own if it has under ``min_words`` words, or if over
     ``max_repeat_percent`` of them lie in three-word windows that recur in it. Symbols,
     repeated lines and overlong words count as failures of its host only.
 
+    A host is rejected if its share of failed documents, after shrinking, is over the hosts' median by more than
+    ``deviations`` standard deviations. These follow from the hosts' median distance to the median, which a few bad
+    hosts don't move, and count as ``least_deviation`` at least: where hosts are alike, small differences condemn none.
+
     Returns ``doc_id``, the measures, ``base_failed``, ``kept``, ``host``, ``failed`` (any
     rule) and ``host_rate`` (the host's share of failures after shrinking); ``with_row`` adds
     the whole input row as ``row``. A null text has no
@@ -74,7 +78,10 @@ def judge_by_host(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     spread = max((found.spread or 0.0) - chance * (found.noise or 0.0), 1e-4)  # without what small hosts vary by chance
     strength = max(chance / spread - 1, 1.0)
     rates = hosts.select("host", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
+    usual = rates.agg(F.percentile_approx("host_rate", 0.5)).first()[0] or 0.0
+    distance = rates.agg(F.percentile_approx(F.abs(F.col("host_rate") - usual), 0.5)).first()[0] or 0.0
+    limit = usual + deviations * max(1.4826 * distance, least_deviation)  # the factor makes a normal spread's standard deviation of it
     return judged.join(rates, "host", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= host_limit)).alias("kept"),
+        (~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= limit)).alias("kept"),
         "host", "failed", "host_rate", *["row"] * with_row)

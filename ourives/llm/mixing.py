@@ -82,7 +82,8 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], rep
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (the source's
     words in the mix), ``taken`` (words taken, repeats counted), ``first`` and ``extra``:
     the document is taken ``taken // size`` times whole, and ``extra`` words, fewer than all,
-    from word ``first`` on once more, going on from its start after its last word.
+    from word ``first`` on once more, going on from its start after its last word. ``row`` is a hash of
+    the seed and the whole row, by which ``take`` finds it again.
 
     A null or empty text has size 0 and nothing taken. Rows without a source are a source of
     their own; rows without ``doc_id`` and repeated rows are taken like others. The
@@ -90,7 +91,7 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], rep
     holds one row for each source.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = materialize(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("order")))
+    sized = materialize(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("order")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source))
     sizes = np.array([r["size"] for r in totals], np.int64)
@@ -114,7 +115,7 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], rep
     placed = sized.withColumn("at", F.coalesce(F.sum("size").over(ring), F.lit(0)))
     return (
         placed.alias("d").join(cells.alias("c"), F.expr("d.source <=> c.source AND d.shard = c.shard"))
-        .selectExpr("doc_id", "size", "source_size", "target", "at", "shard_size",
+        .selectExpr("doc_id", "size", "source_size", "target", "at", "shard_size", "order",
                     "CASE WHEN shard_size > 0 THEN quota DIV shard_size ELSE 0 END AS rounds",
                     "CASE WHEN shard_size > 0 THEN quota % shard_size ELSE 0 END AS run",
                     f"CASE WHEN shard_size > 0 THEN pmod(xxhash64({seed}, d.source, d.shard), shard_size) ELSE 0 END AS begin")
@@ -123,25 +124,25 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], rep
                     "greatest(0, least(at + size, begin + run - shard_size) - at) AS wrapped")
         .selectExpr("doc_id", "size", "source_size", "target", "size * rounds + ahead + wrapped AS taken",
                     "CASE WHEN ahead > 0 AND ahead + wrapped < size THEN greatest(0, begin - at) ELSE 0 END AS first",
-                    "CASE WHEN ahead + wrapped < size THEN ahead + wrapped ELSE 0 END AS extra")
+                    "CASE WHEN ahead + wrapped < size THEN ahead + wrapped ELSE 0 END AS extra", "order AS row")
     )
 
 
-def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents of a mix as ``mix`` planned it: each as often as it is taken, the last
-    time perhaps only in part. Columns are those of ``docs``.
+def take(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents of a mix as ``mix`` planned it with the same seed: each as often as it is
+    taken, the last time perhaps only in part. Columns are those of ``docs``.
 
-    Documents of which nothing is taken, as empty ones, go. Rows that share a ``doc_id``, or
-    have none, are all taken as the plan says for one of them.
+    Documents of which nothing is taken, as empty ones, go. Rows that are equal in ``doc_id``,
+    ``source`` and ``text`` are all taken as the plan says for one of them.
     """
-    one = plan.where("taken > 0").groupBy(F.col("doc_id").alias("of")).agg(F.first(F.struct("size", "taken", "first", "extra")).alias("mix"))
-    both = docs.join(one, docs["doc_id"].eqNullSafe(one["of"]))
+    one = plan.where("taken > 0").groupBy("row").agg(F.min(F.struct("size", "taken", "first", "extra")).alias("mix"))
+    both = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("row")).join(one, "row")
     whole = F.array_repeat(F.lit(False), (F.expr("mix.taken DIV mix.size")).cast("int"))
     part = F.when(F.col("mix.extra") > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
     both = both.withColumn("cut", F.explode(F.concat(whole, part)))
     # words with the blanks after them
-    pieces = r"split(regexp_replace(text, '^[\\x20\\x09-\\x0D]+', ''), '(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])')"
+    pieces = r"split(regexp_replace(doc.text, '^[\\x20\\x09-\\x0D]+', ''), '(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])')"
     wrapped = "greatest(0, mix.first + mix.extra - mix.size)"
     text = F.expr(f"CASE WHEN cut THEN concat(array_join(slice({pieces}, int(mix.first + 1), int(mix.extra - {wrapped})), ''), "
-                  f"CASE WHEN {wrapped} > 0 THEN concat('\\n', array_join(slice({pieces}, 1, int({wrapped})), '')) ELSE '' END) ELSE text END")
-    return both.withColumn("text", text).select(docs.columns)
+                  f"CASE WHEN {wrapped} > 0 THEN concat('\\n', array_join(slice({pieces}, 1, int({wrapped})), '')) ELSE '' END) ELSE doc.text END")
+    return both.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

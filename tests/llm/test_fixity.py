@@ -24,3 +24,12 @@ def test_odd_rows(spark):
     df, none = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([], SCHEMA)
     assert [(r.archive, r.offset, r.damage) for r in audit(df, none).collect()] == [("a", 0, "missing")]
     assert audit(none, none).count() == 0 and audit(df, df.where("offset = 0")).count() == 0
+
+
+def test_records_that_share_an_offset(spark):
+    both = [("a", 0, "one", 1, "x"), ("a", 0, "two", 1, "x")]
+    frame = lambda rows: spark.createDataFrame(rows, SCHEMA)
+    near = ("a", 10, "three", 1, "x")
+    out = audit(frame([*both, near]), frame([*both, ("a", 10, "damaged for the test", 1, "x")])).collect()
+    assert [(r.offset, r.damage) for r in out] == [(10, "changed")]
+    assert [(r.offset, r.damage) for r in audit(frame([*both, near]), frame([both[0], near])).collect()] == [(0, "missing")]

@@ -43,3 +43,14 @@ def test_bad_hosts_take_their_documents_along(spark):
 def test_empty_and_repeated_rows(spark):
     assert judge_by_host(spark.createDataFrame([], SCHEMA)).count() == 0
     assert judge_by_host(spark.createDataFrame([(1, "a", "x", 1, 1)] * 4, SCHEMA)).count() == 4
+
+
+def test_the_limit_follows_what_is_usual_among_hosts(spark):
+    """A host where under half of the documents fail is rejected among clean hosts, and kept among hosts like it."""
+    clean = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    shares = {f"clean{h}": 0 for h in range(8)} | {"worse": 0.45}
+    alike = {f"alike{h}": 0.4 for h in range(8)} | {"worse": 0.45}
+    for hosts, rejected in ((shares, {"worse"}), (alike, set())):
+        rows = [(100 * n + i, h, clean(i) if i >= 100 * share else "short", 1, 1) for n, (h, share) in enumerate(hosts.items()) for i in range(100)]
+        out = judge_by_host(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert {r.host for r in out if not r.base_failed and not r.kept} == rejected

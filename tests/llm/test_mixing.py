@@ -80,3 +80,12 @@ def test_taken_documents_hold_the_planned_words(spark):
     assert {d: len(w) for d, w in words.items()} == {d: n for d, n in taken.items() if n}
     for w in words.values():  # no word twice more often than another
         assert max(map(w.count, w)) - min(map(w.count, w)) <= 1
+
+
+def test_taking_with_clashing_columns_and_without_ids(spark):
+    rows = [(None, f"s{i % 2}", f"w{i} " * (3 + i % 7), i, "cut", "mix", i) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, row int, cut string, mix string, size int")
+    plan = mix(df, lambda names: [1.0, 3.0])
+    out = take(df, plan).collect()
+    assert {(r.cut, r.mix) for r in out} == {("cut", "mix")} and all(r.text.split()[0] == f"w{r.row}" for r in out)
+    assert sum(len(r.text.split()) for r in out) == plan.selectExpr("sum(taken)").first()[0]
