@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ourives.llm.storage import materialize
 
 WORDS = 5
+BROADCAST_ROWS = 1_000_000  # most ids sent to all executors; more are joined by a shuffle
 BLOCK = 8  # shingles; a window is two neighbouring blocks
 # One random order of all shingles for each band: they are compared after an exclusive or with it.
 ORDERS = (0x2545F4914F6CDD1D, -0x61C8864680B583EB, 0x5851F42D4C957F2D, -0x3C6EF372FE94F82B, 0x14057B7EF767814F)
@@ -117,7 +118,9 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None, containment: fl
 
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = materialize(_bands(_shingled(rows, "row")).join(F.broadcast(materialize(_index(known))), "band").select("row", "template").distinct())
-    likely = materialize(_shingled(rows.join(found.select("row").distinct(), "row", "left_semi").distinct(), "row", "doc_id"))
+    ids = materialize(found.select("row").distinct())
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    likely = materialize(_shingled(rows.join(ids, "row", "left_semi").distinct(), "row", "doc_id"))
 
     sizes = known.select("template", "license", "stated", F.size(F.array_distinct("shingles")).alias("size"), F.size("shingles").alias("length"),
                          F.explode(F.array_distinct("shingles")).alias("shingle")).withColumn("step", F.greatest(F.lit(1), F.expr("length DIV 4")))
