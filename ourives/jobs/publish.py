@@ -4,7 +4,8 @@
   ``{dest}/ai/{tenant}/{type}/{dataset}``;
 * :func:`publish_bucket` upserts one tenant's snapshots as objects
   ``{root}/{bucket}/{dataset}.parquet`` of a flat bucket;
-* :func:`verify_publish` compares copies with their sources by content.
+* :func:`verify_publish` compares copies with their sources by content;
+* :func:`mend_published_copies` names the rows that differ and copies anew.
 
 Destinations are any URI Spark can write. Copies go through the same atomic
 snapshot swap as builds, so a reader never sees half a copy.
@@ -23,7 +24,7 @@ from ourives.jobs.build import BUCKET_RESULT_SCHEMA, bucket_name, default_run_lo
 from ourives.jobs.runlog import append_run_log, error_text, log_frame
 from ourives.sources.fs import FileSystem
 from ourives.sources.snapshots import (
-    current_version, new_run_id, read_tenant_snapshot, read_tenant_snapshots,
+    current_version, new_run_id, read_tenant_snapshot, read_tenant_snapshots, same_columns,
     write_tenant_snapshots,
 )
 from ourives.sources.storage import content_summary, snapshot_folders
@@ -107,34 +108,47 @@ def _copy(spark, dataset, part, dest, type_, staging, run_id):
         return {t: (counts[t], "success", None) if copies[t] == sources[t]
                 else (counts[t], "failed", "copy differs from source")
                 for t, _ in items}
+    out = {}
     try:
-        return run(part)
+        for _, items in same_columns(spark, part):
+            out.update(run(items))
     except Exception:
-        out = {}
         for item in part:
-            try:
-                out.update(run([item]))
-            except Exception as e:
-                out[item[0]] = (None, "failed", error_text(e))
-        return out
+            if item[0] not in out:
+                try:
+                    out.update(run([item]))
+                except Exception as e:
+                    out[item[0]] = (None, "failed", error_text(e))
+    return out
 
 
 def _summaries(spark: SparkSession, versions: list[tuple[str, str]]) -> dict[str, tuple]:
     """Tenant -> row count, checksums and columns of its version of a dataset."""
-    if not versions:
-        return {}
-    df = read_tenant_snapshots(spark, versions)
-    cols = sorted(c for c in df.columns if c != "tenant")
-    found = {r["tenant"]: (r["rows"], r["_h1"], r["_h2"], tuple(cols))
-             for r in content_summary(df, cols, ["tenant"]).collect()}
-    if set(found) - {t for t, _ in versions}:
-        raise ValueError("rows of an unknown tenant")
-    return {t: found.get(t, (0, None, None, tuple(cols))) for t, _ in versions}
+    out = {}
+    for schema, items in same_columns(spark, versions):
+        cols = sorted(c for c in schema.names if c != "tenant")
+        found = {r["tenant"]: (r["rows"], r["_h1"], r["_h2"], tuple(cols))
+                 for r in content_summary(read_tenant_snapshots(spark, items), cols, ["tenant"]).collect()}
+        if set(found) - {t for t, _ in items}:
+            raise ValueError("rows of an unknown tenant")
+        out |= {t: found.get(t, (0, None, None, tuple(cols))) for t, _ in items}
+    return out
 
 
 VERIFY_SCHEMA = "tenant string, dataset string, rows_source bigint, rows_dest bigint, status string"
 
 
+def _copies(spark: SparkSession, dest: str, type_: str) -> dict[tuple[str, str], str]:
+    """(tenant, dataset) -> newest version's folder of every published copy."""
+    fs, found = FileSystem(spark), {}
+    for t in fs.children(f"{dest.rstrip('/')}/ai"):
+        for d in fs.children(f"{t.path}/{type_}") if t.is_dir else []:
+            version = current_version(fs, d.path) if d.is_dir else None
+            if version:
+                found[(t.name, d.name)] = version
+    return found
+
+
 def verify_publish(spark: SparkSession, source: str, dest: str, type_: str) -> DataFrame:
     """Compare every published copy with its source snapshot.
 
@@ -142,14 +156,8 @@ def verify_publish(spark: SparkSession, source: str, dest: str, type_: str) -> D
     rows), 'mismatch', 'missing' (only the source has it) or 'extra' (only
     the copy has it). Byte sizes are ignored since rewriting changes them.
     """
-    fs = FileSystem(spark)
     src = {(t, d): p for t, d, p in snapshot_folders(spark, source)}
-    dst = {}
-    for t in fs.children(f"{dest.rstrip('/')}/ai"):
-        for d in fs.children(f"{t.path}/{type_}") if t.is_dir else []:
-            version = current_version(fs, d.path) if d.is_dir else None
-            if version:
-                dst[(t.name, d.name)] = version
+    dst = _copies(spark, dest, type_)
     rows = []
     for dataset in sorted({d for _, d in set(src) | set(dst)}):
         summaries = {side: _summaries(spark, [(t, p) for (t, d), p in found.items() if d == dataset])
@@ -165,6 +173,67 @@ def verify_publish(spark: SparkSession, source: str, dest: str, type_: str) -> D
     return spark.createDataFrame(rows, VERIFY_SCHEMA)
 
 
+DIFFERENCE_SCHEMA = "tenant string, dataset string, row_values array<string>, rows_source bigint, rows_dest bigint"
+BUCKETS = 1024  # of rows, by hash; what differs is looked for in differing buckets only
+
+
+def _differing_rows(spark: SparkSession, dataset: str, tenants: list[str], src: dict, dst: dict) -> DataFrame:
+    """Rows that the tenants' snapshots and copies of a dataset don't hold equally often.
+
+    Checksums of hash buckets are compared first. Only rows of differing buckets are then
+    written out as text, shuffled and counted. A column that one side lacks is NULL there."""
+    def side(found: dict, n: int) -> DataFrame:
+        out = None
+        for schema, items in same_columns(spark, [(t, found[t, dataset]) for t in tenants if (t, dataset) in found]):
+            df = read_tenant_snapshots(spark, items)
+            values = F.array(*(F.col(c).cast("string") if c in schema.names else F.lit(None).cast("string") for c in columns))
+            df = df.select("tenant", values.alias("row_values"), F.lit(n).alias("side"))
+            out = df if out is None else out.unionByName(df)
+        return out
+
+    columns = {}  # in the order of the source, then what only copies have
+    for found in (src, dst):
+        for schema, _ in same_columns(spark, [(t, found[t, dataset]) for t in tenants if (t, dataset) in found]):
+            columns |= dict.fromkeys(c for c in schema.names if c != "tenant")
+    sides = [s for s in (side(src, 1), side(dst, -1)) if s is not None]
+    rows = (sides[0].unionByName(sides[1]) if len(sides) > 1 else sides[0]).withColumn("hash", F.xxhash64("row_values")).withColumn(
+        "bucket", F.pmod("hash", F.lit(BUCKETS)))
+    sums = rows.groupBy("tenant", "bucket").agg(F.sum("side").alias("n"), F.sum(F.col("hash").cast("decimal(38,0)") * F.col("side")).alias("sum"))
+    suspect = sums.where("n <> 0 OR sum <> 0").select("tenant", "bucket")
+    counts = rows.join(F.broadcast(suspect), ["tenant", "bucket"], "left_semi").groupBy("tenant", "row_values").agg(
+        F.count_if(F.col("side") == 1).alias("rows_source"), F.count_if(F.col("side") == -1).alias("rows_dest"))
+    return counts.where("rows_source <> rows_dest").select("tenant", F.lit(dataset).alias("dataset"), "row_values", "rows_source", "rows_dest")
+
+
+def mend_published_copies(spark: SparkSession, source: str, dest: str, type_: str, report: str) -> DataFrame:
+    """Name every row in which copies differ from their source snapshots, and copy those anew.
+
+    One row per tenant, dataset and distinct row that the two sides don't hold equally often:
+    ``row_values`` (all values as text, in the order of the columns, without the tenant) and how often either
+    side holds it. It is written to the folder ``report`` before anything is mended. Missing copies are made;
+    equal copies and copies without a source stay untouched.
+    """
+    src, dst = {(t, d): p for t, d, p in snapshot_folders(spark, source)}, _copies(spark, dest, type_)
+    wrong: dict[str, list[str]] = {}
+    for r in verify_publish(spark, source, dest, type_).where("status IN ('mismatch', 'missing')").collect():
+        wrong.setdefault(r.dataset, []).append(r.tenant)
+    found = spark.createDataFrame([], DIFFERENCE_SCHEMA)
+    for dataset, tenants in wrong.items():
+        found = found.unionByName(_differing_rows(spark, dataset, tenants, src, dst))
+    found.write.parquet(report)
+    run_id = new_run_id()
+    staging = f"{dest.rstrip('/')}/_staging/{run_id}"
+    try:
+        for dataset, tenants in wrong.items():
+            for tenant, (_, status, error) in _copy(spark, dataset, [(t, src[t, dataset]) for t in tenants], dest, type_, staging, run_id).items():
+                if status != "success":
+                    raise OSError(f"could not mend {dataset} of {tenant}: {error}")
+    finally:
+        if FileSystem(spark).exists(staging):
+            FileSystem(spark).delete_tree(staging)
+    return spark.read.schema(DIFFERENCE_SCHEMA).parquet(report)
+
+
 def publish_bucket(spark: SparkSession, base: str, tenant: str, root: str,
                    dataset: str = "all", bucket: str | None = None) -> DataFrame:
     """Upsert a tenant's snapshots into ``{root}/{bucket}/{dataset}.parquet``.
@@ -209,16 +278,17 @@ def publish_buckets(spark: SparkSession, base: str, tenants: list[str], root: st
     try:
         for name in sorted({d for _, d, _ in folders}):
             items = [(t, p) for t, d, p in folders if d == name]
-            try:
-                df = read_tenant_snapshots(spark, items)
-                counts = write_tenant_snapshots(
-                    df, [t for t, _ in items],
-                    lambda t, n=name: f"{root.rstrip('/')}/{buckets[t]}/{n}.parquet",
-                    staging, run_id, keep_tenant_column=True)
-                rows += [(buckets[t], name, counts[t], "success", None) for t, _ in items]
-            except Exception as e:
-                msg = error_text(e)
-                rows += [(buckets[t], name, None, "failed", msg) for t, _ in items]
+            for _, own in same_columns(spark, items):
+                try:
+                    df = read_tenant_snapshots(spark, own)
+                    counts = write_tenant_snapshots(
+                        df, [t for t, _ in own],
+                        lambda t, n=name: f"{root.rstrip('/')}/{buckets[t]}/{n}.parquet",
+                        staging, run_id, keep_tenant_column=True)
+                    rows += [(buckets[t], name, counts[t], "success", None) for t, _ in own]
+                except Exception as e:
+                    msg = error_text(e)
+                    rows += [(buckets[t], name, None, "failed", msg) for t, _ in own]
     finally:
         if fs.exists(staging):
             fs.delete_tree(staging)

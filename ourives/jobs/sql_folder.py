@@ -52,15 +52,17 @@ def build_sql_folder(spark: SparkSession, src: SourceTables, folder: str, base:
 
     readable = [t for t in SOURCE_TABLES if src.readable(t)]
     log, running = [], []
+    session = spark.newSession()  # the caller's own views stay as they are
     try:
         with ThreadPoolExecutor(max_workers=4) as pool:
             for i, tenant in enumerate(all_tenants(src) if tenants is None else tenants):
                 own = src.for_tenants([tenant])
-                for t in readable:
-                    own[t].createOrReplaceTempView(t)
+                for t in readable:  # global views are the ones that another session can see
+                    own[t].createOrReplaceGlobalTempView(f"{t}_{run_id}")
+                    session.sql(f"CREATE OR REPLACE TEMPORARY VIEW {t} AS SELECT * FROM global_temp.{t}_{run_id}")
                 for j, (name, text) in enumerate(files.items()):
                     try:  # resolved here, while the views are this tenant's
-                        df = spark.sql(text)
+                        df = session.sql(text)
                     except Exception as e:
                         log.append({"tenant": tenant, "dataset": name, "rows": 0, "cols": 0,
                                     "seconds": 0.0, "status": "failed", "error": error_text(e)})
@@ -70,7 +72,7 @@ def build_sql_folder(spark: SparkSession, src: SourceTables, folder: str, base:
         log += [r.result() for r in running]
     finally:
         for t in readable:
-            spark.catalog.dropTempView(t)
+            spark.catalog.dropGlobalTempView(f"{t}_{run_id}")
         if fs.exists(staging):
             fs.delete_tree(staging)
     result = log_frame(spark, [{**r, "run_id": run_id, "phase": "build"} for r in log])

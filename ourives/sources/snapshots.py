@@ -26,6 +26,7 @@ from ourives.sources.fs import FileSystem
 
 VERSION = r"/(v\d{9}-[0-9a-f]{32})/[^/]+$"  # a data file's version, within its path
 SWAP_THREADS = 16
+_schemas: dict[str, StructType] = {}  # by version folder
 _made: dict[str, list[str]] = {}  # versions this application added, by snapshot, oldest first
 
 
@@ -129,8 +130,23 @@ def read_tenant_snapshot(spark: SparkSession, path: str, tenant: str | None = No
     return df
 
 
+def same_columns(spark: SparkSession, versions: list[tuple[str, str]]) -> list[tuple[StructType, list[tuple[str, str]]]]:
+    """Snapshot versions (tenant, version folder) grouped by the schema that each was written with.
+
+    Tenants' snapshots of one dataset differ when it was changed and rebuilt for some of them; files of
+    different schemas must not be read as one table, or columns get lost. Versions never
+    change, so each one's schema is looked up once in an application."""
+    with ThreadPoolExecutor(max_workers=SWAP_THREADS) as pool:
+        new = [v for _, v in versions if v not in _schemas]
+        _schemas.update(zip(new, pool.map(lambda v: spark.read.parquet(v).schema, new)))
+    groups: dict[str, list[tuple[str, str]]] = {}
+    for tenant, version in versions:
+        groups.setdefault(_schemas[version].json(), []).append((tenant, version))
+    return [(_schemas[own[0][1]], own) for own in groups.values()]
+
+
 def read_tenant_snapshots(spark: SparkSession, versions: list[tuple[str, str]]) -> DataFrame:
-    """Read snapshot versions (tenant, version folder) of one dataset as one table with a
+    """Read snapshot versions (tenant, version folder) of one schema as one table with a
     ``tenant`` column. Version names are unique, so they tell whose file a row is from."""
     df = spark.read.parquet(*[v for _, v in versions])
     owner = F.create_map(*[F.lit(x) for t, v in versions for x in (v.rsplit("/", 1)[1], t)])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.sources.fs import FileSystem
-from ourives.sources.snapshots import VERSION, current_version
+from ourives.sources.snapshots import VERSION, current_version, same_columns
 
 LISTING_SCHEMA = "path string, bytes bigint"
 
@@ -71,10 +71,9 @@ def dataset_manifest(spark: SparkSession, base: str,
         return spark.createDataFrame(
             [], "tenant string, dataset string, files bigint, bytes bigint, rows bigint, "
                 "cols int, format string, fields map<string,string>")
-    one_of = {d: p for _, d, p in folders}
-    width = {d: len(spark.read.parquet(p).columns) for d, p in one_of.items()}
+    width = {p: len(schema) for schema, own in same_columns(spark, [(t, p) for t, _, p in folders]) for _, p in own}
     known = spark.createDataFrame(
-        [(p.rsplit("/", 1)[1], t, d, width[d]) for t, d, p in folders],
+        [(p.rsplit("/", 1)[1], t, d, width[p]) for t, d, p in folders],
         "version string, tenant string, dataset string, cols int")
     files = (file_listing(spark, base, "*.parquet")
              .groupBy(F.regexp_extract("path", VERSION, 1).alias("version"))

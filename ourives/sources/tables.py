@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +61,16 @@ class SourceTables:
         self.missing: dict[str, set[str]] = {k: set(v) for k, v in (missing or {}).items()}
 
     def readable(self, name: str) -> bool:
-        """Whether the table can be resolved (its files or database table exist)."""
+        """Whether the table exists. Any other trouble in reading it is an error of its own."""
         try:
             self.raw(name).schema
             return True
-        except Exception:
+        except LookupError:
             return False
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     def missing_for(self, tenant: str, tables) -> list[str]:
         """Tables among ``tables`` that the tenant's source lacks."""
