@@ -104,3 +104,40 @@ def test_sql_files_become_snapshots_of_every_tenant(spark, data_dir, tmp_path):
         if r.dataset == "stores_per_class":
             found = read_tenant_snapshot(spark, f"{base}/{r.tenant}/stores_per_class")
             assert found.agg(F.sum("n")).first()[0] == per_tenant[r.tenant]
+
+
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_database_ranges_follow_the_keys(spark):
+    """Most keys lie close together, a few far away, and some rows have none: no row is lost, tasks get similar shares."""
+    url = "jdbc:derby:memory:ranges;create=true"
+    keys = [*range(1000)] * 2 + [10**12 + k for k in range(100)] + [5] * 300 + [None] * 50 + [-(10**9)]
+    spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "numes long, i int").write.jdbc(url, "lines", properties=DERBY)
+    df = jdbc.jdbc_scan(spark, url, "lines", DERBY, '"numes"', 6)
+    assert sorted(r.i for r in df.collect()) == list(range(len(keys)))
+    sizes = sorted(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) >= 6 and max(sizes) <= 2 * len(keys) / 6
+    assert len(jdbc.key_ranges(spark, url, "(SELECT * FROM lines WHERE 1 = 0)", '"numes"', 6, DERBY)) == 1
+
+
+def test_only_absent_tables_count_as_missing(spark):
+    url = "jdbc:derby:memory:partly;create=true"
+    spark.createDataFrame([("V1", "Venda")], "codevents string, desevents string").write.jdbc(url, "sljevent", properties=DERBY)
+    db = jdbc.tenant_databases(spark, {"a": url}, DERBY)
+    assert db.missing_for("a", ["stores", "code_lists"]) == ["stores"]
+    assert [(r.list_name, r.code) for r in db["code_lists"].collect()] == [("sales_event", "V1")]
+    assert "code_lists.color" in db.missing["a"]
+    # a database that can't be reached is no missing table
+    refused = jdbc.tenant_databases(spark, {"a": "jdbc:derby:memory:not_there"}, DERBY)
+    with pytest.raises(Exception, match="not_there"):
+        refused.missing_for("a", ["stores"])
+
+
+def test_sql_files_leave_the_callers_views_alone(spark, tmp_path):
+    (tmp_path / "n.sql").write_text("SELECT count(*) AS n FROM stores")
+    spark.range(7).createOrReplaceTempView("stores")
+    src = SourceTables.from_frames(spark, {"stores": spark.createDataFrame([("a", "01", "X", "R")], "tenant string, cemps string, class string, razas string")})
+    assert [r.status for r in build_sql_folder(spark, src, str(tmp_path), str(tmp_path / "out"), ["a"]).collect()] == ["success"]
+    assert spark.table("stores").count() == 7
+    spark.catalog.dropTempView("stores")
