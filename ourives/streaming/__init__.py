@@ -1,8 +1,5 @@
 """Incremental maintenance of datasets as source rows arrive.
 
-Without a transactional table format, stored tables are partitioned Parquet
-folders updated partition by partition (:mod:`ourives.streaming.table_merge`):
-each change rewrites only the partitions it touches and swaps them in
-atomically, and each partition records the batch ids already applied to it,
-so a replayed batch (after a stop or an executor loss) changes nothing.
+Every batch adds a folder of its own to a stored table (:mod:`ourives.streaming.batch_folders`), so a
+batch repeated after a stop or an executor loss changes nothing.
 """

@@ -2,9 +2,9 @@
 
 Sources are folders where new Parquet files land (any order, any batch
 split); other tables are static. Each micro-batch is handled in
-``foreachBatch`` and merged into stored tables with
-:mod:`ourives.streaming.table_merge`: the streaming checkpoint records which
-files were consumed and every table the newest batch merged into it, so a restart after a stop neither loses nor double counts rows.
+``foreachBatch`` and adds a folder to stored tables (:mod:`ourives.streaming.batch_folders`): the
+streaming checkpoint records which files were consumed, and a batch repeated after a stop finds its
+folder, so no rows are lost or counted twice.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ourives.functions import to_date, trim_text
 from ourives.operators import latest_per_key
+from ourives.plans.sales import build_sales
 from ourives.plans.sales_analytics import daily_store_sales
 from ourives.sources.fs import FileSystem
 from ourives.sources.schemas import SOURCE_SCHEMAS
 from ourives.sources.tables import SourceTables, conform
 from ourives.streaming import sales_table
-from ourives.streaming.table_merge import merge_partitions, read_table
+from ourives.streaming.batch_folders import put_batch, read_batches
 
 DAILY_COLUMNS = ["tenant", "Empresa", "Data", "qty", "net", "cost", "gross", "operations",
                  "customer_days"]
@@ -57,95 +59,45 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str, available_now:
     return q
 
 
-# sales snapshot -------------------------------------------------------------
-
 def stream_sales_snapshot(spark: SparkSession, src: SourceTables, landing: str, table: str,
                           checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None, period: str = "month"):
+                          max_files_per_trigger: int | None = None):
     """Merge streamed movement lines into the stored sales table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sales_table.merge_lines(spark, src, table, conform(batch, "movement_lines"),
-                                _stream_id(spark, checkpoint), batch_id, period)
+        sales_table.merge_lines(src, table, conform(batch, "movement_lines"), _stream_id(spark, checkpoint), batch_id)
 
     return _run(landing_stream(spark, landing, "movement_lines", max_files_per_trigger),
                 handle, checkpoint, "sales_snapshot", available_now)
 
 
-# daily store sales ----------------------------------------------------------
-
-def _daily_schema(spark: SparkSession, src: SourceTables) -> StructType:
-    sales = sales_table.read_sales_table(spark, "/nonexistent-ourives-table", src)
-    d = daily_store_sales(sales)
-    return StructType(d.schema.fields + [StructType([]).add("period", "string").fields[0]])
-
-
-def _replace_by_key(keys: list[str]):
-    def combine(old: DataFrame, change: DataFrame) -> DataFrame:
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(change[k])
-            cond = c if cond is None else cond & c
-        return old.join(change.select(*keys), cond, "left_anti").unionByName(change)
-    return combine
-
-
 def stream_daily_store_sales(spark: SparkSession, src: SourceTables, landing: str, table: str,
                              sales_state: str, checkpoint: str, available_now: bool = True,
-                             max_files_per_trigger: int | None = None, period: str = "month"):
+                             max_files_per_trigger: int | None = None):
     """Keep daily store totals current while movement lines arrive.
 
     Each batch is first merged into a stored sales table (``sales_state``);
-    then the days the batch touched are recomputed from it and replace their
-    rows in the daily table. A late, back-dated line thus updates its own
+    then the days the batch touched are computed anew from it and take the place of
+    their earlier rows. A late, back-dated line thus updates its own
     day; a repeated line counts again, as in a batch build.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = conform(batch, "movement_lines")
-        stream = _stream_id(spark, checkpoint)
-        # the batch's sales increments feed both steps; keep them for the batch
-        inc = sales_table.sales_increments(src, lines, period).persist()
-        sales_table.merge_lines(spark, src, sales_state, lines, stream, batch_id, period,
-                                increments=inc)
-        days = inc.select("tenant", "period", "Empresa", "Data").distinct()
-        schema = sales_table.table_schema(spark, src)
-        state = read_table(spark, sales_state, schema).join(
-            F.broadcast(days.select("tenant", "period").distinct()), ["tenant", "period"],
-            "left_semi")
-        sales_rows = state.join(days, [state.tenant == days.tenant,
-                                       state.period == days.period,
-                                       state.Empresa.eqNullSafe(days.Empresa),
-                                       state.Data == days.Data], "left_semi")
-        fresh = daily_store_sales(sales_rows.select(*sales_table.SALES_COLUMNS))
-        fresh = fresh.withColumn("period", F.date_format("Data", sales_table.PERIOD_FORMATS[period]))
-        try:
-            merge_partitions(spark, table, _daily_schema(spark, src), ["tenant", "period"], fresh,
-                             _replace_by_key(["tenant", "Empresa", "Data"]), stream, batch_id)
-        finally:
-            inc.unpersist()
+        lines, stream = conform(batch, "movement_lines"), _stream_id(spark, checkpoint)
+        sales_table.merge_lines(src, sales_state, lines, stream, batch_id)
+        days = lines.where("tipoops < 90").select("tenant", trim_text("emps").alias("Empresa"), to_date("datas").alias("Data")).distinct()
+        fresh = daily_store_sales(sales_table.read_sales_table(spark, sales_state, src, days))
+        put_batch(fresh.withColumn("_written", F.current_timestamp()), table, stream, batch_id)
 
     return _run(landing_stream(spark, landing, "movement_lines", max_files_per_trigger),
                 handle, checkpoint, "daily_store_sales", available_now)
 
 
 def read_daily_table(spark: SparkSession, table: str, src: SourceTables) -> DataFrame:
-    return read_table(spark, table, _daily_schema(spark, src)).select(*DAILY_COLUMNS)
-
-
-# newest fx quotes -----------------------------------------------------------
-
-FX_SCHEMA = StructType([
-    SOURCE_SCHEMAS["fx_quotes"]["tenant"],
-    StructType([]).add("_key", "string").fields[0],
-    SOURCE_SCHEMAS["fx_quotes"]["cmoes"],
-    SOURCE_SCHEMAS["fx_quotes"]["datas"],
-    SOURCE_SCHEMAS["fx_quotes"]["valos"],
-])
-
-
-def _newest(old: DataFrame, change: DataFrame) -> DataFrame:
-    """Newest quotes over old and new rows together: the same rule as a
-    batch build, and associative, so merging in any order agrees."""
-    return latest_per_key(old.unionByName(change), "cmoes", "datas", "valos")
+    """The newest row of every store and day."""
+    schema = daily_store_sales(build_sales(src)).withColumn("_written", F.current_timestamp()).schema
+    rows = read_batches(spark, table, schema)
+    keys = ["tenant", "Empresa", "Data"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*(c for c in DAILY_COLUMNS if c not in keys)), "_written").alias("row"))
+    return newest.select(*keys, "row.*").select(*DAILY_COLUMNS)
 
 
 def stream_latest_fx_rates(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -154,21 +106,17 @@ def stream_latest_fx_rates(spark: SparkSession, landing: str, table: str, checkp
     """Maintain every distinct value at each currency's newest date.
 
     An older quote changes nothing, a newer one replaces the currency's
-    rows, an equal date adds its value. The table is partitioned by tenant.
+    rows, an equal date adds its value.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quotes = conform(batch, "fx_quotes")
-        change = latest_per_key(quotes, "cmoes", "datas", "valos")
-        merge_partitions(spark, table, FX_SCHEMA, ["tenant"], change, _newest_by_tenant,
-                         _stream_id(spark, checkpoint), batch_id)
+        newest = latest_per_key(conform(batch, "fx_quotes"), "cmoes", "datas", "valos")
+        put_batch(newest.select(*FX_COLUMNS), table, _stream_id(spark, checkpoint), batch_id)
 
     return _run(landing_stream(spark, landing, "fx_quotes", max_files_per_trigger),
                 handle, checkpoint, "latest_fx_rates", available_now)
 
 
-def _newest_by_tenant(old: DataFrame, change: DataFrame) -> DataFrame:
-    return _newest(old.select(*FX_SCHEMA.fieldNames()), change.select(*FX_SCHEMA.fieldNames()))
-
-
 def read_fx_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_table(spark, table, FX_SCHEMA).select(*FX_COLUMNS)
+    """The newest quotes among those that were the newest of their batch."""
+    schema = StructType([SOURCE_SCHEMAS["fx_quotes"][c] for c in FX_COLUMNS])
+    return latest_per_key(read_batches(spark, table, schema), "cmoes", "datas", "valos").select(*FX_COLUMNS)

@@ -1,107 +1,51 @@
-"""The sales dataset as a stored table that grows by merging line batches.
+"""The sales dataset as a stored table that grows by batches of lines.
 
-Sales rows are sums over movement lines, so a batch of new lines can be
-folded into the stored rows: each batch line adds to the row of its group or
-inserts the group. Two things make this exact:
-
-* rows keep hidden helper columns: ``_k`` (the full group key, including the
-  raw timestamp ``_datas``) and ``_qtds`` (the raw quantity sum), because
-  ``Qtd`` truncates *after* summing and cannot be added up itself;
-* the four rounded amounts are sums of per-line rounded values and add up.
-
-The table is partitioned by tenant and month (``period``, ``yyyy-MM`` of
-``Data``), so a batch rewrites only the months it touches. :func:`read_sales_table` returns the rows with the
-sales dataset's columns.
+Sales rows are sums over movement lines. Each batch adds a folder of partial sums, and
+:func:`read_sales_table` adds them up. Partial rows keep two helper columns, since the dataset's own can't be
+added up: the full timestamp ``_datas``, which is part of the group, and the raw quantity ``_qtds``, as
+``Qtd`` truncates *after* summing. The rounded amounts are sums of lines rounded one by one and add up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType, TimestampNTZType
+from pyspark.sql.types import DecimalType, TimestampNTZType
 
-from ourives.functions import concat_id, to_date, to_integer
-from ourives.plans.sales import (
-    SALES_COLUMNS, SALES_GROUP, enriched_sales_lines, sales_group_columns, sales_measures,
-)
+from ourives.plans.sales import SALES_GROUP, enriched_sales_lines, finish_sales, sales_group_columns, sales_measures
 from ourives.sources.tables import SourceTables
-from ourives.streaming.table_merge import merge_partitions, read_table
+from ourives.streaming.batch_folders import put_batch, read_batches
 
-PARTITIONS = ["tenant", "period"]
-# Partition granularity of stored tables: date format of the ``period`` column.
-PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 AMOUNTS = ["Total_Liq", "Desconto", "Desconto_validado", "Custo", "Total_Bruto"]
-_KEY_COLS = [o for o, _ in SALES_GROUP] + ["Tipo_operacao", "No_Oper", "_datas"]
-
-
-def _group_key() -> F.Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in _KEY_COLS])), 256)
-
-
-def sales_increments(src: SourceTables, lines: DataFrame, period: str = "month") -> DataFrame:
-    """Partial sales rows of some lines, with the helper columns."""
-    g = enriched_sales_lines(src, lines).groupBy(*sales_group_columns()).agg(*sales_measures())
-    return _finish(g.withColumnRenamed("_qtd_raw", "_qtds"), period)
-
-
-def _finish(g: DataFrame, period: str = "month") -> DataFrame:
-    return g.select(
-        "tenant", "Empresa", "Classificacao_Emp", "Operacao", "Tipo_operacao", "No_Oper",
-        to_date("_datas").alias("Data"), "Cod_Cliente", "Nome_Cliente", "Cod_Vend",
-        "Consultora", "Grande_Grupo", "Cod_Prod", "Cod_Barras", "Tamanho",
-        to_integer("_qtds", "bigint").alias("Qtd"), *AMOUNTS, "Evento", "Desc_Evento",
-        concat_id("Cod_Cliente", to_date("_datas")).alias("ID_Venda"),
-        F.col("_datas").cast(TimestampNTZType()).alias("_datas"),
-        F.col("_qtds").cast(DecimalType(22, 3)).alias("_qtds"),
-        _group_key().alias("_k"),
-        F.date_format(to_date("_datas"), PERIOD_FORMATS[period]).alias("period"))
-
-
-def table_schema(spark: SparkSession, src: SourceTables) -> StructType:
-    empty = sales_increments(src, src["movement_lines"].limit(0))
-    return StructType([f for f in empty.schema.fields])
-
-
-def _add(old: DataFrame, change: DataFrame) -> DataFrame:
-    both = old.unionByName(change)
-    keep = [c for c in both.columns if c not in AMOUNTS + ["_qtds", "Qtd"]]
-    g = both.groupBy(*keep).agg(F.sum("_qtds").alias("_qtds"),
-                                *[F.sum(c).alias(c) for c in AMOUNTS])
-    return g.withColumn("Qtd", to_integer("_qtds", "bigint"))
-
+GROUP = ["tenant", *(o for o, _ in SALES_GROUP), "Tipo_operacao", "No_Oper", "_datas"]
 
-def merge_lines(spark: SparkSession, src: SourceTables, table: str, lines: DataFrame,
-                stream: str, batch: int = 0, period: str = "month",
-                increments: DataFrame | None = None) -> list[tuple]:
-    """Fold a batch of movement lines into the stored sales table.
 
-    Merging the same batch of a stream twice changes nothing. Returns the (tenant,
-    period) partitions rewritten.
-    """
-    inc = sales_increments(src, lines, period) if increments is None else increments
-    schema = table_schema(spark, src)
-    return merge_partitions(spark, table, schema, PARTITIONS, inc, _add, stream, batch)
+def sales_increments(src: SourceTables, lines: DataFrame) -> DataFrame:
+    """Partial sales rows of some lines."""
+    grouped = enriched_sales_lines(src, lines).groupBy(*sales_group_columns()).agg(*sales_measures())
+    return grouped.select(*GROUP[:-1], F.col("_datas").cast(TimestampNTZType()).alias("_datas"),
+                          F.col("_qtd_raw").cast(DecimalType(22, 3)).alias("_qtds"), *AMOUNTS)
 
 
-def read_sales_table(spark: SparkSession, table: str, src: SourceTables | None = None,
-                     schema: StructType | None = None) -> DataFrame:
-    """The stored rows with exactly the sales dataset's columns."""
-    if schema is None:
-        schema = table_schema(spark, src)
-    return read_table(spark, table, schema).select(*SALES_COLUMNS)
+def merge_lines(src: SourceTables, table: str, lines: DataFrame, stream: str, batch: int = 0) -> bool:
+    """Add a batch of movement lines to the stored sales table; False if it was already in."""
+    return put_batch(sales_increments(src, lines), table, stream, batch)
 
 
-def write_full(spark: SparkSession, src: SourceTables, table: str, lines: DataFrame | None = None,
-               batch_id: str = "initial", period: str = "month") -> list[tuple]:
-    """Load a table from scratch (a merge into an empty table)."""
-    return merge_lines(spark, src, table, src["movement_lines"] if lines is None else lines,
-                       batch_id, period=period)
+def read_sales_table(spark: SparkSession, table: str, src: SourceTables, days: DataFrame | None = None) -> DataFrame:
+    """The table's rows with exactly the sales dataset's columns; with ``days`` (``tenant``, ``Empresa``, ``Data``),
+    those of these stores' days."""
+    parts = read_batches(spark, table, sales_increments(src, src["movement_lines"].limit(0)).schema)
+    if days is not None:
+        parts = parts.alias("p").join(days.alias("d"), F.expr(
+            "p.tenant = d.tenant AND p.Empresa <=> d.Empresa AND to_date(p._datas) = d.Data"), "left_semi")
+    added = parts.groupBy(*GROUP).agg(F.sum("_qtds").alias("_qtd_raw"), *(F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in AMOUNTS))
+    return finish_sales(added)
 
 
 def sales_incremental_merge(spark: SparkSession, src: SourceTables, table: str,
-                            batch_lines: DataFrame, batch_id: str,
-                            period: str = "month") -> DataFrame:
-    """Merge a later batch of movement lines into a stored sales table and
+                            batch_lines: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of movement lines into a stored sales table, which it begins if there is none, and
     return the table's rows. A batch id merged before is skipped."""
-    merge_lines(spark, src, table, batch_lines, batch_id, period=period)
+    merge_lines(src, table, batch_lines, batch_id)
     return read_sales_table(spark, table, src)
