@@ -35,11 +35,11 @@ def _tenants(src: SourceTables) -> list[str]:
     return sorted(presence["movement_lines"])
 
 
-def _built(spark, folder, job):
+def _built(spark, folder, job, first_tenant_only=False):
     src = SourceTables.from_folder(spark, folder)
     work = work_folder(spark, job)
     base = f"{work}/snapshots"
-    log = build_jobs.build_all_tenants(spark, src, base)
+    log = build_jobs.build_all_tenants(spark, src, base, _tenants(src)[:1] if first_tenant_only else None)
     return src, work, base, log
 
 
@@ -90,12 +90,12 @@ def _buckets(spark, folder, job):
 
 
 def publish_bucket_query(spark: SparkSession, folder: str) -> DataFrame:
-    src, work, base, _ = _built(spark, folder, "publish-bucket")
+    src, work, base, _ = _built(spark, folder, "publish-bucket", True)
     return publish_jobs.publish_bucket(spark, base, _tenants(src)[0], f"{work}/buckets")
 
 
 def read_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
-    src, work, base, _ = _built(spark, folder, "read-snapshot")
+    src, work, base, _ = _built(spark, folder, "read-snapshot", True)
     tenant = _tenants(src)[0]
     root = f"{work}/buckets"
     publish_jobs.publish_bucket(spark, base, tenant, root, "sales")
