@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ourives.llm.storage import materialize
+from ourives.llm.storage import discard, materialize
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -27,6 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
         new = materialize(hooked.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         # done once every node has one link and no node is both hooked and hooked onto
         state = new.agg(F.count("*").alias("n"), F.count_distinct("u").alias("nodes")).first()
+        discard(large)
+        discard(links)
         links = new
         if state.n == state.nodes and new.join(new.select(F.col("v").alias("u")).distinct(), "u", "left_semi").isEmpty():
             break

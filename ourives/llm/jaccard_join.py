@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ourives.llm.batches import by_bytes
 from ourives.llm.components import components
-from ourives.llm.storage import materialize
+from ourives.llm.storage import discard, materialize
 from ourives.llm.words import mix, shingles, word_hashes
 
 CELLS = 1 << 22  # counters of shingles; several shingles share one
@@ -114,10 +114,11 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     members = materialize(linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     firsts = linkable.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
     shared = firsts.groupBy("shingle").count().where("count > 1").select("shingle")
-    entries = materialize(firsts.join(shared, "shingle").distinct())
+    found = materialize(firsts.join(shared, "shingle").distinct())
     # a shingle's pivot is the set that has the fewest rarer ones
-    pivots = entries.groupBy("shingle").agg(F.min(F.struct("at", "n", "set_id")).alias("pivot"))
-    entries = materialize(entries.join(pivots, "shingle"))
+    pivots = found.groupBy("shingle").agg(F.min(F.struct("at", "n", "set_id")).alias("pivot"))
+    entries = materialize(found.join(pivots, "shingle"))
+    discard(found)
 
     def may_match(a: str, b: str) -> str:
         """Whether two sets that share this shingle, but none before it, can overlap enough."""
@@ -156,6 +157,7 @@ def link(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     labelled = materialize(labelled.join(center, F.col("pivot.set_id") == F.col("center"), "left").select(
         "shingle", "set_id", "n", "at", "label", (F.col("label") != F.coalesce("center_label", "pivot.set_id")).alias("apart"),
         (F.col("set_id") == F.col("pivot.set_id")).alias("is_pivot")))
+    discard(entries)
     apart, others = labelled.where("apart"), labelled.where("NOT is_pivot")
     rest = apart.alias("e").join(others.alias("o"), F.expr(
         "e.shingle = o.shingle AND e.label <> o.label AND (NOT o.apart OR e.set_id < o.set_id) AND " + may_match("e", "o")))

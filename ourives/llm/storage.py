@@ -20,6 +20,18 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
 
 
+_made: set[str] = set()  # names of the folders that materialize wrote
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``materialize`` wrote, once nothing reads it any more."""
+    spark = table.sparkSession
+    for folder in {f.rsplit("/", 1)[0] for f in table.inputFiles()}:
+        if folder.rsplit("/", 1)[1] in _made:
+            jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps neither recompute
     it nor depend on the executors that made it. The folder goes when the
@@ -27,4 +39,5 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_folder(df.sparkSession)
     df.write.parquet(path)
     delete_at_exit(df.sparkSession, path)
+    _made.add(path.rsplit("/", 1)[1])
     return df.sparkSession.read.schema(df.schema).parquet(path)
