@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, with MaxScore pruning.
 
 The dimensions of a query are its terms, and a dimension's postings are the values that the
-vectors of a shard have in it. What a term can add to a score is bounded by its smallest and
-largest value. Terms are taken by falling range of what they add: the essential ones,
-which alone could lift a vector among the best k, are added up for all vectors of the shard;
-the others are probed only for vectors that could still get there. Shards give their
-best k for each query, of which the best k are kept.
+vectors of a shard have in it. What a term can add to a score lies between two bounds, from its smallest and
+largest value. A task searches its vectors shard by shard and carries each query's k best results along; the last of
+them is the bar for the next shard. By it the terms, ordered by falling range, fall in two: a vector that has no more
+than the least in all *essential* terms can't reach the bar with the others. So the essential
+terms are added up for the whole shard, and the non-essential ones are probed only for vectors that are
+still competitive. Of the tasks' best k for each query the best k are kept.
 """
 
 from __future__ import annotations
@@ -20,34 +21,51 @@ from pyspark.sql import functions as F
 from ourives.llm.storage import materialize
 
 QUERY_BLOCK = 20_000  # queries sent to all executors at a time, about
-SHARD = 8192  # vectors searched together
-STEP = 8  # terms probed between two looks at the scores
+SHARD = 2048  # vectors searched together
+STEP = 8  # non-essential terms probed between two looks at the scores
+NONE = -(2**62)  # score of a place that no vector has taken yet
 
 
-def search_shard(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int):
-    """Yield ``(query, positions, scores)``: for each query the shard's best ``k`` vectors,
-    higher scores and then smaller ids first, without the one whose id is the query's own."""
+def essential_terms(least: np.ndarray, most: np.ndarray, bar: int) -> int:
+    """How many leading terms are essential, given the least and most that each term can add.
+
+    With the least in all of these, even the most in all others stays below ``bar``."""
+    reach = np.append(0, np.cumsum(least)) + np.append(np.cumsum(most[::-1])[::-1], 0)
+    return min(int((reach >= bar).sum()), len(least))
+
+
+def search_shard(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, scores: np.ndarray, found: np.ndarray) -> None:
+    """Bring each query's best results so far, ``scores`` and ``found`` (ids), up to date with a shard.
+
+    Both have a row for each query, best first: higher scores, then smaller ids. A vector whose id
+    is the query's ``own`` is left out."""
+    k = scores.shape[1]
     low, high = vectors.min(0), vectors.max(0)
     postings = np.ascontiguousarray(vectors.T)
     for q, query in enumerate(queries):
-        ends = np.sort(np.stack([query * low, query * high]), 0)
-        terms = np.argsort(ends[0] - ends[1], kind="stable")
-        # the most and the least that the terms from here on can add
-        most, least = (np.append(np.cumsum(e[terms][::-1])[::-1], 0) for e in ends[::-1])
+        least, most = np.sort(np.stack([query * low, query * high]), 0)
+        terms = np.argsort(least - most, kind="stable")
+        least, most, bar = least[terms], most[terms], scores[q, -1]
+        done = essential_terms(least, most, bar)
+        if done == 0:
+            continue  # no vector of the shard can reach the bar
+        rest_least, rest_most = (np.append(np.cumsum(e[::-1])[::-1], 0) for e in (least, most))
         alive = np.flatnonzero(ids != own[q])
-        scores = np.zeros(len(alive), np.int64)
-        for at in range(0, len(terms), STEP):
-            part = terms[at : at + STEP]
-            block = postings[part] if len(alive) == len(ids) else postings[np.ix_(part, alive)]
-            scores += query[part] @ block
-            done = min(at + STEP, len(terms))
+        sums = (query[terms[:done]] @ postings[terms[:done]])[alive]
+        while True:
             if len(alive) > k:
-                bar = np.partition(scores, len(scores) - k)[-k] + least[done]
-                keep = scores + most[done] >= bar
-                if not keep.all():
-                    alive, scores = alive[keep], scores[keep]
-        best = np.lexsort((ids[alive], -scores))[:k]
-        yield q, alive[best], scores[best]
+                bar = max(bar, np.partition(sums, len(sums) - k)[-k] + rest_least[done])
+            keep = sums + rest_most[done] >= bar
+            alive, sums = alive[keep], sums[keep]
+            if done == len(terms) or not len(alive):
+                break
+            probed = terms[done : done + STEP]
+            sums = sums + query[probed] @ postings[np.ix_(probed, alive)]
+            done += len(probed)
+        if len(alive):
+            sums, near = np.append(scores[q], sums), np.append(found[q], ids[alive])
+            best = np.lexsort((near, -sums))[:k]
+            scores[q], found[q] = sums[best], near[best]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -67,28 +85,33 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vectors = materialize(vectors.where(sound).select("vec_id", F.col("vector").cast("array<bigint>")).distinct())
     queries = materialize(queries.where(sound).select("vec_id", F.col("vector").cast("array<bigint>")).distinct())
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    found = None
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    results = None
     for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
         by_length = {}
-        for r in rows:
+        for r in queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect():
             by_length.setdefault(len(r.vector), []).append(r)
         sent = vectors.sparkSession.sparkContext.broadcast(
             {n: (np.array([r.vec_id for r in own]), np.array([r.vector for r in own], np.int64)) for n, own in by_length.items()})
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            best = {n: (np.full((len(own), k), NONE), np.zeros((len(own), k), np.int64)) for n, (own, _) in sent.value.items()}
             for batch in batches:
                 sizes = np.diff(batch["vector"].offsets.to_numpy())
-                for size in set(sizes.tolist()) & set(sent.value):
+                for size in set(sizes.tolist()) & set(best):
                     own, matrix = sent.value[size]
                     rows = np.flatnonzero(sizes == size)
                     for at in range(0, len(rows), SHARD):
                         shard = batch.take(pa.array(rows[at : at + SHARD]))
-                        ids = shard["vec_id"].to_numpy()
-                        hits = [(np.full(len(p), own[q]), ids[p], s) for q, p, s in search_shard(matrix, _matrix(shard["vector"]), ids, own, k)]
-                        yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*hits)], ["query_id", "vec_id", "score"])
+                        search_shard(matrix, own, _matrix(shard["vector"]), shard["vec_id"].to_numpy(), *best[size])
+            for size, (scores, found) in best.items():
+                taken = scores > NONE
+                yield pa.record_batch([pa.array(np.repeat(sent.value[size][0], k)[taken.ravel()]), pa.array(found[taken]), pa.array(scores[taken])],
+                                      ["query_id", "vec_id", "score"])
 
-        part = vectors.mapInArrow(run, "query_id long, vec_id long, score long")
-        found = part if found is None else found.unionByName(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = vectors.mapInArrow(run, "query_id long, vec_id long, score long").withColumn("rank", F.row_number().over(order))
+        # written at once, so that the executors hold one block of queries at a time
+        found = materialize(found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+        sent.destroy()
+        results = found if results is None else results.unionByName(found)
+    return results

@@ -1,6 +1,8 @@
 import random
 
-from ourives.llm.maxscore import top_k
+import numpy as np
+
+from ourives.llm.maxscore import NONE, essential_terms, search_shard, top_k
 
 SCHEMA = "vec_id long, vector array<int>, score string, rank int"
 
@@ -25,3 +27,22 @@ def test_few_or_no_rows(spark):
     df = spark.createDataFrame([(1, [1, 2], "x", 1), (2, [3, 4], "x", 1)], SCHEMA)
     assert [tuple(r) for r in top_k(df, df.where("vec_id = 1")).collect()] == [(1, 1, 2, 11)]
     assert top_k(df.limit(0), df).count() == 0 and top_k(df, df.limit(0)).count() == 0
+
+
+def test_only_terms_that_can_lift_a_vector_to_the_bar_are_essential():
+    least, most = np.array([0, 0, 0, 0]), np.array([50, 30, 10, 5])
+    # 45 can be reached without the first term, 46 can't; nothing reaches 96
+    assert [essential_terms(least, most, bar) for bar in (NONE, 0, 15, 16, 45, 46, 95, 96)] == [4, 4, 3, 2, 2, 1, 1, 0]
+
+
+def test_results_carried_over_many_shards_match_all_products():
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-50, 50, (3000, 24)) * rng.choice([1, 1, 9], (3000, 1))
+    vectors[2000:2100] = vectors[:100]
+    ids, queries = rng.permutation(3000), vectors[:40]
+    scores, found = np.full((40, 7), NONE), np.zeros((40, 7), np.int64)
+    for at in range(0, 3000, 97):
+        search_shard(queries, ids[:40], vectors[at : at + 97], ids[at : at + 97], scores, found)
+    for q in range(40):
+        best = sorted((-int(s), int(i)) for s, i in zip(vectors @ queries[q], ids) if i != ids[q])[:7]
+        assert [(-int(s), int(i)) for s, i in zip(scores[q], found[q])] == best
