@@ -7,7 +7,7 @@ groups whose inventory type is 1 or 2 count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.functions import key, number_to_text, to_integer, trim_text
@@ -84,8 +84,8 @@ def stock_value_by_store(valuation: DataFrame) -> DataFrame:
         F.count_distinct("Cod_Prod").alias("products"))
 
 
-def on_hand_by_product(src: SourceTables) -> DataFrame:
-    """tenant, ``_kp`` (product key), ``on_hand``: stock of valued groups.
+def on_hand_by_product(src: SourceTables, *also: Column) -> DataFrame:
+    """tenant, ``_kp`` (product key), the columns ``also``, ``on_hand``: stock of valued groups.
 
     Each stock row counts once (a semi-join on the stock group), NULL
     quantities are skipped; the sum aggregates partially before the shuffle.
@@ -94,7 +94,7 @@ def on_hand_by_product(src: SourceTables) -> DataFrame:
         F.col("_kg").isNotNull())
     sb = (src["stock_balances"].withColumn("_kg", key("grupos"))
           .join(groups, ["tenant", "_kg"], "left_semi"))
-    return sb.groupBy("tenant", key("cpros").alias("_kp")).agg(
+    return sb.groupBy("tenant", key("cpros").alias("_kp"), *also).agg(
         F.sum("sqtds").alias("on_hand"))
 
 

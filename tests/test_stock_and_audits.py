@@ -1,12 +1,14 @@
 import pytest
 from compare import assert_same, duck
+from pyspark.sql import functions as F
 
-from ourives.plans import audits, catalog, stock
+from ourives.plans import audits, catalog, stock, transfers
 from ourives.plans.reference_sql import reference_sql
 
 CASES = {
     "stock_value_by_store": stock.stock_value_by_store_query,
     "stock_replenishment_needs": stock.stock_replenishment_needs_query,
+    "store_transfer_proposals": transfers.store_transfer_proposals_query,
     "inactive_products_with_stock": stock.inactive_products_with_stock_query,
     "unsold_active_products": catalog.unsold_active_products_query,
     "orphan_reference_audit": audits.orphan_reference_audit_query,
@@ -20,3 +22,11 @@ CASES = {
 def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     assert_same(CASES[name](spark, folder), duck(folder), reference_sql(name))
+
+
+def test_first_giver_serves_first_taker_until_one_is_done(spark):
+    rows = [("t", "p", "A", 5), ("t", "p", "B", 7), ("t", "p", "C", -6), ("t", "p", "D", -6), ("t", "p", "E", 0), ("t", "p", "F", -3),
+            ("t", "q", "A", 2), ("u", "q", "B", -2)]
+    balances = spark.createDataFrame(rows, "tenant string, product string, store string, balance int").withColumn("balance", F.expr("CAST(balance AS decimal(22,3))"))
+    found = {(r.Cod_Prod, r.from_store, r.to_store): int(r.quantity) for r in transfers.store_transfers(balances).collect()}
+    assert found == {("p", "B", "C"): 6, ("p", "B", "D"): 1, ("p", "A", "D"): 5}
