@@ -2,10 +2,10 @@
 
 A zstandard dictionary is trained on blocks of good labelled texts and one on blocks of
 bad ones. A document is compressed block by block with either; the difference of the two
-sizes over their sum says which it resembles, and a logistic curve, fitted on
-labelled documents that the dictionaries haven't seen, makes a probability of it. Letters
-are reduced to their case first: the dictionaries then learn how a text is built
-and not which names and passages happen to be in the sample.
+sizes over their sum says which it resembles. This is done twice: on the text as it is, which shows whether
+its words and phrases are known from good or bad texts, and on its form, with letters reduced to their case,
+which shows how it is built whatever its language. A logistic curve, fitted on labelled documents that the dictionaries
+haven't seen, makes a probability of the two differences and of how small the text gets at all.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from ourives.llm.storage import materialize
 
 BLOCK = 512  # bytes compressed at a time
-DICTIONARY = 16384  # bytes
+DICTIONARIES = 112640, 16384  # bytes, for texts as they are and for their forms
 LEVEL = 3
 
 # a to z, A to Z and digits to one sign each; of other letters one byte stays
@@ -31,51 +31,54 @@ _FORM = bytes(ord("A") if 65 <= c <= 90 else ord("0") if 48 <= c <= 57 else ord(
 _LEAD = bytes(range(0xC0, 0x100))
 
 
-def _blocks(text: str | None) -> list[bytes]:
-    form = (text or "").encode("utf-8", "replace").translate(_FORM, _LEAD)
-    return [form[k : k + BLOCK] for k in range(0, max(1, len(form)), BLOCK)]
+def _blocks(text: str | None) -> tuple[list[bytes], list[bytes]]:
+    """The text as it is and its form, both in blocks."""
+    real = (text or "").encode("utf-8", "replace")
+    return tuple([t[k : k + BLOCK] for k in range(0, max(1, len(t)), BLOCK)] for t in (real, real.translate(_FORM, _LEAD)))
 
 
-def _dictionary(blocks: list[bytes]) -> bytes:
+def _dictionary(blocks: list[bytes], size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(DICTIONARY, blocks, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, blocks, level=LEVEL).as_bytes()
     except zstandard.ZstdError:  # too few for training: their text itself serves
-        return b"".join(blocks)[:DICTIONARY]
+        return b"".join(blocks)[:size]
 
 
 class Gauge:
-    """Measures texts against the two dictionaries."""
+    """Measures texts against dictionaries of good and of bad text, a pair for texts as they are and one for their forms."""
 
-    def __init__(self, good: bytes, bad: bytes):
-        self.dictionaries = good, bad
+    def __init__(self, pairs: list[tuple[bytes, bytes]]):
+        self.pairs = pairs
         self.compressors = None
 
     def __getstate__(self):
-        return {"dictionaries": self.dictionaries, "compressors": None}
+        return {"pairs": self.pairs, "compressors": None}
 
-    def measure(self, text: str | None) -> tuple[float, float]:
-        """The normalised difference of the two sizes, and how small they are for the text."""
+    def measure(self, text: str | None) -> tuple[float, float, float]:
+        """The normalised difference of the two sizes, for the text and for its form, and how small the text gets."""
         if self.compressors is None:
-            self.compressors = [
+            self.compressors = [[
                 zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False,
-                                         write_checksum=False, write_dict_id=False) for d in self.dictionaries]
-        blocks = _blocks(text)
-        good, bad = (sum(len(c.compress(b)) for b in blocks) for c in self.compressors)
-        return (good - bad) / (good + bad), float(np.log((good + bad) / (sum(map(len, blocks)) + 1)))
+                                         write_checksum=False, write_dict_id=False) for d in pair] for pair in self.pairs]
+        cut = _blocks(text)
+        sizes = [[sum(len(c.compress(b)) for b in blocks) for c in pair] for pair, blocks in zip(self.compressors, cut)]
+        real, form = ((good - bad) / (good + bad) for good, bad in sizes)
+        return real, form, float(np.log(sum(sizes[0]) / (sum(map(len, cut[0])) + 1)))
 
 
 def _terms(x: np.ndarray) -> np.ndarray:
-    a, b = x[:, 0], x[:, 1]
-    return np.column_stack([np.ones(len(x)), a, b, a * a, a * b, b * b])
+    pairs = [x[:, i] * x[:, j] for i in range(x.shape[1]) for j in range(i, x.shape[1])]
+    return np.column_stack([np.ones(len(x)), x, *pairs])
 
 
 class Curve:
-    """A weighted logistic curve over the two measures and their products."""
+    """A weighted logistic curve over the measures and their products."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray):
         self.middle, self.spread = x.mean(0), x.std(0) + 1e-6
-        terms, ridge = _terms(self._scaled(x)), np.diag([0.0, 1, 1, 1, 1, 1])
+        terms = _terms(self._scaled(x))
         self.w = np.zeros(terms.shape[1])
+        ridge = np.diag((np.arange(len(self.w)) > 0).astype(float))
 
         def loss(w):
             z = terms @ w
@@ -117,27 +120,31 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label_, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
-                blocks = _blocks(text)
-                yield pa.record_batch({"label": pa.array([label_] * len(blocks), pa.int32()), "block": pa.array(blocks, pa.binary())})
+                for form, blocks in enumerate(_blocks(text)):
+                    yield pa.record_batch({"label": pa.array([label_] * len(blocks), pa.int32()), "form": pa.array([form] * len(blocks), pa.int32()),
+                                           "block": pa.array(blocks, pa.binary())})
 
-    blocks = rows.where(for_blocks).select(F.col("label").cast("int"), "text").mapInArrow(cut, "label int, block binary")
-    kept = [[bytes(r.block) for r in blocks.where(F.col("label") == k).orderBy(F.xxhash64("block"), "block").limit(sample).collect()]
-            for k in (0, 1)]
-    if not all(kept):
+    blocks = rows.where(for_blocks).select(F.col("label").cast("int"), "text").mapInArrow(cut, "label int, form int, block binary")
+
+    def dictionary(label_: int, form: int) -> bytes | None:
+        kept = blocks.where((F.col("label") == label_) & (F.col("form") == form)).orderBy(F.xxhash64("block"), "block").limit(sample).collect()
+        return _dictionary([bytes(r.block) for r in kept], DICTIONARIES[form]) if kept else None
+
+    pairs = [(dictionary(1, form), dictionary(0, form)) for form in (0, 1)]
+    if None in pairs[0]:
         return None
-    gauge = Gauge(_dictionary(kept[1]), _dictionary(kept[0]))
+    gauge = Gauge(pairs)
 
     def gauged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([gauge.measure(t) for t in batch["text"].to_pylist()]).reshape(-1, 2)
-            yield pa.record_batch({"label": batch["label"], "a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
+            yield pa.record_batch({"label": batch["label"], "found": pa.array([gauge.measure(t) for t in batch["text"].to_pylist()], pa.list_(pa.float64()))})
 
-    measured = rows.where(~for_blocks).select(F.col("label").cast("int"), "text").mapInArrow(gauged, "label int, a double, b double").collect()
+    measured = rows.where(~for_blocks).select(F.col("label").cast("int"), "text").mapInArrow(gauged, "label int, found array<double>").collect()
     y = np.array([r.label for r in measured], float)
     if len(set(y)) < 2:
         return None
     weight = np.where(y == 1, shares[1] / (y == 1).sum(), shares[0] / (y == 0).sum())
-    return gauge, Curve(np.array([[r.a, r.b] for r in measured]), y, weight * len(y) / weight.sum())
+    return gauge, Curve(np.array([r.found for r in measured]), y, weight * len(y) / weight.sum())
 
 
 def score(docs: DataFrame, model: tuple[Gauge, Curve] | None) -> DataFrame:
@@ -152,7 +159,7 @@ def score(docs: DataFrame, model: tuple[Gauge, Curve] | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([gauge.measure(t.as_py()) for t in batch["text"]]).reshape(-1, 2)
+            found = np.array([gauge.measure(t.as_py()) for t in batch["text"]]).reshape(-1, 3)
             yield batch.append_column("score", pa.array(curve(found)))
 
     docs = docs.drop("score")
