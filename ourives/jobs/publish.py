@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import fnmatch
 import time
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,9 @@ def _built_tenants(fs: FileSystem, base: str) -> list[str]:
 
 def publish_tree(spark: SparkSession, source: str, dest: str, type_: str,
                  tenants: list[str] | None = None, run_log: str | None = None,
-                 run_id: str | None = None) -> DataFrame:
-    """Copy each listed tenant's dataset snapshots under ``ai/{tenant}/{type}/``.
+                 run_id: str | None = None, held: Collection[tuple[str, str]] = ()) -> DataFrame:
+    """Copy each listed tenant's dataset snapshots under ``ai/{tenant}/{type}/``,
+    but for the pairs of tenant and dataset in ``held``.
 
     One Spark job per dataset copies all listed tenants together; a failed
     copy is retried per tenant and reported, the rest continue. A listed tenant
@@ -63,6 +65,7 @@ def publish_tree(spark: SparkSession, source: str, dest: str, type_: str,
             results.append({"tenant": t, "dataset": None, "destination": None, "rows": None,
                             "status": "skipped", "error": "tenant has no snapshots",
                             "seconds": 0.0})
+    folders = [f for f in folders if f[:2] not in held]
     staging = f"{dest.rstrip('/')}/_staging/{run_id}"
 
     def one(dataset: str) -> list[dict]:
@@ -138,7 +141,7 @@ def _summaries(spark: SparkSession, versions: list[tuple[str, str]]) -> dict[str
 VERIFY_SCHEMA = "tenant string, dataset string, rows_source bigint, rows_dest bigint, status string"
 
 
-def _copies(spark: SparkSession, dest: str, type_: str) -> dict[tuple[str, str], str]:
+def published_copies(spark: SparkSession, dest: str, type_: str) -> dict[tuple[str, str], str]:
     """(tenant, dataset) -> newest version's folder of every published copy."""
     fs, found = FileSystem(spark), {}
     for t in fs.children(f"{dest.rstrip('/')}/ai"):
@@ -157,7 +160,7 @@ def verify_publish(spark: SparkSession, source: str, dest: str, type_: str) -> D
     the copy has it). Byte sizes are ignored since rewriting changes them.
     """
     src = {(t, d): p for t, d, p in snapshot_folders(spark, source)}
-    dst = _copies(spark, dest, type_)
+    dst = published_copies(spark, dest, type_)
     rows = []
     for dataset in sorted({d for _, d in set(src) | set(dst)}):
         summaries = {side: _summaries(spark, [(t, p) for (t, d), p in found.items() if d == dataset])
@@ -213,7 +216,7 @@ def mend_published_copies(spark: SparkSession, source: str, dest: str, type_: st
     side holds it. It is written to the folder ``report`` before anything is mended. Missing copies are made;
     equal copies and copies without a source stay untouched.
     """
-    src, dst = {(t, d): p for t, d, p in snapshot_folders(spark, source)}, _copies(spark, dest, type_)
+    src, dst = {(t, d): p for t, d, p in snapshot_folders(spark, source)}, published_copies(spark, dest, type_)
     wrong: dict[str, list[str]] = {}
     for r in verify_publish(spark, source, dest, type_).where("status IN ('mismatch', 'missing')").collect():
         wrong.setdefault(r.dataset, []).append(r.tenant)

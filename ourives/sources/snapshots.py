@@ -54,6 +54,17 @@ def add_version(fs: FileSystem, staged: str, path: str) -> None:
         fs.delete_tree(made.pop(0))
 
 
+def drop_earlier_versions(fs: FileSystem, path: str) -> list[str]:
+    """Delete all but the newest version of a snapshot, as far as this application made them.
+
+    Returns the folders of the others: only who made them knows whether they may go."""
+    newest, made = current_version(fs, path), _made.get(path, [])
+    for version in [v for v in made if v != newest]:
+        fs.delete_tree(version)
+        made.remove(version)
+    return [e.path for e in fs.children(path) if e.is_dir and e.name.startswith("v") and e.name != newest.rsplit("/", 1)[1]]
+
+
 def write_empty(spark: SparkSession, schema: StructType, path: str) -> None:
     """A folder with no rows but the full schema."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
