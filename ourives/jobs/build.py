@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ourives.jobs.registry import DATASETS, DatasetSpec
-from ourives.jobs.runlog import append_run_log, error_text, log_frame
+from ourives.jobs.runlog import MEASURED_SCHEMA, append_run_log, error_text, log_frame
 from ourives.sources.fs import FileSystem
-from ourives.sources.snapshots import new_run_id, write_tenant_snapshots
+from ourives.sources.snapshots import new_run_id, write_measured_snapshots
 from ourives.sources.tables import SourceTables
 
 
@@ -62,11 +62,11 @@ def all_tenants(src: SourceTables) -> list[str]:
 
 def write_dataset(spec: DatasetSpec, src: SourceTables, tenants: list[str],
                   path_for, staging_root: str, run_id: str, as_of=None,
-                  keep_tenant_column: bool = False) -> dict[str, int]:
+                  keep_tenant_column: bool = False) -> dict[str, tuple[int, dict[str, int]]]:
     df = spec.build(src, as_of)
-    return write_tenant_snapshots(df, tenants, path_for, staging_root, run_id,
-                                  sort=list(spec.sort), drop=list(spec.drop),
-                                  keep_tenant_column=keep_tenant_column)
+    return write_measured_snapshots(df, tenants, path_for, staging_root, run_id,
+                                    sort=list(spec.sort), drop=list(spec.drop),
+                                    keep_tenant_column=keep_tenant_column)
 
 
 def build_datasets(
@@ -91,23 +91,27 @@ def build_datasets(
         missing = {t: src.missing_for(t, spec.reads) for t in tenants}
         ok = [t for t in tenants if not missing[t]]
         results: dict[str, tuple[str, int | None, str | None]] = {}
+        nulls: dict[str, dict[str, int]] = {}
+
+        def done(written: dict[str, tuple[int, dict[str, int]]]) -> None:
+            for t, (n, by_column) in written.items():
+                results[t], nulls[t] = ("success", n, None), by_column
+
         for t in tenants:
             if missing[t]:
                 results[t] = ("failed", None,
                               "missing source table(s) " + ", ".join(missing[t]))
         if ok:
             try:
-                counts = write_dataset(spec, src.for_tenants(ok), ok,
-                                       lambda t, n=spec.name: path_for(t, n),
-                                       staging_root, run_id, as_of, keep_tenant_column)
-                results.update({t: ("success", n, None) for t, n in counts.items()})
+                done(write_dataset(spec, src.for_tenants(ok), ok,
+                                   lambda t, n=spec.name: path_for(t, n),
+                                   staging_root, run_id, as_of, keep_tenant_column))
             except Exception:  # isolate the failing tenant(s)
                 for t in ok:
                     try:
-                        counts = write_dataset(spec, src.for_tenants([t]), [t],
-                                               lambda t_, n=spec.name: path_for(t_, n),
-                                               staging_root, run_id, as_of, keep_tenant_column)
-                        results[t] = ("success", counts[t], None)
+                        done(write_dataset(spec, src.for_tenants([t]), [t],
+                                           lambda t_, n=spec.name: path_for(t_, n),
+                                           staging_root, run_id, as_of, keep_tenant_column))
                     except Exception as e:
                         results[t] = ("failed", None, error_text(e))
         seconds = time.time() - start
@@ -116,7 +120,7 @@ def build_datasets(
             status, n, err = results[t]
             out.append({"tenant": t, "dataset": spec.name, "rows": n,
                         "cols": spec.cols if status == "success" else None,
-                        "seconds": seconds, "status": status, "error": err})
+                        "seconds": seconds, "status": status, "error": err, "nulls": nulls.get(t)})
         return out
 
     # the datasets are independent Spark jobs: submit a few at a time so the
@@ -140,7 +144,7 @@ def build_all_tenants(
 ) -> DataFrame:
     """Build every dataset for every listed tenant (default: all tenants in
     the tables) into ``{base}/{tenant}/{dataset}`` and append one run-log
-    row per tenant and dataset to the run log (default ``{base}/_run_log``).
+    row per tenant and dataset, with the NULLs by column, to the run log (default ``{base}/_run_log``).
     Returns those run-log rows."""
     run_id = run_id or new_run_id()
     if tenants is None:
@@ -155,9 +159,8 @@ def build_all_tenants(
             fs.delete_tree(staging)
     for r in rows:
         r.update(run_id=run_id, phase="build")
-    log = log_frame(spark, rows)
-    append_run_log(log, run_log or default_run_log(base))
-    return log
+    append_run_log(log_frame(spark, rows, MEASURED_SCHEMA), run_log or default_run_log(base))
+    return log_frame(spark, rows)
 
 
 def check_allowed(tenant: str, allow: list[str] | None, src: SourceTables | None = None) -> None:

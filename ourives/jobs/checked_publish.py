@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ourives.jobs.build import default_run_log
 from ourives.jobs.publish import publish_tree, published_copies
-from ourives.jobs.runlog import append_run_log, log_frame
+from ourives.jobs.runlog import MEASURED_SCHEMA, append_run_log, log_frame
 from ourives.sources.snapshots import new_run_id, read_tenant_snapshots, same_columns
 from ourives.sources.storage import snapshot_folders
 
@@ -51,9 +51,8 @@ def publish_after_checks(spark: SparkSession, source: str, dest: str, type_: str
                 rows.append((tenant, dataset, column, n, here, n_before, there, here == n and there != n_before))
     held = {r[:2] for r in rows if r[-1]}
     entries = log_frame(spark, [{"run_id": run_id, "phase": "check", "tenant": t, "dataset": d, "rows": n, "cols": len(nulls), "seconds": 0.0,
-                                 "status": "held" if (t, d) in held else "success"} for t, d, n, nulls in log])
-    figures = spark.createDataFrame([(t, d, nulls) for t, d, _, nulls in log], "tenant string, dataset string, nulls map<string,bigint>")
-    append_run_log(entries.join(figures, ["tenant", "dataset"]), run_log or default_run_log(source))
+                                 "status": "held" if (t, d) in held else "success", "nulls": nulls} for t, d, n, nulls in log], MEASURED_SCHEMA)
+    append_run_log(entries, run_log or default_run_log(source))
     copied = publish_tree(spark, source, dest, type_, run_log=run_log, run_id=run_id, held=held).collect()
     status = {(r.tenant, r.dataset): "published" if r.status == "success" else r.status for r in copied} | dict.fromkeys(held, "held")
     return spark.createDataFrame([(*r, status[r[:2]]) for r in rows], CHECK_SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ourives.jobs import build as build_jobs
 from ourives.jobs import publish as publish_jobs
-from ourives.jobs.runlog import read_run_log, run_summary
+from ourives.jobs.runlog import column_fill, read_run_log, run_summary
 from ourives.session import shared_work_dir
 from ourives.sources.storage import dataset_manifest, file_listing
 from ourives.sources.tables import SourceTables
@@ -81,6 +81,12 @@ def run_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     return run_summary(read_run_log(spark, build_jobs.default_run_log(base)))
 
 
+def column_fill_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How full every column of every tenant's datasets is, as observed while they were written."""
+    _, _, base, _ = _built(spark, folder, "column-fill")
+    return column_fill(read_run_log(spark, build_jobs.default_run_log(base))).drop("run_id")
+
+
 def _buckets(spark, folder, job):
     src, work, base, _ = _built(spark, folder, job)
     root = f"{work}/buckets"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType,
 )
 
 RUN_LOG_SCHEMA = StructType([
@@ -20,16 +20,18 @@ RUN_LOG_SCHEMA = StructType([
     StructField("error", StringType()),
 ])
 
+# what is stored: also the NULLs by column, where a phase counts them
+MEASURED_SCHEMA = StructType([*RUN_LOG_SCHEMA.fields, StructField("nulls", MapType(StringType(), LongType()))])
+
 
 def error_text(e: Exception) -> str:
     """The whole message of an error, or its kind where it has none."""
     return str(e).strip() or type(e).__name__
 
 
-def log_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+def log_frame(spark: SparkSession, rows: list[dict], schema: StructType = RUN_LOG_SCHEMA) -> DataFrame:
     """Run-log rows (metrics only, a handful per tenant) as a DataFrame."""
-    names = RUN_LOG_SCHEMA.fieldNames()
-    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], RUN_LOG_SCHEMA)
+    return spark.createDataFrame([tuple(r.get(n) for n in schema.names) for r in rows], schema)
 
 
 def append_run_log(df: DataFrame, run_log: str) -> None:
@@ -37,7 +39,16 @@ def append_run_log(df: DataFrame, run_log: str) -> None:
 
 
 def read_run_log(spark: SparkSession, run_log: str) -> DataFrame:
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log)
+    return spark.read.schema(MEASURED_SCHEMA).parquet(run_log)
+
+
+def column_fill(log: DataFrame) -> DataFrame:
+    """How full every column was in each logged build: ``run_id``, ``tenant``, ``dataset``, ``column_name``,
+    ``rows``, ``nulls`` and ``filled``, the share of rows with a value (NULL without rows)."""
+    each = log.where("phase = 'build' AND status = 'success'").select(
+        "run_id", "tenant", "dataset", F.explode("nulls").alias("column_name", "nulls"), "rows")
+    return each.select("run_id", "tenant", "dataset", "column_name", "rows", "nulls",
+                       F.when(F.col("rows") > 0, 1 - F.col("nulls") / F.col("rows")).alias("filled"))
 
 
 def run_summary(log: DataFrame) -> DataFrame:

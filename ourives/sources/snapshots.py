@@ -18,9 +18,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ourives.sources.fs import FileSystem
 
@@ -70,6 +70,15 @@ def write_empty(spark: SparkSession, schema: StructType, path: str) -> None:
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
+def _by_tenant(condition: Column | None, tenants: list[str]) -> Column:
+    """Count rows, or those that meet ``condition``, for every tenant in one aggregate.
+
+    The sketch counts exactly while it has room for every distinct value, and it gets room for all tenants."""
+    counted = F.col("tenant") if condition is None else F.when(condition, F.col("tenant"))
+    room = len(tenants) + 1
+    return F.call_function("approx_top_k", counted, F.lit(room), F.lit(room))
+
+
 def write_tenant_snapshots(
     df: DataFrame,
     tenants: list[str],
@@ -80,6 +89,21 @@ def write_tenant_snapshots(
     drop: list[str] | None = None,
     keep_tenant_column: bool = False,
 ) -> dict[str, int]:
+    """Write snapshots like ``write_measured_snapshots``; return the row count of every tenant."""
+    written = write_measured_snapshots(df, tenants, path_for, staging_root, run_id, sort, drop, keep_tenant_column)
+    return {t: rows for t, (rows, _) in written.items()}
+
+
+def write_measured_snapshots(
+    df: DataFrame,
+    tenants: list[str],
+    path_for: Callable[[str], str],
+    staging_root: str,
+    run_id: str,
+    sort: list | None = None,
+    drop: list[str] | None = None,
+    keep_tenant_column: bool = False,
+) -> dict[str, tuple[int, dict[str, int]]]:
     """Write a new snapshot version for each listed tenant.
 
     ``df`` carries ``tenant``; rows of unlisted tenants are ignored. With
@@ -88,18 +112,25 @@ def write_tenant_snapshots(
     so each snapshot's files hold its rows in that order and a large tenant
     is spread over many tasks; ``drop`` names helper columns (such as a hidden
     sort key) left out of the files. A listed tenant without rows gets an empty
-    snapshot with the full schema. Returns the row count of every tenant.
+    snapshot with the full schema.
+
+    Returns each tenant's row count and its NULLs by column. Both are observed during the
+    write, in its last stage, so nothing is read again and repeated tasks count once.
     """
     spark = df.sparkSession
     fs = FileSystem(spark)
     staging = f"{staging_root.rstrip('/')}/{run_id}-{uuid.uuid4().hex[:8]}"
     data = df.where(F.col("tenant").isin(list(tenants)))
+    out_cols = [c for c in data.columns if c not in (drop or [])]
+    measured = [c for c in out_cols if c != "tenant"]
+    figures = Observation()
+    counts = [_by_tenant(None, tenants).alias("rows"),
+              *(_by_tenant(F.col(c).isNull(), tenants).alias(f"nulls_{i}") for i, c in enumerate(measured))]
     if sort:
-        data = data.orderBy("tenant", *[F.col(c[1:]).desc() if c.startswith("-") else F.col(c)
-                                        for c in sort])
+        order = ["tenant", *(F.col(c[1:]).desc() if c.startswith("-") else F.col(c) for c in sort)]
+        data = data.repartitionByRange(*order).observe(figures, *counts).sortWithinPartitions(*order)
     else:  # few files for small tenants, several tasks for large ones
-        data = data.hint("rebalance", "tenant")
-    out_cols = [c for c in data.columns if c not in (drop or [])]
+        data = data.hint("rebalance", "tenant").observe(figures, *counts)
     written = data.select(*out_cols)
     if keep_tenant_column:
         written = written.withColumn("_tenant", F.col("tenant"))
@@ -109,10 +140,7 @@ def write_tenant_snapshots(
     try:
         written.write.mode("errorifexists").partitionBy(part_col).parquet(staging)
         file_schema = StructType([f for f in written.schema.fields if f.name != part_col])
-        read_schema = StructType(list(file_schema.fields) + [StructField(part_col, StringType())])
-        counts = {r[0]: r[1] for r in
-                  spark.read.schema(read_schema).parquet(staging)
-                  .groupBy(part_col).count().collect()}
+        found = {name: {r["item"]: r["count"] for r in items} for name, items in figures.get.items()}
         staged_dirs = {unquote(e.name.split("=", 1)[1]): e.path
                        for e in fs.children(staging) if e.is_dir and "=" in e.name}
         empty = [t for t in tenants if t not in staged_dirs]
@@ -127,7 +155,7 @@ def write_tenant_snapshots(
             list(pool.map(lambda t: add_version(fs, staged_dirs[t], path_for(t)), tenants))
     finally:
         fs.delete_tree(staging)
-    return {t: int(counts.get(t, 0)) for t in tenants}
+    return {t: (found["rows"].get(t, 0), {c: found[f"nulls_{i}"].get(t, 0) for i, c in enumerate(measured)}) for t in tenants}
 
 
 def read_tenant_snapshot(spark: SparkSession, path: str, tenant: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from rows import tables
 from ourives.jobs import build as b
 from ourives.jobs import publish as p
 from ourives.jobs.registry import DATASETS
-from ourives.jobs.runlog import read_run_log, run_summary
+from ourives.jobs.runlog import column_fill, read_run_log, run_summary
 from ourives.plans.sales import build_sales
 from ourives.sources.fs import FileSystem
-from ourives.sources.snapshots import current_version, read_tenant_snapshot
+from ourives.sources.snapshots import current_version, read_tenant_snapshot, write_measured_snapshots
 from ourives.sources.storage import dataset_manifest, file_listing
 from ourives.sources.tables import SourceTables
 
@@ -204,3 +204,29 @@ def test_unusual_tenant_names_and_missing_tables(spark, tmp_path):
     result = {r.dataset: r for r in b.build_and_publish_bucket(
         spark, src, "a+b", str(tmp_path / "b"), allow=["a+b"]).collect()}
     assert result["stores"].status == "failed" and result["customers"].status == "success"
+
+
+def test_logged_nulls_equal_a_recount(spark, built):
+    _, base, log = built
+    fill = column_fill(read_run_log(spark, b.default_run_log(base)))
+    found = {(r.tenant, r.dataset, r.column_name): (r.rows, r.nulls) for r in fill.collect()}
+    datasets = {(r.tenant, r.dataset) for r in log.collect()}
+    assert {k[:2] for k in found} == datasets
+    for tenant, dataset in sorted(datasets):
+        if dataset in ("sales", "customers", "stock_valuation"):
+            snap = read_tenant_snapshot(spark, f"{base}/{tenant}/{dataset}")
+            counts = snap.agg(F.count("*"), *(F.count_if(F.col(c).isNull()) for c in snap.columns)).first()
+            assert {k[2]: v for k, v in found.items() if k[:2] == (tenant, dataset)} == {
+                c: (counts[0], n) for c, n in zip(snap.columns, counts[1:])}
+
+
+@pytest.mark.parametrize("sort", [None, ["-x"]])
+def test_writes_are_measured_exactly(spark, tmp_path, sort):
+    names = [f"t{i}" for i in range(60)]
+    df = spark.range(30_000).selectExpr("concat('t', id % 59) AS tenant", "IF(id % 7 = 0, NULL, id) AS x", "IF(id % 59 = 5, NULL, 'y') AS y")
+    want = {r.tenant: (r.n, {"x": r.x, "y": r.y}) for r in df.groupBy("tenant").agg(
+        F.count("*").alias("n"), F.count_if(F.col("x").isNull()).alias("x"), F.count_if(F.col("y").isNull()).alias("y")).collect()}
+    write = lambda df, to: write_measured_snapshots(df, names, lambda t: f"{tmp_path}/{to}/{t}", f"{tmp_path}/_staging", "run", sort=sort)
+    assert write(df, "full") == want | {"t59": (0, {"x": 0, "y": 0})}
+    assert set(map(repr, write(df.where("false"), "none").values())) == {repr((0, {"x": 0, "y": 0}))}
+    assert write(spark.createDataFrame([], df.schema), "empty") == dict.fromkeys(names, (0, {"x": 0, "y": 0}))
