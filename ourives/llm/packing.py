@@ -3,8 +3,10 @@
 Deficit round-robin over one queue per source: in every round each source earns
 credit in proportion to its target share, and sends packets of ``packet`` tokens
 as long as its credit covers them; what is left is its deficit, carried to the
-next round. A round is worth one sequence, so each sequence holds the target
-proportions to within a packet per source. The credit after any number of rounds is
+next round. A round is worth one sequence. Packets keep neighbouring text together, so one
+sequence has room for few sources; the proportions hold over windows of consecutive sequences:
+in a window of any size, a source with share s of n sources is within
+``packet * (1 + n * s) + length * s`` tokens of its target. The credit after any number of rounds is
 plain arithmetic, so every task computes where its documents' packets go, with
 the right deficits, and no scheduler has to see the whole corpus.
 """
@@ -129,7 +131,7 @@ def pack(docs: DataFrame, tokenizer_folder: str, shares: dict[str | None, float]
     """Pack all documents (``doc_id``, ``source``, ``text``) into sequences.
 
     ``shares`` gives the wanted proportion of each source; by default each source's
-    share of all tokens, so that every sequence mirrors the corpus to the end.
+    share of all tokens, so that every window of sequences mirrors the corpus to the end.
     Sources without a share get the least one given.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before

@@ -57,6 +57,23 @@ def test_every_token_lands_once_and_sequences_hold_the_mixture(spark):
             assert abs(mix[s, source] - share) <= 16 * len(totals)  # a packet for each source
 
 
+def test_windows_hold_the_proportions_of_many_sources(spark):
+    # made-up texts of 20 sources, the first with about a third of all tokens
+    docs = [(i, f"s{0 if i % 3 == 0 else i % 20:02d}", "gold ring " * (20 + i * 37 % 300)) for i in range(600)]
+    pieces = pack(spark.createDataFrame([(*d, 1) for d in docs], SCHEMA).repartition(6), default_folder()).collect()
+    mix = check_pieces(docs, pieces, 1024)
+    totals, last = Counter(), max(s for s, _ in mix)
+    for (_, source), n in mix.items():
+        totals[source] += n
+    assert len(totals) == 20 and last > 100
+    for source, total in totals.items():
+        share = total / sum(totals.values())
+        for window in (1, 5, 20, 60):
+            for first in range(last - 20 - window):
+                held = sum(mix[s, source] for s in range(first, first + window))
+                assert abs(held - share * window * 1024) <= 256 * (1 + 20 * share) + 1024 * share
+
+
 def test_shares_hold_until_a_source_runs_out(spark):
     docs = [(i, "ab"[i % 2], "gold ring " * 50) for i in range(40)]
     df = spark.createDataFrame([(*d, 1) for d in docs], SCHEMA)
