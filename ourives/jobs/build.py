@@ -66,7 +66,7 @@ def write_dataset(spec: DatasetSpec, src: SourceTables, tenants: list[str],
     df = spec.build(src, as_of)
     return write_measured_snapshots(df, tenants, path_for, staging_root, run_id,
                                     sort=list(spec.sort), drop=list(spec.drop),
-                                    keep_tenant_column=keep_tenant_column)
+                                    keep_tenant_column=keep_tenant_column, dealt=spec.dealt)
 
 
 def build_datasets(

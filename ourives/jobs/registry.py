@@ -19,7 +19,8 @@ from ourives.sources.tables import SourceTables
 
 @dataclass(frozen=True)
 class DatasetSpec:
-    """``sort`` names snapshot sort columns; a leading ``-`` sorts descending."""
+    """``sort`` names snapshot sort columns; a leading ``-`` sorts descending.
+    ``dealt`` tells that ``build`` has already range-partitioned the rows by tenant and these."""
 
     name: str
     reads: tuple[str, ...]
@@ -27,6 +28,7 @@ class DatasetSpec:
     sort: tuple = ()
     drop: tuple[str, ...] = ()
     cols: int = 0
+    dealt: bool = False
     extra: dict = field(default_factory=dict)
 
 
@@ -34,7 +36,7 @@ DATASETS: tuple[DatasetSpec, ...] = (
     DatasetSpec("sales", ("movement_lines", "major_groups", "stores", "operations", "parties",
                           "code_lists"),
                 lambda src, as_of: build_sales(src, keep_order_column=True),
-                sort=("-_datas",), drop=("_datas",), cols=23),
+                sort=("-_datas",), drop=("_datas",), cols=23, dealt=True),
     DatasetSpec("product_catalog", ("products", "major_groups", "code_lists", "fx_quotes",
                                     "stock_policies", "movement_lines"),
                 lambda src, as_of: build_product_catalog(src), cols=34),

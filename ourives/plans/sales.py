@@ -33,22 +33,27 @@ SALES_GROUP = [
 ]
 
 
-def enriched_sales_lines(src: SourceTables, lines: DataFrame | None = None) -> DataFrame:
+def enriched_sales_lines(src: SourceTables, lines: DataFrame | None = None,
+                         newest_first: bool = False) -> DataFrame:
     """Reportable sales lines with store class, event and seller name attached.
 
     ``lines`` defaults to the source movement lines; a stream or a batch of
     lines can be passed instead. One output row per combination of matches.
+
+    Lines of one tenant and timestamp come in one task, so grouping them moves no sums,
+    which are wider than the lines and hardly fewer. With ``newest_first`` the tasks
+    follow each other by tenant and falling timestamp. The names are looked up after that in
+    small tables that every task gets, which leaves the lines where they are.
     """
     ml = src["movement_lines"] if lines is None else lines
-    ml = ml.where(F.col("tipoops") < 90)
-    ml = reportable_lines(ml, src["major_groups"])
-    ml = key_join(ml, "emps", src["stores"], "cemps", {"class": "_class"})
+    ml = reportable_lines(ml.where(F.col("tipoops") < 90), src["major_groups"])
+    sellers = used_rows(src["parties"], "iclis", ml, "vends")
     ml = key_join(ml, "empdopnums", src["operations"], "empdopnums", {"codevents": "_codevents"})
-    ml = key_join(ml, "_codevents", code_list(src["code_lists"], "sales_event"), "code",
+    ml = ml.repartitionByRange("tenant", F.desc("datas")) if newest_first else ml.repartition("tenant", "datas")
+    ml = key_join(ml, "emps", F.broadcast(src["stores"]), "cemps", {"class": "_class"})
+    ml = key_join(ml, "_codevents", F.broadcast(code_list(src["code_lists"], "sales_event")), "code",
                   {"descr": "_desc_event"})
-    sellers = used_rows(src["parties"], "iclis", ml, "vends")
-    ml = key_join(ml, "vends", sellers, "iclis", {"rclis": "_seller"})
-    return ml
+    return key_join(ml, "vends", F.broadcast(sellers), "iclis", {"rclis": "_seller"})
 
 
 def sales_group_columns():
@@ -91,8 +96,9 @@ def finish_sales(grouped: DataFrame, keep_order_column: bool = False) -> DataFra
 def build_sales(src: SourceTables, keep_order_column: bool = False,
                 lines: DataFrame | None = None) -> DataFrame:
     """The sales dataset. With ``keep_order_column`` the raw timestamp
-    ``_datas`` is kept so a snapshot can be written newest first."""
-    grouped = (enriched_sales_lines(src, lines)
+    ``_datas`` is kept and the rows are dealt out by tenant and falling timestamp,
+    so a snapshot can be written newest first without moving them again."""
+    grouped = (enriched_sales_lines(src, lines, newest_first=keep_order_column)
                .groupBy(*sales_group_columns())
                .agg(*sales_measures()))
     return finish_sales(grouped, keep_order_column)

@@ -28,6 +28,14 @@ def test_sales_groups_on_the_full_timestamp(spark):
     assert {x.ID_Venda for x in r} == {"C1-2024-01-02"}
 
 
+def test_grouped_sales_stay_where_their_lines_were_sent(spark, capsys):
+    src = tables(spark, movement_lines=[line()], major_groups=GROUPS)
+    for newest_first, dealt in ((True, "rangepartitioning(tenant"), (False, "hashpartitioning(tenant")):
+        build_sales(src, keep_order_column=newest_first).explain()
+        grouping = capsys.readouterr().out.split("Exchange " + dealt)[0]
+        assert "Aggregate(keys=[tenant" in grouping and "Exchange hashpartitioning" not in grouping.split("BroadcastExchange")[0]
+
+
 def test_sales_filters_operation_type_and_group(spark):
     src = tables(spark, movement_lines=[
         line(tipoops=89, cpros="A"), line(tipoops=90, cpros="B"), line(tipoops=None, cpros="C"),
