@@ -109,17 +109,18 @@ def top_products_per_store(sales: DataFrame, top: int = 10) -> DataFrame:
 def store_year_over_year(sales: DataFrame) -> DataFrame:
     """Monthly net per store beside the same month one year earlier.
 
-    The monthly totals are joined to themselves shifted by one year; both
-    sides are one row per store-month, a small table.
+    Each month's total also counts as the previous one of the same month a year later, so
+    the sales are summed once.
     """
     g = sales.groupBy("tenant", "Empresa", F.year("Data").cast("int").alias("year"),
-                      F.month("Data").cast("int").alias("month")).agg(_net())
-    prev = g.select(F.col("tenant").alias("_t"), F.col("Empresa").alias("_e"),
-                    (F.col("year") + 1).alias("_y"), F.col("month").alias("_m"),
-                    F.col("net").alias("net_prev"))
-    cur = g.alias("cur")
-    j = cur.join(prev, (F.col("cur.tenant") == F.col("_t")) & F.col("cur.Empresa").eqNullSafe(F.col("_e"))
-                 & (F.col("cur.year") == F.col("_y")) & (F.col("cur.month") == F.col("_m")), "left")
+                      F.month("Data").cast("int").alias("month")).agg(_net(), F.lit(True).alias("sold"))
+    none = F.lit(None).cast(g.schema["net"].dataType)
+    both = g.select("tenant", "Empresa", "month", F.explode(F.array(
+        F.struct("year", "net", none.alias("net_prev"), "sold"),
+        F.struct((F.col("year") + 1).alias("year"), none.alias("net"), F.when(F.col("year").isNotNull(), F.col("net")).alias("net_prev"), F.lit(False).alias("sold")),
+    )).alias("m")).select("tenant", "Empresa", "month", "m.*")
+    j = both.groupBy("tenant", "Empresa", "year", "month").agg(
+        F.max("net").alias("net"), F.max("net_prev").alias("net_prev"), F.max("sold").alias("sold")).where("sold")
     return j.select("tenant", "Empresa", "year", "month", "net", "net_prev",
                     F.when(F.col("net_prev") != 0,
                            F.col("net").cast("double") / F.col("net_prev").cast("double") - 1)
