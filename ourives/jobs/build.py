@@ -106,7 +106,9 @@ def build_datasets(
                 done(write_dataset(spec, src.for_tenants(ok), ok,
                                    lambda t, n=spec.name: path_for(t, n),
                                    staging_root, run_id, as_of, keep_tenant_column))
-            except Exception:  # isolate the failing tenant(s)
+            except Exception as stop:  # isolate the failing tenant(s), unless the build was stopped
+                if "SPARK_JOB_CANCELLED" in str(stop):
+                    raise
                 for t in ok:
                     try:
                         done(write_dataset(spec, src.for_tenants([t]), [t],
