@@ -104,7 +104,7 @@ def _copy(spark, dataset, part, dest, type_, staging, run_id):
         df = read_tenant_snapshots(spark, items)
         counts = write_tenant_snapshots(df, [t for t, _ in items],
                                         lambda t: tree_path(dest, t, type_, dataset),
-                                        staging, run_id)
+                                        staging, run_id, dealt=True)
         copies = _summaries(spark, [
             (t, current_version(fs, tree_path(dest, t, type_, dataset))) for t, _ in items])
         sources = _summaries(spark, items)
@@ -258,7 +258,7 @@ def publish_bucket(spark: SparkSession, base: str, tenant: str, root: str,
             try:
                 df = read_tenant_snapshot(spark, f"{tdir}/{name}", tenant)
                 counts = write_tenant_snapshots(df, [tenant], lambda t: f"{broot}/{name}.parquet",
-                                                staging, run_id, keep_tenant_column=True)
+                                                staging, run_id, keep_tenant_column=True, dealt=True)
                 rows.append((bucket, name, counts[tenant], "success", None))
             except Exception as e:
                 rows.append((bucket, name, None, "failed", error_text(e)))
@@ -287,7 +287,7 @@ def publish_buckets(spark: SparkSession, base: str, tenants: list[str], root: st
                     counts = write_tenant_snapshots(
                         df, [t for t, _ in own],
                         lambda t, n=name: f"{root.rstrip('/')}/{buckets[t]}/{n}.parquet",
-                        staging, run_id, keep_tenant_column=True)
+                        staging, run_id, keep_tenant_column=True, dealt=True)
                     rows += [(buckets[t], name, counts[t], "success", None) for t, _ in own]
                 except Exception as e:
                     msg = error_text(e)

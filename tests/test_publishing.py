@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ourives.jobs.publish import mend_published_copies, publish_buckets, publish_tree, read_snapshot, tree_path, verify_publish
 from ourives.sources.snapshots import new_run_id, read_tenant_snapshot, write_tenant_snapshots
@@ -45,3 +46,13 @@ def test_a_lost_column_and_changed_rows_are_named_and_mended(spark, trees):
                      ("vendas", "9", "9"): (1, 0), ("vendas", "11", "11"): (1, 2)}
     assert {r.status for r in verify_publish(spark, base, dest, "x").collect()} == {"ok"}
     assert read_tenant_snapshot(spark, tree_path(dest, "a", "x", "lojas")).inputFiles() == untouched
+
+
+def test_copies_keep_the_files_of_their_snapshot(spark, tmp_path):
+    base, dest = str(tmp_path / "snapshots"), str(tmp_path / "copies")
+    df = spark.range(0, 3000, 1, 3).selectExpr("'a' AS tenant", "id AS n")
+    df.drop("tenant").write.parquet(f"{base}/a/lojas/v000000001-{'0' * 32}")
+    publish_tree(spark, base, dest, "x")
+    copy = read_tenant_snapshot(spark, tree_path(dest, "a", "x", "lojas"))
+    files = copy.groupBy(F.input_file_name()).agg(F.min("n").alias("a"), F.max("n").alias("b")).collect()
+    assert sorted((f.a, f.b) for f in files) == [(0, 999), (1000, 1999), (2000, 2999)]
