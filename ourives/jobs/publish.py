@@ -177,14 +177,14 @@ def verify_publish(spark: SparkSession, source: str, dest: str, type_: str) -> D
 
 
 DIFFERENCE_SCHEMA = "tenant string, dataset string, row_values array<string>, rows_source bigint, rows_dest bigint"
-BUCKETS = 1024  # of rows, by hash; what differs is looked for in differing buckets only
+BROADCAST_ROWS = 1_000_000  # most hashes sent to all executors; more are joined by a shuffle
 
 
 def _differing_rows(spark: SparkSession, dataset: str, tenants: list[str], src: dict, dst: dict) -> DataFrame:
     """Rows that the tenants' snapshots and copies of a dataset don't hold equally often.
 
-    Checksums of hash buckets are compared first. Only rows of differing buckets are then
-    written out as text, shuffled and counted. A column that one side lacks is NULL there."""
+    Rows are compared by hash first. Only those whose hash isn't on both sides equally often are
+    then shuffled as text and counted. A column that one side lacks is NULL there."""
     def side(found: dict, n: int) -> DataFrame:
         out = None
         for schema, items in same_columns(spark, [(t, found[t, dataset]) for t in tenants if (t, dataset) in found]):
@@ -199,11 +199,11 @@ def _differing_rows(spark: SparkSession, dataset: str, tenants: list[str], src:
         for schema, _ in same_columns(spark, [(t, found[t, dataset]) for t in tenants if (t, dataset) in found]):
             columns |= dict.fromkeys(c for c in schema.names if c != "tenant")
     sides = [s for s in (side(src, 1), side(dst, -1)) if s is not None]
-    rows = (sides[0].unionByName(sides[1]) if len(sides) > 1 else sides[0]).withColumn("hash", F.xxhash64("row_values")).withColumn(
-        "bucket", F.pmod("hash", F.lit(BUCKETS)))
-    sums = rows.groupBy("tenant", "bucket").agg(F.sum("side").alias("n"), F.sum(F.col("hash").cast("decimal(38,0)") * F.col("side")).alias("sum"))
-    suspect = sums.where("n <> 0 OR sum <> 0").select("tenant", "bucket")
-    counts = rows.join(F.broadcast(suspect), ["tenant", "bucket"], "left_semi").groupBy("tenant", "row_values").agg(
+    rows = (sides[0].unionByName(sides[1]) if len(sides) > 1 else sides[0]).withColumn(
+        "hash", F.xxhash64("row_values", F.transform("row_values", lambda v: v.isNull())))
+    suspect = rows.groupBy("tenant", "hash").agg(F.sum("side").alias("n")).where("n <> 0").select("tenant", "hash").persist()
+    few = suspect.count() <= BROADCAST_ROWS
+    counts = rows.join(F.broadcast(suspect) if few else suspect, ["tenant", "hash"], "left_semi").groupBy("tenant", "row_values").agg(
         F.count_if(F.col("side") == 1).alias("rows_source"), F.count_if(F.col("side") == -1).alias("rows_dest"))
     return counts.where("rows_source <> rows_dest").select("tenant", F.lit(dataset).alias("dataset"), "row_values", "rows_source", "rows_dest")
 
