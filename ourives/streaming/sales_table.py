@@ -34,12 +34,14 @@ def merge_lines(src: SourceTables, table: str, lines: DataFrame, stream: str, ba
 
 def read_sales_table(spark: SparkSession, table: str, src: SourceTables, days: DataFrame | None = None) -> DataFrame:
     """The table's rows with exactly the sales dataset's columns; with ``days`` (``tenant``, ``Empresa``, ``Data``),
-    those of these stores' days."""
+    those of these stores' days, which every task gets."""
     parts = read_batches(spark, table, sales_increments(src, src["movement_lines"].limit(0)).schema)
     if days is not None:
-        parts = parts.alias("p").join(days.alias("d"), F.expr(
+        parts = parts.alias("p").join(F.broadcast(days).alias("d"), F.expr(
             "p.tenant = d.tenant AND p.Empresa <=> d.Empresa AND to_date(p._datas) = d.Data"), "left_semi")
-    added = parts.groupBy(*GROUP).agg(F.sum("_qtds").alias("_qtd_raw"), *(F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in AMOUNTS))
+    # what belongs to one row has one timestamp; the rows move, not their wider sums
+    added = parts.repartition("tenant", "_datas").groupBy(*GROUP).agg(
+        F.sum("_qtds").alias("_qtd_raw"), *(F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in AMOUNTS))
     return finish_sales(added)
 
 
