@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -5,6 +6,7 @@ import pytest
 
 from ourives.llm.components import components
 from ourives.llm.jaccard_join import link
+from ourives.session import shared_work_dir
 
 SCHEMA = "doc_id long, text string, label int, n int, at int"
 
@@ -67,6 +69,17 @@ def test_odd_rows(spark):
     assert link(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_the_result_stays_on_disk(spark):
+    folder = shared_work_dir(spark).removeprefix("file:")
+    base = [f"w{k}" for k in range(60)]
+    rows = [(k, " ".join(base[: 60 - k % 3]), 1, 1, 1) for k in range(9)]
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    out = link(spark.createDataFrame(rows, SCHEMA))
+    kept = {f.rsplit("/", 2)[1] for f in out.inputFiles()}
+    assert {f for f in set(os.listdir(folder)) - before if f.startswith("corpus-")} == kept
+    assert {r.component_id for r in out.collect()} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     order = list(range(40))
     random.Random(8).shuffle(order)
