@@ -9,10 +9,10 @@ stay two rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ourives.functions import concat_id, to_date, to_decimal, to_integer, trim_text
+from ourives.functions import concat_id, key, to_date, to_decimal, to_integer, trim_text
 from ourives.operators import code_list, key_join, reportable_lines, used_rows
 from ourives.sources.tables import SourceTables
 
@@ -33,6 +33,23 @@ SALES_GROUP = [
 ]
 
 
+def _with_events(lines: DataFrame, operations: DataFrame, newest_first: bool) -> DataFrame:
+    """Lines with their operation's event ``_codevents``, one row per matching operation, dealt out by tenant and timestamp.
+
+    Lines are wide, so they move only once. The operations learn the timestamps of their lines from
+    the three columns that tell them, and go to the tasks that have these lines.
+    """
+    lines = lines.withColumn("_op", key("empdopnums"))
+    times = lines.select("tenant", "_op", "datas").repartition("tenant", "_op").distinct()
+    events = operations.select("tenant", key("empdopnums").alias("_op"), F.struct("codevents").alias("_event"))
+    both = lines.unionByName(times.join(events, ["tenant", "_op"]), allowMissingColumns=True)
+    both = both.repartitionByRange("tenant", F.desc("datas")) if newest_first else both.repartition("tenant", "datas")
+    found = F.collect_list("_event").over(Window.partitionBy("tenant", "datas", "_op"))
+    return (both.withColumn("_events", found).where("_event IS NULL")
+            .select(*(c for c in lines.columns if c != "_op"), F.explode_outer("_events").alias("_event"))
+            .withColumn("_codevents", F.col("_event.codevents")).drop("_event"))
+
+
 def enriched_sales_lines(src: SourceTables, lines: DataFrame | None = None,
                          newest_first: bool = False) -> DataFrame:
     """Reportable sales lines with store class, event and seller name attached.
@@ -48,8 +65,7 @@ def enriched_sales_lines(src: SourceTables, lines: DataFrame | None = None,
     ml = src["movement_lines"] if lines is None else lines
     ml = reportable_lines(ml.where(F.col("tipoops") < 90), src["major_groups"])
     sellers = used_rows(src["parties"], "iclis", ml, "vends")
-    ml = key_join(ml, "empdopnums", src["operations"], "empdopnums", {"codevents": "_codevents"})
-    ml = ml.repartitionByRange("tenant", F.desc("datas")) if newest_first else ml.repartition("tenant", "datas")
+    ml = _with_events(ml, src["operations"], newest_first)
     ml = key_join(ml, "emps", F.broadcast(src["stores"]), "cemps", {"class": "_class"})
     ml = key_join(ml, "_codevents", F.broadcast(code_list(src["code_lists"], "sales_event")), "code",
                   {"descr": "_desc_event"})

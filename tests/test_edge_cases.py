@@ -2,6 +2,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 from rows import D, GROUPS, T, line, tables
 
 from ourives.plans.catalog import build_product_catalog, build_product_sold_flag
@@ -36,6 +38,27 @@ def test_grouped_sales_stay_where_their_lines_were_sent(spark, capsys):
         assert "Aggregate(keys=[tenant" in grouping and "Exchange hashpartitioning" not in grouping.split("BroadcastExchange")[0]
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_lines_move_once_on_their_way_to_events(spark, capsys, newest_first):
+    later = T("2024-01-03 10:00:00")
+    src = tables(spark, major_groups=GROUPS,
+                 movement_lines=[line(cpros="A"), line(cpros="B", datas=later), line(cpros="C", empdopnums="01vda1  "),
+                                 line(cpros="D", empdopnums="01VDA2"), line(cpros="E", empdopnums="01VDA3"), line(cpros="F", empdopnums="01VDA4", datas=None)],
+                 operations=[dict(empdopnums="01VDA1 ", codevents="10"), dict(empdopnums="01VDA1", codevents="20"),
+                             dict(empdopnums="01VDA2", codevents=None), dict(empdopnums="01VDA4", codevents="30"), dict(empdopnums="01VDA9", codevents="40")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        sales = build_sales(src.with_override("major_groups", F.broadcast(src["major_groups"])), keep_order_column=newest_first)
+        sales.explain("formatted")
+        found = sorted((r.Cod_Prod, r.Evento or "") for r in sales.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == [("A", "10"), ("A", "20"), ("B", "10"), ("B", "20"), ("C", "10"), ("C", "20"), ("D", ""), ("E", ""), ("F", "30")]
+    moved = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node and "totbrts" in node]
+    assert len(moved) == 1
+
+
 def test_sales_filters_operation_type_and_group(spark):
     src = tables(spark, movement_lines=[
         line(tipoops=89, cpros="A"), line(tipoops=90, cpros="B"), line(tipoops=None, cpros="C"),
