@@ -24,8 +24,17 @@ def put_batch(rows: DataFrame, table: str, stream: str, batch: int = 0) -> bool:
     return True
 
 
+def _whole_batches(fs: FileSystem, table: str) -> list[str]:
+    return [b.path for s in fs.children(table) for b in fs.children(s.path) if fs.exists(f"{b.path}/{DONE}")]
+
+
+def stored_bytes(spark: SparkSession, table: str) -> int:
+    """The size of all whole batches' files."""
+    fs = FileSystem(spark)
+    return sum(f.length for b in _whole_batches(fs, table) for f in fs.children(b))
+
+
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The rows of all whole batches; none if the table doesn't exist yet."""
-    fs = FileSystem(spark)
-    batches = [b.path for s in fs.children(table) for b in fs.children(s.path) if fs.exists(f"{b.path}/{DONE}")]
+    batches = _whole_batches(FileSystem(spark), table)
     return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)

@@ -14,9 +14,10 @@ from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from ourives.plans.sales import SALES_GROUP, enriched_sales_lines, finish_sales, sales_group_columns, sales_measures
 from ourives.sources.tables import SourceTables
-from ourives.streaming.batch_folders import put_batch, read_batches
+from ourives.streaming.batch_folders import put_batch, read_batches, stored_bytes
 
 AMOUNTS = ["Total_Liq", "Desconto", "Desconto_validado", "Custo", "Total_Bruto"]
+TASK_BYTES = 16 * 1024 * 1024  # of stored files whose rows one task adds up; they are about three times as large on the way
 GROUP = ["tenant", *(o for o, _ in SALES_GROUP), "Tipo_operacao", "No_Oper", "_datas"]
 
 
@@ -34,13 +35,16 @@ def merge_lines(src: SourceTables, table: str, lines: DataFrame, stream: str, ba
 
 def read_sales_table(spark: SparkSession, table: str, src: SourceTables, days: DataFrame | None = None) -> DataFrame:
     """The table's rows with exactly the sales dataset's columns; with ``days`` (``tenant``, ``Empresa``, ``Data``),
-    those of these stores' days, which every task gets."""
+    those of these stores' days, which every task gets. A larger table is added up by more tasks, not larger ones."""
     parts = read_batches(spark, table, sales_increments(src, src["movement_lines"].limit(0)).schema)
     if days is not None:
         parts = parts.alias("p").join(F.broadcast(days).alias("d"), F.expr(
             "p.tenant = d.tenant AND p.Empresa <=> d.Empresa AND to_date(p._datas) = d.Data"), "left_semi")
+    tasks = stored_bytes(spark, table) // TASK_BYTES if days is None else 0
+    enough = tasks <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     # what belongs to one row has one timestamp; the rows move, not their wider sums
-    added = parts.repartition("tenant", "_datas").groupBy(*GROUP).agg(
+    dealt = parts.repartition("tenant", "_datas") if enough else parts.repartition(tasks, "tenant", "_datas")
+    added = dealt.groupBy(*GROUP).agg(
         F.sum("_qtds").alias("_qtd_raw"), *(F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in AMOUNTS))
     return finish_sales(added)
 
