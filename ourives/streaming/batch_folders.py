@@ -15,12 +15,12 @@ from ourives.sources.fs import FileSystem
 DONE = "_SUCCESS"  # Spark puts this file into a folder once it is whole
 
 
-def put_batch(rows: DataFrame, table: str, stream: str, batch: int = 0) -> bool:
-    """Write a batch's rows; False if the stream's batch was already in."""
+def put_batch(rows: DataFrame, table: str, stream: str, batch: int | str = 0, by: str | None = None) -> bool:
+    """Write a batch's rows, in a folder for each value of the column ``by``; False if the stream's batch was already in."""
     folder = f"{table.rstrip('/')}/{stream}/{batch}"
     if FileSystem(rows.sparkSession).exists(f"{folder}/{DONE}"):
         return False
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite").parquet(folder, partitionBy=by)
     return True
 
 

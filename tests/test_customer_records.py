@@ -32,6 +32,20 @@ def test_any_past_day_can_be_read_back(spark, tmp_path):
         add_snapshot(df, path, dt.date(2021, 5, 1))
 
 
+def test_adding_a_snapshot_reads_it_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for day in (1, 2):
+        rows = spark.createDataFrame([(i * day,) for i in range(10)], "id long")
+        add_snapshot(rows.mapInArrow(counted, rows.schema), str(tmp_path / "h"), dt.date(2020, 1, day))
+    assert read.value == 20
+
+
 def test_rules_match_brute_force(spark):
     rng, rows, baskets = random.Random(2), [], defaultdict(set)
     for tenant, customers in (("a", 60), ("b", 15)):
