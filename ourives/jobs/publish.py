@@ -97,11 +97,22 @@ def publish_tree(spark: SparkSession, source: str, dest: str, type_: str,
          for r in results], PUBLISH_SCHEMA)
 
 
+def _writing_unsorted(spark: SparkSession, tenants: int) -> SparkSession:
+    """A session like ``spark`` whose tasks keep a file open for each tenant. Otherwise they sort whole
+    snapshots by tenant before they write them, which large ones do on disk."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", tenants)
+    return own
+
+
 def _copy(spark, dataset, part, dest, type_, staging, run_id):
     fs = FileSystem(spark)
 
     def run(items):
-        df = read_tenant_snapshots(spark, items)
+        df = read_tenant_snapshots(_writing_unsorted(spark, len(items)), items)
         counts = write_tenant_snapshots(df, [t for t, _ in items],
                                         lambda t: tree_path(dest, t, type_, dataset),
                                         staging, run_id, dealt=True)
@@ -283,7 +294,7 @@ def publish_buckets(spark: SparkSession, base: str, tenants: list[str], root: st
             items = [(t, p) for t, d, p in folders if d == name]
             for _, own in same_columns(spark, items):
                 try:
-                    df = read_tenant_snapshots(spark, own)
+                    df = read_tenant_snapshots(_writing_unsorted(spark, len(own)), own)
                     counts = write_tenant_snapshots(
                         df, [t for t, _ in own],
                         lambda t, n=name: f"{root.rstrip('/')}/{buckets[t]}/{n}.parquet",

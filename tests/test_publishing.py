@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ourives.jobs import publish
 from ourives.jobs.publish import mend_published_copies, publish_buckets, publish_tree, read_snapshot, tree_path, verify_publish
 from ourives.sources.snapshots import new_run_id, read_tenant_snapshot, write_tenant_snapshots
 from ourives.sources.storage import dataset_manifest
@@ -56,3 +57,16 @@ def test_copies_keep_the_files_of_their_snapshot(spark, tmp_path):
     copy = read_tenant_snapshot(spark, tree_path(dest, "a", "x", "lojas"))
     files = copy.groupBy(F.input_file_name()).agg(F.min("n").alias("a"), F.max("n").alias("b")).collect()
     assert sorted((f.a, f.b) for f in files) == [(0, 999), (1000, 1999), (2000, 2999)]
+
+
+def test_copying_sorts_no_rows(spark, tmp_path, monkeypatch):
+    rows, base, open_files = spark.createDataFrame([("a", 1), ("b", 2)], "tenant string, n int"), str(tmp_path / "s"), []
+    write_tenant_snapshots(rows, ["a", "b"], lambda t: f"{base}/{t}/d", f"{base}/_staging", "r")
+
+    def write(df, *args, **kwargs):
+        open_files.append(int(df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write_tenant_snapshots(df, *args, **kwargs)
+
+    monkeypatch.setattr(publish, "write_tenant_snapshots", write)
+    assert {r.status for r in publish.publish_tree(spark, base, str(tmp_path / "p"), "x").collect()} == {"success"}
+    assert open_files == [2]  # one for each tenant, so none has to be sorted
